@@ -103,8 +103,8 @@ def team_sides(games: DataFrame) -> DataFrame:
 
 def season_standings(finals: DataFrame) -> DataFrame:
     s = team_sides(finals)
-    win = (F.col("score") > F.col("opponent_score")).cast("int")
-    loss = (F.col("score") < F.col("opponent_score")).cast("int")
+    win = F.coalesce(F.col("score") > F.col("opponent_score"), F.lit(False)).cast("int")
+    loss = F.coalesce(F.col("score") < F.col("opponent_score"), F.lit(False)).cast("int")
     out = s.groupBy("team_id", "season").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum(win).cast("bigint").alias("wins"),
@@ -130,16 +130,16 @@ def head_to_head_records(finals: DataFrame) -> DataFrame:
         .select(a.alias("team_a"), b.alias("team_b"), a_score.alias("sa"), b_score.alias("sb"), home_is_a.alias("a_home"))
         .groupBy("team_a", "team_b").agg(
             F.count(F.lit(1)).alias("games"),
-            F.sum((F.col("sa") > F.col("sb")).cast("int")).cast("bigint").alias("team_a_wins"),
-            F.sum((F.col("sb") > F.col("sa")).cast("int")).cast("bigint").alias("team_b_wins"),
-            F.sum((F.col("sa") == F.col("sb")).cast("int")).cast("bigint").alias("ties"),
+            F.count(F.when(F.col("sa") > F.col("sb"), 1)).alias("team_a_wins"),
+            F.count(F.when(F.col("sb") > F.col("sa"), 1)).alias("team_b_wins"),
+            F.count(F.when(F.col("sa") == F.col("sb"), 1)).alias("ties"),
             F.sum(F.col("a_home").cast("int")).cast("bigint").alias("team_a_home_games"),
         )
     )
 
 
 def home_court_advantage(finals: DataFrame) -> DataFrame:
-    home_win = (F.col("home_team_score") > F.col("visitor_team_score")).cast("int")
+    home_win = F.coalesce(F.col("home_team_score") > F.col("visitor_team_score"), F.lit(False)).cast("int")
     return finals.groupBy("season", "postseason").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum(home_win).cast("bigint").alias("home_wins"),

@@ -228,3 +228,26 @@ def run_page_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None
     if out_dir:
         bad.write.mode("overwrite").parquet(f"{out_dir}/page_quarantine")
     return bad
+
+
+# ---------------------------------------------------------------- score scaling
+
+def games_score_scaling(games: DataFrame) -> DataFrame:
+    """Min-max scale both scores of the flat games table over the whole input.
+
+    A constant column becomes 0.0 in every row, NULL rows included; otherwise
+    NULL stays NULL.
+    """
+    from courtline.operators.scaling import apply_min_max, fit_min_max
+
+    scores = ["home_team_score", "visitor_team_score"]
+    base = games.select("crawl_id", "page", "pos", "id", *[F.col(c).cast("double").alias(c) for c in scores])
+    scaled = apply_min_max(base, fit_min_max(base, scores), scores, constant_fills_nulls=True)
+    return scaled.select("crawl_id", "page", "pos", "id",
+                         *[F.col(c).alias(f"{c}_scaled") for c in scores])
+
+
+def run_games_score_scaling(spark: SparkSession, base_dir: str) -> DataFrame:
+    fetches = tables.page_fetches(spark, base_dir, "games")
+    records = explode_records(latest_usable_per_page(fetches, "games"))
+    return games_score_scaling(flat_game_records(records))
