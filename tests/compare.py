@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -38,11 +38,27 @@ def _norm(v):
     return v
 
 
+def _sort_key(v):
+    if isinstance(v, float):
+        return (v is None, f"{v:.6g}")
+    if isinstance(v, tuple):
+        return (False, str(tuple(_sort_key(x) for x in v)))
+    return (v is None, str(v))
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_sort_key(x) for x in r))
+
+
+def same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(spark_df, sql: str, base_dir: str) -> int:
@@ -53,5 +69,5 @@ def assert_same(spark_df, sql: str, base_dir: str) -> int:
     a, b = rows_of(got, cols), rows_of(expected, cols)
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"\n spark: {x}\n duckdb: {y}"
+        assert same(x, y), f"\n spark: {x}\n duckdb: {y}"
     return len(a)
