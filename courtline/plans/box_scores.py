@@ -138,21 +138,22 @@ def run_minutes_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- normalization
 
-def cleaned_measures(box: DataFrame) -> DataFrame:
+def cleaned_measures(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """id, source_file, game_id, player_id and the 24 measures as numbers, NaN and NULL filled with 0.
 
     min is read leniently: only a plain decimal number counts, clock text is 0.
+    `keep` names further input columns to carry along unchanged.
     """
     measures = []
     for m in NORM24:
         value = lenient_number("min") if m == "min" else F.col(m).cast("double")
         measures.append(fill_zero(value).alias(m))
-    return box.select("id", "source_file", "game_id", "player_id", *measures)
+    return box.select("id", "source_file", "game_id", "player_id", *measures, *(keep or []))
 
 
-def normalize_per_file(box: DataFrame) -> DataFrame:
+def normalize_per_file(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Min-max scale the 24 measures within each export file; every landed row is kept."""
-    clean = cleaned_measures(box)
+    clean = cleaned_measures(box, keep)
     bounds = fit_min_max(clean, NORM24, by=["source_file"])
     return apply_min_max(clean, bounds, NORM24, by=["source_file"])
 

@@ -8,6 +8,7 @@ whole cluster sees: the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,17 @@ def get_session(master: str | None = None, app_name: str = "courtline", conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by `spark.checkpoint.dir`.
 
-    Raises if the session names none: intermediate tables must live where
-    every executor and a restarted driver can read them.
+    Intermediate tables must live where every executor and a restarted driver
+    can read them, so on a cluster the setting is required. A local-mode
+    session without it (one machine, as in tests) gets a fresh folder of its
+    own, set as its checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        path = tempfile.mkdtemp(prefix="courtline-checkpoints-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
