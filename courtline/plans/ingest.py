@@ -133,51 +133,53 @@ def run_box_score_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
 
 # ---------------------------------------------------------------- page audits
 
-def page_coverage(fetches: DataFrame, endpoint: str) -> DataFrame:
-    """Coverage of every crawl of one endpoint: expected, present and missing pages, failed fetches.
-
-    Bodies are parsed once and reduced to one row per (crawl_id, page); all
-    later steps work on that small table. Expected pages are
-    0 .. total_pages-1, total_pages taken from the usable fetch with the
-    lowest page (then earliest fetched_at, then lowest fetch_id). The first
-    missing page is the smallest of {0} and {p + 1 : p present} that is
-    expected and not present, found with an anti join on (crawl_id, page), so
-    no crawl is ever ordered inside one task.
-    """
-    parsed = parse_fetches(fetches, endpoint)
+def page_stats(parsed: DataFrame) -> DataFrame:
+    """One row per (crawl_id, page) of parsed fetches: fetch counts, whether a usable fetch exists and
+    the total_pages of its earliest usable fetch (then lowest fetch_id). Combines partially on the map side."""
     good = F.col("usable")
-    per_page = parsed.groupBy("crawl_id", "page").agg(
+    return parsed.groupBy(*[c for c in ["endpoint"] if c in parsed.columns], "crawl_id", "page").agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.sum(F.when(good, 0).otherwise(1)).alias("failed"),
+        F.sum(F.when(good, 0).otherwise(1)).cast("bigint").alias("failed"),
         F.max(good.cast("int")).alias("present"),
         F.min_by(F.when(good, F.col("total_pages")), F.when(good, F.struct("fetched_at", "fetch_id"))).alias("page_total"),
     )
-    per_crawl = per_page.groupBy("crawl_id").agg(
+
+
+def coverage_from_page_stats(per_page: DataFrame) -> DataFrame:
+    """Roll per-page statistics up to one coverage row per (endpoint, crawl_id).
+
+    Expected pages are 0 .. total_pages-1, total_pages taken from the usable
+    fetch with the lowest page. The first missing page is the smallest of {0}
+    and {p + 1 : p present} that is expected and not present, found with an
+    anti join on (crawl_id, page), so no crawl is ever ordered inside one task.
+    """
+    crawl = ["endpoint", "crawl_id"]
+    per_crawl = per_page.groupBy(*crawl).agg(
         F.min_by(F.when(F.col("present") == 1, F.col("page_total")),
                  F.when(F.col("present") == 1, F.col("page"))).alias("total_pages"),
         F.sum("fetches").cast("bigint").alias("fetches"),
         F.sum("failed").cast("bigint").alias("failed_fetches"),
     )
     bounded = (
-        per_page.filter("present = 1").select("crawl_id", "page")
-        .join(per_crawl.select("crawl_id", "total_pages"), "crawl_id")
+        per_page.filter("present = 1").select(*crawl, "page")
+        .join(per_crawl.select(*crawl, "total_pages"), crawl)
         .filter((F.col("page") >= 0) & (F.col("page") < F.col("total_pages")))
     )
-    counted = bounded.groupBy("crawl_id").agg(F.count(F.lit(1)).alias("pages_present"))
+    counted = bounded.groupBy(*crawl).agg(F.count(F.lit(1)).alias("pages_present"))
     starts = per_crawl.filter(F.col("total_pages").isNotNull()) \
-        .select("crawl_id", F.lit(0).cast("bigint").alias("page"), "total_pages")
+        .select(*crawl, F.lit(0).cast("bigint").alias("page"), "total_pages")
     candidates = (
-        bounded.select("crawl_id", (F.col("page") + 1).alias("page"), "total_pages")
+        bounded.select(*crawl, (F.col("page") + 1).alias("page"), "total_pages")
         .unionByName(starts)
         .filter(F.col("page") < F.col("total_pages"))
-        .join(bounded.select("crawl_id", "page"), ["crawl_id", "page"], "left_anti")
-        .groupBy("crawl_id").agg(F.min("page").alias("first_missing"))
+        .join(bounded.select(*crawl, "page"), [*crawl, "page"], "left_anti")
+        .groupBy(*crawl).agg(F.min("page").alias("first_missing"))
     )
     present = F.coalesce("pages_present", F.lit(0)).cast("bigint")
     return (
-        per_crawl.join(counted, "crawl_id", "left").join(candidates, "crawl_id", "left")
+        per_crawl.join(counted, crawl, "left").join(candidates, crawl, "left")
         .select(
-            F.lit(endpoint).alias("endpoint"), "crawl_id", "total_pages",
+            "endpoint", "crawl_id", "total_pages",
             present.alias("pages_present"),
             (F.col("total_pages") - present).cast("bigint").alias("pages_missing"),
             "first_missing", "fetches", "failed_fetches",
@@ -185,6 +187,12 @@ def page_coverage(fetches: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def page_coverage(fetches: DataFrame, endpoint: str) -> DataFrame:
+    """Coverage of every crawl of one endpoint; bodies are parsed once and reduced per page first."""
+    parsed = parse_fetches(fetches, endpoint).withColumn("endpoint", F.lit(endpoint))
+    return coverage_from_page_stats(page_stats(parsed))
+
+
 def page_coverage_audit(fetches_by_endpoint: dict[str, DataFrame]) -> DataFrame:
     parts = [page_coverage(df, ep) for ep, df in fetches_by_endpoint.items()]
     out = parts[0]

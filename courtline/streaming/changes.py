@@ -1,0 +1,45 @@
+"""Append-only change tables written by micro-batches."""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class ChangeTable:
+    """Rows written per micro-batch under `<path>/batch=<id>`; a replayed batch overwrites its folder.
+
+    Spark's file commit protocol only moves a batch's files into place when its
+    write commits, so readers never see a half-written batch.
+    """
+
+    def __init__(self, path: str, schema: T.StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every committed change row with its `batch` number."""
+        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+        try:
+            return spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], full)
+
+    def latest_rows(self, spark: SparkSession, keys: list[str], order: Column | None = None) -> DataFrame:
+        """One row per key: the row with the greatest `order` (default: the latest batch)."""
+        changes = self.read(spark)
+        cols = [c for c in self.schema.fieldNames() if c not in keys]
+        order = F.col("batch") if order is None else order
+        picked = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_r"))
+        return picked.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+    def latest_groups(self, spark: SparkSession, group: list[str]) -> DataFrame:
+        """All rows of each group as written by the latest batch that rewrote that group."""
+        changes = self.read(spark)
+        last = changes.groupBy(*group).agg(F.max("batch").alias("batch"))
+        return changes.join(last, [*group, "batch"], "left_semi").drop("batch")
