@@ -6,14 +6,14 @@ large share of the lines, would then run in a single task. Here the order
 is cut into buckets (for example calendar months, a function of the first
 order column that never decreases with it):
 
-1. rows are summed per (key, bucket): one small row per bucket;
-2. each bucket gets the sum of all earlier buckets of its key, from a
-   window over that small table;
-3. rows get in-bucket running sums from a window over (key, bucket);
-4. the bucket offsets are joined back on (key, bucket), which is the same
-   hash distribution the window of step 3 uses, so the rows are shuffled
-   only once.
+1. one window pass over (key, bucket) gives each row its running sums within
+   the bucket and the bucket's total;
+2. the totals (one small row per bucket) get the sum of all earlier buckets
+   of their key from a window over that small table;
+3. the bucket offsets are joined back on (key, bucket) and added.
 
+The rows are shuffled once, by (key, bucket); the offsets table is a small
+aggregate, broadcast by adaptive execution when its measured size allows.
 The result equals the single-window running sum for any bucketing, as long
 as the bucket never decreases along the order.
 """
@@ -41,18 +41,21 @@ def running_sums(
     staged = df.withColumn("_bucket", bucket)
     for name, expr in values.items():
         staged = staged.withColumn(f"_v_{name}", F.coalesce(expr, F.lit(0)))
-    totals = staged.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
+    end = 0 if inclusive else -1
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, end)
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = staged.select(
+        *df.columns, "_bucket",
+        *[F.coalesce(F.sum(f"_v_{n}").over(running), F.lit(0)).alias(f"_l_{n}") for n in names],
+        *[F.sum(f"_v_{n}").over(whole).alias(f"_t_{n}") for n in names],
+    )
+    totals = local.groupBy(*keys, "_bucket").agg(*[F.max(f"_t_{n}").alias(f"_t_{n}") for n in names])
     earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "_bucket",
         *[F.coalesce(F.sum(f"_t_{n}").over(earlier_buckets), F.lit(0)).alias(f"_o_{n}") for n in names],
     )
-    end = 0 if inclusive else -1
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    local = staged.select(
-        *df.columns, "_bucket",
-        *[F.coalesce(F.sum(f"_v_{n}").over(in_bucket), F.lit(0)).alias(f"_l_{n}") for n in names],
-    )
     joined = local.join(offsets, [*keys, "_bucket"])
     return joined.select(
         *df.columns,

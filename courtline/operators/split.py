@@ -16,6 +16,7 @@ the partitioning. Identity columns must tell rows apart; for landed files,
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,29 +39,59 @@ def _cut(counts: dict[int, int], need: int) -> tuple[int, int]:
     raise ValueError("need exceeds the row count")
 
 
-def exact_split(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2,
-                side_col: str = "side") -> DataFrame:
-    """Add `side_col` ('test' or 'train'); exactly ceil(test_fraction * n) rows are 'test'."""
+@dataclass
+class SplitCut:
+    """The last test row in (hash, identity) order, with its hash buckets; `None` parts mean no test rows."""
+
+    n: int
+    n_test: int
+    b1: int | None = None
+    b2: int | None = None
+    last: tuple | None = None
+
+
+def _hashed(df: DataFrame, keys: list[str], seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    staged = df.withColumn("_h", h).withColumn("_b1", F.shiftright("_h", 48)) \
+    return df.withColumn("_h", h).withColumn("_b1", F.shiftright("_h", 48)) \
         .withColumn("_b2", F.shiftright("_h", 32).bitwiseAND(F.lit(MASK16)))
+
+
+def find_cut(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2) -> SplitCut:
+    """Locate the cut with two bounded histograms and one small final collect (three actions)."""
+    staged = _hashed(df.select(*keys), keys, seed)
     level1 = {r["_b1"]: r["count"] for r in staged.groupBy("_b1").count().collect()}
     n = sum(level1.values())
     need = math.ceil(test_fraction * n - 1e-9)
     if need <= 0:
-        return staged.withColumn(side_col, F.lit("train")).drop("_h", "_b1", "_b2")
+        return SplitCut(n, 0)
     b1, need1 = _cut(level1, need)
     in_b1 = staged.filter(F.col("_b1") == b1)
     level2 = {r["_b2"]: r["count"] for r in in_b1.groupBy("_b2").count().collect()}
     b2, need2 = _cut(level2, need1)
-    final = in_b1.filter(F.col("_b2") == b2).select("_h", *keys).collect()
+    final = [tuple(r) for r in in_b1.filter(F.col("_b2") == b2).select("_h", *keys).collect()]
     final.sort(key=lambda r: tuple((v is None, v) for v in r))
-    cut = final[need2 - 1]
-    ident = F.struct(F.col("_h"), *[F.col(k) for k in keys])
-    cut_lit = F.struct(F.lit(cut["_h"]).cast("bigint"), *[F.lit(cut[k]).cast(df.schema[k].dataType) for k in keys])
-    before = (F.col("_b1") < b1) | ((F.col("_b1") == b1) & (F.col("_b2") < b2))
-    at = (F.col("_b1") == b1) & (F.col("_b2") == b2) & (ident <= cut_lit)
-    return staged.withColumn(side_col, F.when(before | at, "test").otherwise("train")).drop("_h", "_b1", "_b2")
+    return SplitCut(n, need, b1, b2, final[need2 - 1])
+
+
+def side_column(df: DataFrame, cut: SplitCut, keys: list[str], seed: int = 42) -> Column:
+    """'test' for rows up to the cut in (hash, identity) order, else 'train'; a pure row expression."""
+    if cut.last is None:
+        return F.lit("train")
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    b1, b2 = F.shiftright(h, 48), F.shiftright(h, 32).bitwiseAND(F.lit(MASK16))
+    ident = F.struct(h.alias("_h"), *[F.col(k) for k in keys])
+    last = F.struct(F.lit(cut.last[0]).cast("bigint").alias("_h"),
+                    *[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, cut.last[1:])])
+    before = (b1 < cut.b1) | ((b1 == cut.b1) & (b2 < cut.b2))
+    at = (b1 == cut.b1) & (b2 == cut.b2) & (ident <= last)
+    return F.when(before | at, "test").otherwise("train")
+
+
+def exact_split(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2,
+                side_col: str = "side") -> DataFrame:
+    """Add `side_col` ('test' or 'train'); exactly ceil(test_fraction * n) rows are 'test'."""
+    cut = find_cut(df, keys, seed, test_fraction)
+    return df.withColumn(side_col, side_column(df, cut, keys, seed))
 
 
 def seeded_key(keys: list[str], seed: int) -> Column:

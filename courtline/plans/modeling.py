@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from courtline.functions.names import first_token, name_tokens, second_token
 from courtline.operators import mlp
 from courtline.operators.scaling import apply_standard, fit_standard
-from courtline.operators.split import exact_split, row_identity, seeded_key
+from courtline.operators.split import exact_split, find_cut, row_identity, seeded_key, side_column
 from courtline.plans.box_scores import normalize_per_file
 from courtline.plans.games import current_games
 from courtline.plans.team_form import team_form_features
@@ -76,33 +76,36 @@ def _shards(n: int, rows_per_shard: int) -> int:
     return max(1, math.ceil(n / rows_per_shard))
 
 
-def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], scaler: DataFrame | None,
+def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], standardize: list[str] | None = None,
                   seed: int = 42, epochs: int = 10, hidden: int = 64, batch: int = 64, lr: float = 1e-3,
                   rows_per_shard: int = ROWS_PER_SHARD) -> TrainedModel:
-    """Split `rows` 80/20, write the prepared rows once, train, score the test side and summarize.
+    """Write the rows once, z-score `standardize` over all of them, split 80/20, train, score and summarize.
 
-    `rows` carries the feature columns (already scaled as the model expects),
-    the target and the identity columns.
+    `rows` carries the feature columns, the target and the identity columns.
+    Everything after the first write reads the written table, so the cleaning
+    that produced `rows` runs once.
     """
-    split = exact_split(rows, IDENTITY, seed)
-    prepared = split.select(
-        F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
-        F.col(TARGET).cast("double").alias("target"),
-        seeded_key(IDENTITY, seed).alias("key"),
-        "id", "source_file", *IDENTITY, "side",
-    )
     path = new_work_path(spark, "prepared")
-    counts = {r["side"]: r["count"] for r in split.groupBy("side").count().collect()}
-    shards = _shards(counts.get("train", 0), rows_per_shard)
-    prepared.repartition(shards, "key").write.partitionBy("side").parquet(path)
-    state, losses = mlp.train(spark, f"{path}/side=train", len(features), hidden, epochs, batch, lr, seed)
-    train_mean = spark.read.parquet(f"{path}/side=train").agg(F.avg("target")).first()[0]
-    scored = spark.read.parquet(f"{path}/side=test").withColumn("prediction", mlp.predict_column(state)("features"))
+    rows.select(*features, F.col(TARGET).cast("double").alias("target"), seeded_key(IDENTITY, seed).alias("key"),
+                "id", "source_file", *IDENTITY).write.parquet(f"{path}/rows")
+    table = spark.read.parquet(f"{path}/rows")
+    scaler = fit_standard(table, standardize) if standardize else None
+    scaled = apply_standard(table, scaler, standardize) if standardize else table
+    cut = find_cut(table, IDENTITY, seed)
+    side = side_column(table, cut, IDENTITY, seed)
+    prepared = scaled.select(F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
+                             "target", "key", "id", "source_file", *IDENTITY, side.alias("side"))
+    n_train, n_test = cut.n - cut.n_test, cut.n_test
+    prepared.filter(F.col("side") == "train").drop("side") \
+        .repartition(_shards(n_train, rows_per_shard), "key").write.parquet(f"{path}/train")
+    prepared.filter(F.col("side") == "test").drop("side").write.parquet(f"{path}/test")
+    state, losses = mlp.train(spark, f"{path}/train", len(features), hidden, epochs, batch, lr, seed)
+    train_mean = spark.read.parquet(f"{path}/train").agg(F.avg("target")).first()[0]
+    scored = spark.read.parquet(f"{path}/test").withColumn("prediction", mlp.predict_column(state)("features"))
     errors = scored.agg(
         F.avg(F.pow(F.col("target") - F.col("prediction"), 2)).alias("test_mse"),
         F.avg(F.pow(F.col("target") - F.lit(train_mean), 2)).alias("baseline_mse"),
     ).first()
-    n_train, n_test = counts.get("train", 0), counts.get("test", 0)
     summary = spark.createDataFrame(
         [(n_train + n_test, n_train, n_test, losses[-1] if losses else None, errors["test_mse"], errors["baseline_mse"])],
         SUMMARY_SCHEMA)
@@ -110,16 +113,8 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sca
 
 
 def player_stat_model(spark: SparkSession, box: DataFrame, seed: int = 42, epochs: int = 10) -> TrainedModel:
-    """The points regressor on 19 z-scored measures (target: the per-file scaled points)."""
-    normalized = normalized_rows(box)
-    scaler = fit_standard(normalized, BOX19)
-    z = apply_standard(normalized.withColumn("_target", F.col(TARGET)), scaler, BOX19)
-    rows = z.select(*[F.col(c) for c in BOX19 if c != TARGET], F.col("pts").alias("_z_pts"),
-                    F.col("_target").alias(TARGET), "id", "source_file", *IDENTITY)
-    features = [c if c != TARGET else "_z_pts" for c in BOX19]
-    model = fit_regressor(spark, rows, features, scaler, seed, epochs)
-    model.features = BOX19
-    return model
+    """The points regressor on 19 z-scored measures (target: the per-file scaled points, kept unscaled)."""
+    return fit_regressor(spark, normalized_rows(box), BOX19, standardize=BOX19, seed=seed, epochs=epochs)
 
 
 def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:
@@ -130,7 +125,7 @@ def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:
         .write.mode("overwrite").parquet(f"{out_dir}/model/parameters")
     if model.scaler is not None:
         model.scaler.write.mode("overwrite").parquet(f"{out_dir}/model/scaler")
-    spark.read.parquet(f"{model.prepared_path}/side=test") \
+    spark.read.parquet(f"{model.prepared_path}/test") \
         .withColumn("prediction", mlp.predict_column(model.state)("features")) \
         .select("id", "source_file", *IDENTITY, "target", "prediction") \
         .write.mode("overwrite").parquet(f"{out_dir}/scored_test_rows")
@@ -188,7 +183,7 @@ def team_joined_rows(box: DataFrame, current: DataFrame, teams: DataFrame) -> Da
 def team_joined_model(spark: SparkSession, box: DataFrame, current: DataFrame, teams: DataFrame,
                       seed: int = 42, epochs: int = 10) -> TrainedModel:
     rows = team_joined_rows(box, current, teams)
-    return fit_regressor(spark, rows, BOX19 + TEAM_FEATURES, None, seed, epochs)
+    return fit_regressor(spark, rows, BOX19 + TEAM_FEATURES, seed=seed, epochs=epochs)
 
 
 # ---------------------------------------------------------------- entries
