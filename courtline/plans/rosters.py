@@ -20,8 +20,8 @@ def team_observations(player_fetches: DataFrame) -> DataFrame:
     """One (player_id, crawl_time, team_id) per player and crawl.
 
     A crawl's time is the earliest fetched_at of its usable fetches (one small
-    row per crawl, joined back by broadcast since crawls are few by nature of
-    a crawler). A player listed twice in a crawl counts by the record on the
+    row per crawl; adaptive execution broadcasts it when its measured size
+    allows). A player listed twice in a crawl counts by the record on the
     highest page, then the last place in it, then the latest fetch.
     """
     usable = usable_fetches(player_fetches, "players")
@@ -31,7 +31,7 @@ def team_observations(player_fetches: DataFrame) -> DataFrame:
         F.col("record.team.id").alias("team_id"))
     per_crawl = records.filter(F.col("player_id").isNotNull()).groupBy("player_id", "crawl_id").agg(
         F.max_by("team_id", F.struct("page", "pos", "fetched_at")).alias("team_id"))
-    return per_crawl.join(F.broadcast(crawl_times), "crawl_id").select("player_id", "crawl_time", "team_id")
+    return per_crawl.join(crawl_times, "crawl_id").select("player_id", "crawl_time", "team_id")
 
 
 def team_versions(observations: DataFrame) -> DataFrame:

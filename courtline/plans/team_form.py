@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.calendar import is_playoff_month, late_season_weight, whole_days_until
+from courtline.operators.joins import broadcast_if_small
 from courtline.operators.running import month_bucket, running_sums
 from courtline.plans.games import current_games, final_games, team_sides
 from courtline.sources import tables
@@ -33,10 +34,10 @@ HUNT_THRESHOLD = 0.5
 def games_with_home_team(current: DataFrame, teams: DataFrame, start: dt.datetime = START) -> DataFrame:
     """Current games joined to the team list on the home team, dated on or after `start`.
 
-    The team list is a fixed reference table of a few dozen rows, so it is
-    broadcast: no game row moves for this join.
+    The team list is a reference table of a few dozen rows; after a size
+    check it is broadcast, so no game row moves for this join.
     """
-    team_ids = F.broadcast(teams.select(F.col("id").alias("team_id")))
+    team_ids = broadcast_if_small(teams.select(F.col("id").alias("team_id")))
     games = current.filter(F.col("date") >= F.lit(start)).select(
         "id", "date", "home_team_id", "visitor_team_id", "home_team_score", "visitor_team_score")
     return games.join(team_ids, games["home_team_id"] == team_ids["team_id"], "inner")
