@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.operators.materialize import checkpointed
 from courtline.operators.running import month_bucket, running_sums
 from courtline.plans.ingest import flat_game_records
 from courtline.sources import tables
@@ -155,7 +156,7 @@ def team_longest_win_streaks(finals: DataFrame) -> DataFrame:
     from a skew-safe running count; islands are then plain aggregations.
     """
     sides = team_sides(finals).filter(F.col("team_id").isNotNull())
-    sides = sides.withColumn("_win", F.coalesce(F.col("score") > F.col("opponent_score"), F.lit(False)))
+    sides = checkpointed(sides.withColumn("_win", F.coalesce(F.col("score") > F.col("opponent_score"), F.lit(False))))
     counted = running_sums(
         sides, ["team_id"], ["date", "id"], {"_losses": (~F.col("_win")).cast("bigint")},
         bucket=month_bucket("date"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.calendar import parse_utc
 from courtline.operators.flatten import flat_columns, prefixed_struct
+from courtline.operators.materialize import checkpointed
 from courtline.sources import tables
 from courtline.sources.csv import write_csv, write_csv_with_index
 from courtline.sources.pages import explode_records, latest_usable_per_page, parse_fetches
@@ -188,9 +189,13 @@ def coverage_from_page_stats(per_page: DataFrame) -> DataFrame:
 
 
 def page_coverage(fetches: DataFrame, endpoint: str) -> DataFrame:
-    """Coverage of every crawl of one endpoint; bodies are parsed once and reduced per page first."""
+    """Coverage of every crawl of one endpoint.
+
+    Bodies are parsed once and reduced to one row per page; that small table
+    is checkpointed because the roll-up reads it in several branches.
+    """
     parsed = parse_fetches(fetches, endpoint).withColumn("endpoint", F.lit(endpoint))
-    return coverage_from_page_stats(page_stats(parsed))
+    return coverage_from_page_stats(checkpointed(page_stats(parsed)))
 
 
 def page_coverage_audit(fetches_by_endpoint: dict[str, DataFrame]) -> DataFrame:

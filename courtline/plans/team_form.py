@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.calendar import is_playoff_month, late_season_weight, whole_days_until
 from courtline.operators.joins import broadcast_if_small
+from courtline.operators.materialize import checkpointed
 from courtline.operators.running import month_bucket, running_sums
 from courtline.plans.games import current_games, final_games, team_sides
 from courtline.sources import tables
@@ -40,7 +41,8 @@ def games_with_home_team(current: DataFrame, teams: DataFrame, start: dt.datetim
     team_ids = broadcast_if_small(teams.select(F.col("id").alias("team_id")))
     games = current.filter(F.col("date") >= F.lit(start)).select(
         "id", "date", "home_team_id", "visitor_team_id", "home_team_score", "visitor_team_score")
-    return games.join(team_ids, games["home_team_id"] == team_ids["team_id"], "inner")
+    # One row per game, read by both running rates in several branches: parse the pages once.
+    return checkpointed(games.join(team_ids, games["home_team_id"] == team_ids["team_id"], "inner"))
 
 
 def _running_rate(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -93,8 +95,8 @@ def true_visitor_wins(current: DataFrame, teams: DataFrame, start: dt.datetime =
 
 def season_prior_form(finals: DataFrame) -> DataFrame:
     """Per game and side: the team's games and wins earlier in the same season, never this game's result."""
-    sides = team_sides(finals).withColumn(
-        "_win", F.coalesce(F.col("score") > F.col("opponent_score"), F.lit(False)).cast("bigint"))
+    sides = checkpointed(team_sides(finals).withColumn(
+        "_win", F.coalesce(F.col("score") > F.col("opponent_score"), F.lit(False)).cast("bigint")))
     prior = running_sums(
         sides, ["team_id", "season"], ["date", "id"],
         {"prior_games": F.lit(1).cast("bigint"), "prior_wins": F.col("_win")},
