@@ -1,4 +1,4 @@
-"""Streaming jobs: after any number of rounds with restarts, tables equal the batch jobs over all rows."""
+"""Streaming jobs: after any number of landings with restarts, tables equal the batch jobs over all rows."""
 
 import pytest
 from pyspark.sql import Window
@@ -16,12 +16,12 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def _land_rounds(spark, base, table, landing, rounds):
-    """Land a page table in `rounds` slices of fetched_at order, yielding after each slice."""
+def _land_in_slices(spark, base, table, landing, slices):
+    """Land a page table in `slices` slices of fetched_at order, yielding after each slice."""
     fetch_rows = tables.read_table(spark, base, table)
     # The test tables are small; one ordered window is fine for slicing them.
-    ranked = fetch_rows.withColumn("_q", F.ntile(rounds).over(Window.orderBy("fetched_at", "fetch_id")))
-    for r in range(1, rounds + 1):
+    ranked = fetch_rows.withColumn("_q", F.ntile(slices).over(Window.orderBy("fetched_at", "fetch_id")))
+    for r in range(1, slices + 1):
         ranked.filter(F.col("_q") == r).drop("_q").write.mode("append").parquet(landing)
         yield r
 
@@ -33,7 +33,7 @@ def odd(data_dir):
 
 def test_box_score_streams_match_batch(spark, odd, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
-    for _ in _land_rounds(spark, odd, "stat_pages", landing, 3):
+    for _ in _land_in_slices(spark, odd, "stat_pages", landing, 3):
         jobs.start_box_score_pages(spark, landing, out, max_files_per_trigger=1).awaitTermination()
         jobs.start_box_score_records(spark, landing, out, max_files_per_trigger=1).awaitTermination()
     batch = ingest.box_score_ingest(tables.page_fetches(spark, odd, "stats")).select(
@@ -51,9 +51,9 @@ def test_box_score_streams_match_batch(spark, odd, scratch):
 def test_game_and_audit_streams_match_batch(spark, odd, scratch):
     landings = {ep: f"{scratch}/landing/{ep}" for ep in ("players", "games", "stats")}
     out = f"{scratch}/out"
-    rounds = {ep: _land_rounds(spark, odd, tables.PAGE_TABLES[ep], path, 2) for ep, path in landings.items()}
+    landed = {ep: _land_in_slices(spark, odd, tables.PAGE_TABLES[ep], path, 2) for ep, path in landings.items()}
     for _ in range(2):
-        for it in rounds.values():
+        for it in landed.values():
             next(it)
         jobs.start_game_records(spark, landings["games"], out, max_files_per_trigger=1).awaitTermination()
         jobs.start_page_audit(spark, landings, out, max_files_per_trigger=1).awaitTermination()
