@@ -1,4 +1,13 @@
-"""Append-only change tables written by micro-batches."""
+"""Append-only change tables written by micro-batches.
+
+Rows are written under `<path>/batch=<id>/`, optionally split further into
+`bucket=<b>` folders by a hash of a key column. A replayed batch overwrites
+its own folder, and Spark's file commit protocol only moves a batch's files
+into place when its write commits, so readers never see a half-written
+batch. Reading a subset of buckets prunes the other folders, so a
+micro-batch that touches a few keys reads a few buckets, not the history of
+the whole table.
+"""
 
 from __future__ import annotations
 
@@ -7,32 +16,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+DEFAULT_BUCKETS = 64
 
-class ChangeTable:
-    """Rows written per micro-batch under `<path>/batch=<id>`; a replayed batch overwrites its folder.
 
-    Spark's file commit protocol only moves a batch's files into place when its
-    write commits, so readers never see a half-written batch.
-    """
-
-    def __init__(self, path: str, schema: T.StructType):
+class ChangeTable:
+    def __init__(self, path: str, schema: T.StructType, bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS):
         self.path = path.rstrip("/")
         self.schema = schema
+        self.bucket_key = bucket_key
+        self.buckets = buckets
+
+    def bucket_of(self, col: Column) -> Column:
+        return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        out = df.select(*self.schema.fieldNames())
+        writer_path = f"{self.path}/batch={batch_id}"
+        if self.bucket_key:
+            bucketed = out.withColumn("bucket", self.bucket_of(F.col(self.bucket_key)))
+            # One file per touched bucket and batch.
+            bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(writer_path)
+        else:
+            out.write.mode("overwrite").parquet(writer_path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every committed change row with its `batch` number."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Buckets of the key values in `keys` (one column); at most `buckets` values reach the driver."""
+        col = F.col(keys.columns[0])
+        return sorted(r[0] for r in keys.select(self.bucket_of(col).alias("b")).distinct().collect())
+
+    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        """Committed change rows with their `batch` number, optionally only from some buckets."""
+        extra = [T.StructField("batch", T.LongType())]
+        if self.bucket_key:
+            extra.append(T.StructField("bucket", T.IntegerType()))
+        full = T.StructType(self.schema.fields + extra)
         try:
-            return spark.read.schema(full).parquet(self.path)
+            rows = spark.read.schema(full).parquet(self.path)
         except AnalysisException:
             return spark.createDataFrame([], full)
+        if buckets is not None and self.bucket_key:
+            rows = rows.filter(F.col("bucket").isin(buckets))
+        return rows
 
-    def latest_rows(self, spark: SparkSession, keys: list[str], order: Column | None = None) -> DataFrame:
+    def latest_rows(self, spark: SparkSession, keys: list[str], order: Column | None = None,
+                    buckets: list[int] | None = None) -> DataFrame:
         """One row per key: the row with the greatest `order` (default: the latest batch)."""
-        changes = self.read(spark)
+        changes = self.read(spark, buckets)
         cols = [c for c in self.schema.fieldNames() if c not in keys]
         order = F.col("batch") if order is None else order
         picked = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_r"))
@@ -42,4 +71,27 @@ class ChangeTable:
         """All rows of each group as written by the latest batch that rewrote that group."""
         changes = self.read(spark)
         last = changes.groupBy(*group).agg(F.max("batch").alias("batch"))
-        return changes.join(last, [*group, "batch"], "left_semi").drop("batch")
+        out = changes.join(last, [*group, "batch"], "left_semi").drop("batch")
+        return out.drop("bucket") if self.bucket_key else out
+
+
+class SnapshotTable:
+    """A derived table rewritten group by group: each batch writes the full rows of the groups it touched.
+
+    A marker row per touched group records the rewrite, so a group whose new
+    contents are empty reads as empty rather than keeping its older rows.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, group: str):
+        group_type = next(f.dataType for f in schema.fields if f.name == group)
+        self.rows = ChangeTable(f"{path}/rows", schema)
+        self.marks = ChangeTable(f"{path}/groups", T.StructType([T.StructField(group, group_type)]))
+        self.group = group
+
+    def append(self, rows: DataFrame, groups: DataFrame, batch_id: int) -> None:
+        self.rows.append(rows, batch_id)
+        self.marks.append(groups.select(self.group).distinct(), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        last = self.marks.read(spark).groupBy(self.group).agg(F.max("batch").alias("batch"))
+        return self.rows.read(spark).join(last, [self.group, "batch"], "left_semi").drop("batch")

@@ -28,7 +28,7 @@ from courtline.plans.games import season_standings
 from courtline.plans.history import prior_averages
 from courtline.plans.ingest import coverage_from_page_stats, flat_game_records, page_stats
 from courtline.sources.pages import explode_records, parse_fetches
-from courtline.streaming.changes import ChangeTable
+from courtline.streaming.changes import DEFAULT_BUCKETS, ChangeTable, SnapshotTable
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("crawl_id", T.LongType()),
@@ -56,6 +56,7 @@ GAMES = _schema(("id", L), ("date", TS), ("season", L), ("status", S), ("home_te
                 ("postseason", T.BooleanType()), ("records", L))
 STANDINGS = _schema(("season", L), ("team_id", L), ("games", L), ("wins", L), ("losses", L),
                     ("points_for", L), ("points_against", L))
+GAMES_BY_SEASON = T.StructType(GAMES.fields + [T.StructField("deleted", T.BooleanType())])
 PAGE_STATS = _schema(("endpoint", S), ("crawl_id", L), ("page", L), ("fetches", L), ("failed", L),
                      ("present", T.IntegerType()), ("page_total", L))
 
@@ -108,13 +109,38 @@ def box_score_pages_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- box-score records by id
 
+LINE_COLUMNS = ["id", "game_id", "player_id", "team_id", "game_date", "pts", "reb", "ast", "min"]
+LINES = _schema(("id", L), ("game_id", L), ("player_id", L), ("team_id", L), ("game_date", TS), ("pts", D),
+                ("reb", D), ("ast", D), ("min", S), ("deleted", T.BooleanType()))
+
+
+def _versions_and_tombstones(changed: DataFrame, before: DataFrame, key: str) -> DataFrame:
+    """New versions of the changed lines, plus a tombstone under the old `key` for lines whose key moved."""
+    fresh = changed.select(*LINE_COLUMNS, F.lit(False).alias("deleted"))
+    moved = before.join(changed.select("id", F.col(key).alias("_new")), "id") \
+        .filter(F.col(key).isNotNull() & ~F.col(key).eqNullSafe(F.col("_new")))
+    tombstones = moved.select(*[F.col(c) if c in ("id", key) else F.lit(None).cast(LINES[c].dataType).alias(c)
+                                for c in LINE_COLUMNS], F.lit(True).alias("deleted"))
+    return fresh.unionByName(tombstones)
+
+
+def _current_lines(spark: SparkSession, table: ChangeTable, key: str, groups: DataFrame) -> DataFrame:
+    """Current (not deleted) lines of the given key values, reading only their buckets."""
+    buckets = table.touched_buckets(groups)
+    latest = table.latest_rows(spark, ["id", key], buckets=buckets)
+    return latest.filter(~F.col("deleted")).join(groups, key, "left_semi")
+
+
 def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None, available_now: bool = True,
+                            buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Keep the latest version of every box-score record, and the tables derived from it.
 
     After each micro-batch, team points are recomputed for the games the batch
     touched and pre-game averages for the players it touched (their lines
     from every date, so an early line arriving late updates later games).
+    Lines are also kept bucketed by game and by player, so these
+    recomputations read only the buckets of the touched games and players.
     """
     usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "stats").filter("usable")
     records = explode_records(usable, keep=["fetch_id", "fetched_at"]).select(
@@ -128,20 +154,24 @@ def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str,
     )
     latest = records.groupBy("id").agg(
         F.max_by("v", F.struct("fetched_at", "fetch_id", "pos")).alias("v"), F.count(F.lit(1)).alias("versions"))
-    table = ChangeTable(f"{out_dir}/records", RECORDS)
-    points = ChangeTable(f"{out_dir}/team_points", TEAM_POINTS)
-    prior = ChangeTable(f"{out_dir}/prior_averages", PRIOR)
+    table = ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id", buckets=buckets)
+    by_game = ChangeTable(f"{out_dir}/lines_by_game", LINES, bucket_key="game_id", buckets=buckets)
+    by_player = ChangeTable(f"{out_dir}/lines_by_player", LINES, bucket_key="player_id", buckets=buckets)
+    points = SnapshotTable(f"{out_dir}/team_points", TEAM_POINTS, "game_id")
+    prior = SnapshotTable(f"{out_dir}/prior_averages", PRIOR, "player_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("id", "v.*", "versions").persist()
-        before = table.latest_rows(spark, ["id"]).join(changed.select("id"), "id", "left_semi").persist()
+        ids = changed.select("id")
+        before = table.latest_rows(spark, ["id"], buckets=table.touched_buckets(ids)).join(ids, "id", "left_semi").persist()
         table.append(changed, batch_id)
-        current = table.latest_rows(spark, ["id"])
-        touched = changed.select("game_id", "player_id").unionByName(before.select("game_id", "player_id"))
-        games = touched.select("game_id").filter(F.col("game_id").isNotNull()).distinct()
-        people = touched.select("player_id").filter(F.col("player_id").isNotNull()).distinct()
-        points.append(team_points(current.join(games, "game_id", "left_semi")), batch_id)
-        prior.append(stream_prior_averages(current.join(people, "player_id", "left_semi")), batch_id)
+        by_game.append(_versions_and_tombstones(changed, before, "game_id"), batch_id)
+        by_player.append(_versions_and_tombstones(changed, before, "player_id"), batch_id)
+        games = changed.select("game_id").unionByName(before.select("game_id")).filter(F.col("game_id").isNotNull()).distinct()
+        people = changed.select("player_id").unionByName(before.select("player_id")) \
+            .filter(F.col("player_id").isNotNull()).distinct()
+        points.append(team_points(_current_lines(spark, by_game, "game_id", games)), games, batch_id)
+        prior.append(stream_prior_averages(_current_lines(spark, by_player, "player_id", people)), people, batch_id)
         changed.unpersist()
         before.unpersist()
 
@@ -161,44 +191,58 @@ def stream_prior_averages(lines: DataFrame) -> DataFrame:
 
 
 def box_score_records_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangeTable(f"{out_dir}/records", RECORDS).latest_rows(spark, ["id"]).select(
+    return ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id").latest_rows(spark, ["id"]).select(
         "id", "fetch_id", "game_id", "player_id", "team_id", "pts", "min", "versions")
 
 
+def current_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest version of every record, with the columns the derived tables use."""
+    return ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id").latest_rows(spark, ["id"])
+
+
 def team_points_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangeTable(f"{out_dir}/team_points", TEAM_POINTS).latest_groups(spark, ["game_id"])
+    return SnapshotTable(f"{out_dir}/team_points", TEAM_POINTS, "game_id").read(spark)
 
 
 def prior_averages_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangeTable(f"{out_dir}/prior_averages", PRIOR).latest_groups(spark, ["player_id"]).select(
+    return SnapshotTable(f"{out_dir}/prior_averages", PRIOR, "player_id").read(spark).select(
         "game_id", "player_id", "prior_rows", "avg_pts", "avg_reb", "avg_ast", "avg_min")
 
 
 # ---------------------------------------------------------------- games and standings
 
 def start_game_records(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep the current record of every game, and the standings of the seasons each batch touched."""
+                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Keep the current record of every game, and the standings of the seasons each batch touched.
+
+    Games are also kept bucketed by season (with a tombstone when a game's
+    season changes), so a batch re-reads only the seasons it touched.
+    """
     usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "games").filter("usable")
     flat = flat_game_records(explode_records(usable, keep=["crawl_id", "page", "fetch_id", "fetched_at"]))
     fields = [c for c in GAMES.fieldNames() if c not in ("id", "records")]
     latest = flat.groupBy("id").agg(
         F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id", "pos")).alias("g"),
         F.count(F.lit(1)).alias("records"))
-    games = ChangeTable(f"{out_dir}/games", GAMES)
-    standings = ChangeTable(f"{out_dir}/standings", STANDINGS)
+    games = ChangeTable(f"{out_dir}/games", GAMES, bucket_key="id", buckets=buckets)
+    by_season = ChangeTable(f"{out_dir}/games_by_season", GAMES_BY_SEASON, bucket_key="season", buckets=buckets)
+    standings = SnapshotTable(f"{out_dir}/standings", STANDINGS, "season")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("id", "g.*", "records").persist()
-        before = games.latest_rows(spark, ["id"]).join(changed.select("id"), "id", "left_semi").persist()
+        ids = changed.select("id")
+        before = games.latest_rows(spark, ["id"], buckets=games.touched_buckets(ids)).join(ids, "id", "left_semi").persist()
         games.append(changed, batch_id)
-        seasons = changed.select("season").unionByName(before.select("season")).distinct()
-        current = games.latest_rows(spark, ["id"]).join(seasons, "season", "left_semi")
+        moved = before.join(changed.select("id", F.col("season").alias("_new")), "id") \
+            .filter(F.col("season").isNotNull() & ~F.col("season").eqNullSafe(F.col("_new")))
+        tombstones = moved.select(*[F.col(c) if c in ("id", "season") else F.lit(None).cast(GAMES[c].dataType).alias(c)
+                                    for c in GAMES.fieldNames()], F.lit(True).alias("deleted"))
+        by_season.append(changed.withColumn("deleted", F.lit(False)).unionByName(tombstones), batch_id)
+        seasons = changed.select("season").unionByName(before.select("season")).filter(F.col("season").isNotNull()).distinct()
+        current = by_season.latest_rows(spark, ["id", "season"], buckets=by_season.touched_buckets(seasons)) \
+            .filter(~F.col("deleted")).join(seasons, "season", "left_semi")
         finals = current.filter(F.col("status") == "Final")
-        table = season_standings(finals).select(*STANDINGS.fieldNames())
-        standings.append(table, batch_id)
-        # The seasons rewritten by this batch, so a season whose games are no longer final reads as empty.
-        ChangeTable(f"{out_dir}/standing_seasons", _schema(("season", L))).append(seasons, batch_id)
+        standings.append(season_standings(finals).select(*STANDINGS.fieldNames()), seasons, batch_id)
         changed.unpersist()
         before.unpersist()
 
@@ -206,14 +250,11 @@ def start_game_records(spark: SparkSession, landing_dir: str, out_dir: str, max_
 
 
 def current_games_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangeTable(f"{out_dir}/games", GAMES).latest_rows(spark, ["id"])
+    return ChangeTable(f"{out_dir}/games", GAMES, bucket_key="id").latest_rows(spark, ["id"])
 
 
 def standings_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    seasons = ChangeTable(f"{out_dir}/standing_seasons", _schema(("season", L))).read(spark)
-    last = seasons.groupBy("season").agg(F.max("batch").alias("batch"))
-    rows = ChangeTable(f"{out_dir}/standings", STANDINGS).read(spark)
-    return rows.join(last, ["season", "batch"], "left_semi").select(
+    return SnapshotTable(f"{out_dir}/standings", STANDINGS, "season").read(spark).select(
         "team_id", "season", "games", "wins", "losses", "points_for", "points_against")
 
 

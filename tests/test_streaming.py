@@ -41,7 +41,7 @@ def test_box_score_streams_match_batch(spark, odd, scratch):
     _same(jobs.box_score_pages_table(spark, out).drop("fetch_id"), batch)
     records = jobs.box_score_records_table(spark, out)
     assert records.count() == records.select("id").distinct().count()
-    lines = jobs.ChangeTable(f"{out}/records", jobs.RECORDS).latest_rows(spark, ["id"])
+    lines = jobs.current_lines_table(spark, out)
     _same(jobs.team_points_table(spark, out), jobs.team_points(lines))
     _same(jobs.prior_averages_table(spark, out),
           jobs.stream_prior_averages(lines).select("game_id", "player_id", "prior_rows", "avg_pts", "avg_reb",
