@@ -27,6 +27,12 @@ def is_playoff_month(ts: Column, first_month: int = 4) -> Column:
     return F.when(F.month(ts) >= first_month, 1).otherwise(0)
 
 
-def late_season_weight(days_remaining: Column, horizon_days: float = 365.0) -> Column:
-    """max(0, 1 - days/horizon); NULL days stay NULL rather than becoming 0."""
-    return F.when(days_remaining.isNotNull(), F.greatest(F.lit(0.0), 1.0 - days_remaining / F.lit(horizon_days)))
+def late_season_weight(days_remaining: Column, horizon_days: float = 365.0, clamp: bool = False) -> Column:
+    """max(0, 1 - days/horizon); NULL days stay NULL rather than becoming 0.
+
+    Without `clamp` the weight exceeds 1 for games after the season end; with it, it stops at 1.
+    """
+    weight = F.greatest(F.lit(0.0), 1.0 - days_remaining / F.lit(horizon_days))
+    if clamp:
+        weight = F.least(F.lit(1.0), weight)
+    return F.when(days_remaining.isNotNull(), weight)

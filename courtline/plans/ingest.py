@@ -146,11 +146,11 @@ def page_stats(parsed: DataFrame) -> DataFrame:
     )
 
 
-def coverage_from_page_stats(per_page: DataFrame) -> DataFrame:
+def coverage_from_page_stats(per_page: DataFrame, first_page: int = 0) -> DataFrame:
     """Roll per-page statistics up to one coverage row per (endpoint, crawl_id).
 
-    Expected pages are 0 .. total_pages-1, total_pages taken from the usable
-    fetch with the lowest page. The first missing page is the smallest of {0}
+    Expected pages are first_page .. first_page + total_pages - 1 (0-based by
+    default), total_pages taken from the usable fetch with the lowest page. The first missing page is the smallest of {0}
     and {p + 1 : p present} that is expected and not present, found with an
     anti join on (crawl_id, page), so no crawl is ever ordered inside one task.
     """
@@ -164,15 +164,15 @@ def coverage_from_page_stats(per_page: DataFrame) -> DataFrame:
     bounded = (
         per_page.filter("present = 1").select(*crawl, "page")
         .join(per_crawl.select(*crawl, "total_pages"), crawl)
-        .filter((F.col("page") >= 0) & (F.col("page") < F.col("total_pages")))
+        .filter((F.col("page") >= first_page) & (F.col("page") < F.col("total_pages") + first_page))
     )
     counted = bounded.groupBy(*crawl).agg(F.count(F.lit(1)).alias("pages_present"))
     starts = per_crawl.filter(F.col("total_pages").isNotNull()) \
-        .select(*crawl, F.lit(0).cast("bigint").alias("page"), "total_pages")
+        .select(*crawl, F.lit(first_page).cast("bigint").alias("page"), "total_pages")
     candidates = (
         bounded.select(*crawl, (F.col("page") + 1).alias("page"), "total_pages")
         .unionByName(starts)
-        .filter(F.col("page") < F.col("total_pages"))
+        .filter(F.col("page") < F.col("total_pages") + first_page)
         .join(bounded.select(*crawl, "page"), [*crawl, "page"], "left_anti")
         .groupBy(*crawl).agg(F.min("page").alias("first_missing"))
     )
@@ -188,14 +188,14 @@ def coverage_from_page_stats(per_page: DataFrame) -> DataFrame:
     )
 
 
-def page_coverage(fetches: DataFrame, endpoint: str) -> DataFrame:
+def page_coverage(fetches: DataFrame, endpoint: str, first_page: int = 0) -> DataFrame:
     """Coverage of every crawl of one endpoint.
 
     Bodies are parsed once and reduced to one row per page; that small table
     is checkpointed because the roll-up reads it in several branches.
     """
     parsed = parse_fetches(fetches, endpoint).withColumn("endpoint", F.lit(endpoint))
-    return coverage_from_page_stats(checkpointed(page_stats(parsed)))
+    return coverage_from_page_stats(checkpointed(page_stats(parsed)), first_page)
 
 
 def page_coverage_audit(fetches_by_endpoint: dict[str, DataFrame]) -> DataFrame:

@@ -78,21 +78,24 @@ def _shards(n: int, rows_per_shard: int) -> int:
 
 def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], standardize: list[str] | None = None,
                   seed: int = 42, epochs: int = 10, hidden: int = 64, batch: int = 64, lr: float = 1e-3,
-                  rows_per_shard: int = ROWS_PER_SHARD) -> TrainedModel:
-    """Write the rows once, z-score `standardize` over all of them, split 80/20, train, score and summarize.
-
-    `rows` carries the feature columns, the target and the identity columns.
-    Everything after the first write reads the written table, so the cleaning
-    that produced `rows` runs once.
+                  rows_per_shard: int = ROWS_PER_SHARD, fit_scaler_on_train: bool = False) -> TrainedModel:
+    """Write the rows once, z-score `standardize`, split 80/20, train, score and summarize.
+
+    The scaler is fitted over all rows by default, as the draft model did;
+    `fit_scaler_on_train` fits it on the training side only, so the test rows
+    stay unseen. `rows` carries the feature columns, the target and the
+    identity columns. Everything after the first write reads the written
+    table, so the cleaning that produced `rows` runs once.
     """
     path = new_work_path(spark, "prepared")
     rows.select(*features, F.col(TARGET).cast("double").alias("target"), seeded_key(IDENTITY, seed).alias("key"),
                 "id", "source_file", *IDENTITY).write.parquet(f"{path}/rows")
     table = spark.read.parquet(f"{path}/rows")
-    scaler = fit_standard(table, standardize) if standardize else None
-    scaled = apply_standard(table, scaler, standardize) if standardize else table
     cut = find_cut(table, IDENTITY, seed)
     side = side_column(table, cut, IDENTITY, seed)
+    fit_rows = table.filter(side == "train") if fit_scaler_on_train else table
+    scaler = fit_standard(fit_rows, standardize) if standardize else None
+    scaled = apply_standard(table, scaler, standardize) if standardize else table
     prepared = scaled.select(F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
                              "target", "key", "id", "source_file", *IDENTITY, side.alias("side"))
     n_train, n_test = cut.n - cut.n_test, cut.n_test
@@ -112,9 +115,16 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     return TrainedModel(state, scaler, features, losses, summary, path)
 
 
-def player_stat_model(spark: SparkSession, box: DataFrame, seed: int = 42, epochs: int = 10) -> TrainedModel:
-    """The points regressor on 19 z-scored measures (target: the per-file scaled points, kept unscaled)."""
-    return fit_regressor(spark, normalized_rows(box), BOX19, standardize=BOX19, seed=seed, epochs=epochs)
+def player_stat_model(spark: SparkSession, box: DataFrame, seed: int = 42, epochs: int = 10,
+                      include_target_feature: bool = True, fit_scaler_on_train: bool = False) -> TrainedModel:
+    """The points regressor on 19 z-scored measures (target: the per-file scaled points, kept unscaled).
+
+    Points is one of the 19 features by default; `include_target_feature=False`
+    drops it, leaving 18 features that do not contain the answer.
+    """
+    features = BOX19 if include_target_feature else [c for c in BOX19 if c != TARGET]
+    return fit_regressor(spark, normalized_rows(box), features, standardize=features, seed=seed, epochs=epochs,
+                         fit_scaler_on_train=fit_scaler_on_train)
 
 
 def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:

@@ -60,7 +60,8 @@ def hunt_flag(pct: str) -> F.Column:
 
 
 def team_form_features(current: DataFrame, teams: DataFrame, start: dt.datetime = START,
-                       season_end: dt.datetime = SEASON_END, playoff_month: int = 4) -> DataFrame:
+                       season_end: dt.datetime = SEASON_END, playoff_month: int = 4,
+                       clamp_weight: bool = False) -> DataFrame:
     games = games_with_home_team(current, teams, start)
     games = games.withColumn(
         "outcome", F.when(F.col("home_team_score") > F.col("visitor_team_score"), 1).otherwise(0))
@@ -77,7 +78,7 @@ def team_form_features(current: DataFrame, teams: DataFrame, start: dt.datetime
         is_playoff_month(F.col("date"), playoff_month).alias("is_playoff"),
         days.alias("days_remaining"),
     )
-    out = out.withColumn("late_season_weight", late_season_weight(F.col("days_remaining")))
+    out = out.withColumn("late_season_weight", late_season_weight(F.col("days_remaining"), clamp=clamp_weight))
     out = out.withColumn("team_win_percentage", F.col("home_seasonal_win_percentage"))
     out = out.withColumn("in_playoff_hunt", hunt_flag("team_win_percentage"))
     return out.withColumn("late_playoff_weight", F.col("late_season_weight") * F.col("in_playoff_hunt"))

@@ -169,3 +169,20 @@ def test_team_schedule_exact_name(spark):
     got = sorted(r["id"] for r in games.team_schedule_since(current_games(pages), dt.datetime(2023, 1, 1), "Team 1").collect())
     assert got == [1, 3]
     assert games.team_schedule_since(current_games(pages), dt.datetime(2023, 1, 1), "team 1").count() == 0
+
+
+def test_coverage_with_one_based_pages(spark):
+    good = body([{"id": 1}], 3)
+    pages = fetches(spark, [(1, 5, 1, 0, 200, good), (2, 5, 3, 1, 200, good)])
+    zero = ingest.page_coverage(pages, "players").first()
+    one = ingest.page_coverage(pages, "players", first_page=1).first()
+    assert (zero["pages_present"], zero["first_missing"]) == (1, 0)
+    assert (one["pages_present"], one["first_missing"], one["pages_missing"]) == (2, 2, 1)
+
+
+def test_clamped_weight(spark, team_list):
+    recs = [game(1, "2025-05-15", 1, 2, 100, 90)]
+    pages = fetches(spark, [(1, 1, 0, 0, 200, body(recs, 1))])
+    plain = team_form.team_form_features(current_games(pages), team_list).first()["late_season_weight"]
+    clamped = team_form.team_form_features(current_games(pages), team_list, clamp_weight=True).first()["late_season_weight"]
+    assert plain > 1.0 and clamped == 1.0

@@ -61,3 +61,12 @@ def test_split_job_exact_and_seeded(spark, data_dir):
     assert a.exceptAll(b).count() > 0
     again = modeling.run_train_test_split(spark, base, seed=42)
     assert a.exceptAll(again).count() == 0
+
+
+def test_model_options(spark, data_dir):
+    box = tables.box_scores(spark, f"{data_dir}/sf0.001")
+    honest = modeling.player_stat_model(spark, box, epochs=3, include_target_feature=False, fit_scaler_on_train=True)
+    assert honest.state.d == 18
+    row = honest.summary.first()
+    assert row["n_test"] == math.ceil(0.2 * row["n_rows"])
+    assert row["test_mse"] < row["baseline_mse"]
