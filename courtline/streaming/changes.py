@@ -20,11 +20,22 @@ DEFAULT_BUCKETS = 64
 
 
 class ChangeTable:
-    def __init__(self, path: str, schema: T.StructType, bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS):
+    """Change rows per batch; `compact` writes the latest row per key through a batch as a snapshot.
+
+    Snapshots live under `<path>/_snapshots/through=<batch>` (hidden from the
+    batch folders) and are listed in `<path>/_snapshot_index`. Readers take
+    the newest snapshot plus the batches after it, so read cost follows the
+    table's current size rather than its history. Nothing is ever deleted;
+    old batches and snapshots stay for audit and can be removed by retention.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, bucket_key: str | None = None, buckets: int = DEFAULT_BUCKETS,
+                 keys: list[str] | None = None):
         self.path = path.rstrip("/")
         self.schema = schema
         self.bucket_key = bucket_key
         self.buckets = buckets
+        self.keys = keys
 
     def bucket_of(self, col: Column) -> Column:
         return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
@@ -44,24 +55,63 @@ class ChangeTable:
         col = F.col(keys.columns[0])
         return sorted(r[0] for r in keys.select(self.bucket_of(col).alias("b")).distinct().collect())
 
-    def read(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
-        """Committed change rows with their `batch` number, optionally only from some buckets."""
+    def _full_schema(self) -> T.StructType:
         extra = [T.StructField("batch", T.LongType())]
         if self.bucket_key:
             extra.append(T.StructField("bucket", T.IntegerType()))
-        full = T.StructType(self.schema.fields + extra)
+        return T.StructType(self.schema.fields + extra)
+
+    def _snapshot_through(self, spark: SparkSession) -> int | None:
+        try:
+            return spark.read.parquet(f"{self.path}/_snapshot_index").agg(F.max("through")).first()[0]
+        except AnalysisException:
+            return None
+
+    def read(self, spark: SparkSession, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame:
+        """Committed change rows with their `batch` number, optionally only from some buckets.
+
+        When a snapshot exists, its rows (each keeping the batch it came from)
+        replace all batches up to the snapshot's batch. `before_batch` keeps only
+        rows of earlier batches: a replayed batch must not see its own first attempt.
+        """
+        full = self._full_schema()
         try:
             rows = spark.read.schema(full).parquet(self.path)
         except AnalysisException:
-            return spark.createDataFrame([], full)
+            rows = spark.createDataFrame([], full)
+        through = self._snapshot_through(spark)
+        if through is not None:
+            snap = spark.read.schema(full).parquet(f"{self.path}/_snapshots/through={through}")
+            rows = rows.filter(F.col("batch") > through).unionByName(snap.select(*full.fieldNames()))
         if buckets is not None and self.bucket_key:
             rows = rows.filter(F.col("bucket").isin(buckets))
+        if before_batch is not None:
+            rows = rows.filter(F.col("batch") < before_batch)
         return rows
 
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Write the latest row per key of all batches up to `through` as a snapshot (idempotent).
+
+        Call it with a batch that is already committed (the previous one), so a
+        replay of the current batch still finds the state before it.
+        """
+        if not self.keys:
+            raise ValueError("compaction needs the table's key columns")
+        rows = self.read(spark).filter(F.col("batch") <= through)
+        cols = [c for c in self._full_schema().fieldNames() if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r")) \
+            .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+        target = f"{self.path}/_snapshots/through={through}"
+        if self.bucket_key:
+            latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+        else:
+            latest.write.mode("overwrite").parquet(target)
+        spark.createDataFrame([(through,)], "through bigint").write.mode("append").parquet(f"{self.path}/_snapshot_index")
+
     def latest_rows(self, spark: SparkSession, keys: list[str], order: Column | None = None,
-                    buckets: list[int] | None = None) -> DataFrame:
+                    buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame:
         """One row per key: the row with the greatest `order` (default: the latest batch)."""
-        changes = self.read(spark, buckets)
+        changes = self.read(spark, buckets, before_batch)
         cols = [c for c in self.schema.fieldNames() if c not in keys]
         order = F.col("batch") if order is None else order
         picked = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), order).alias("_r"))

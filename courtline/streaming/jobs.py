@@ -61,6 +61,10 @@ PAGE_STATS = _schema(("endpoint", S), ("crawl_id", L), ("page", L), ("fetches",
                      ("present", T.IntegerType()), ("page_total", L))
 
 
+# Every this many micro-batches, the keyed change tables are compacted into snapshots.
+COMPACT_EVERY = 20
+
+
 def fetch_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(FETCH_SCHEMA)
     if max_files_per_trigger:
@@ -133,7 +137,7 @@ def _current_lines(spark: SparkSession, table: ChangeTable, key: str, groups: Da
 
 def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                            buckets: int = DEFAULT_BUCKETS, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the latest version of every box-score record, and the tables derived from it.
 
     After each micro-batch, team points are recomputed for the games the batch
@@ -154,16 +158,19 @@ def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str,
     )
     latest = records.groupBy("id").agg(
         F.max_by("v", F.struct("fetched_at", "fetch_id", "pos")).alias("v"), F.count(F.lit(1)).alias("versions"))
-    table = ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id", buckets=buckets)
-    by_game = ChangeTable(f"{out_dir}/lines_by_game", LINES, bucket_key="game_id", buckets=buckets)
-    by_player = ChangeTable(f"{out_dir}/lines_by_player", LINES, bucket_key="player_id", buckets=buckets)
+    table = ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id", buckets=buckets, keys=["id"])
+    by_game = ChangeTable(f"{out_dir}/lines_by_game", LINES, bucket_key="game_id", buckets=buckets,
+                          keys=["id", "game_id"])
+    by_player = ChangeTable(f"{out_dir}/lines_by_player", LINES, bucket_key="player_id", buckets=buckets,
+                            keys=["id", "player_id"])
     points = SnapshotTable(f"{out_dir}/team_points", TEAM_POINTS, "game_id")
     prior = SnapshotTable(f"{out_dir}/prior_averages", PRIOR, "player_id")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("id", "v.*", "versions").persist()
         ids = changed.select("id")
-        before = table.latest_rows(spark, ["id"], buckets=table.touched_buckets(ids)).join(ids, "id", "left_semi").persist()
+        before = table.latest_rows(spark, ["id"], buckets=table.touched_buckets(ids), before_batch=batch_id) \
+            .join(ids, "id", "left_semi").persist()
         table.append(changed, batch_id)
         by_game.append(_versions_and_tombstones(changed, before, "game_id"), batch_id)
         by_player.append(_versions_and_tombstones(changed, before, "player_id"), batch_id)
@@ -174,6 +181,9 @@ def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str,
         prior.append(stream_prior_averages(_current_lines(spark, by_player, "player_id", people)), people, batch_id)
         changed.unpersist()
         before.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            for t in (table, by_game, by_player):
+                t.compact(spark, batch_id - 1)
 
     return _start(latest, "box_score_records", out_dir, merge, available_now)
 
@@ -212,7 +222,8 @@ def prior_averages_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- games and standings
 
 def start_game_records(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS,
+                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Keep the current record of every game, and the standings of the seasons each batch touched.
 
     Games are also kept bucketed by season (with a tombstone when a game's
@@ -224,14 +235,16 @@ def start_game_records(spark: SparkSession, landing_dir: str, out_dir: str, max_
     latest = flat.groupBy("id").agg(
         F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id", "pos")).alias("g"),
         F.count(F.lit(1)).alias("records"))
-    games = ChangeTable(f"{out_dir}/games", GAMES, bucket_key="id", buckets=buckets)
-    by_season = ChangeTable(f"{out_dir}/games_by_season", GAMES_BY_SEASON, bucket_key="season", buckets=buckets)
+    games = ChangeTable(f"{out_dir}/games", GAMES, bucket_key="id", buckets=buckets, keys=["id"])
+    by_season = ChangeTable(f"{out_dir}/games_by_season", GAMES_BY_SEASON, bucket_key="season", buckets=buckets,
+                            keys=["id", "season"])
     standings = SnapshotTable(f"{out_dir}/standings", STANDINGS, "season")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("id", "g.*", "records").persist()
         ids = changed.select("id")
-        before = games.latest_rows(spark, ["id"], buckets=games.touched_buckets(ids)).join(ids, "id", "left_semi").persist()
+        before = games.latest_rows(spark, ["id"], buckets=games.touched_buckets(ids), before_batch=batch_id) \
+            .join(ids, "id", "left_semi").persist()
         games.append(changed, batch_id)
         moved = before.join(changed.select("id", F.col("season").alias("_new")), "id") \
             .filter(F.col("season").isNotNull() & ~F.col("season").eqNullSafe(F.col("_new")))
@@ -245,6 +258,9 @@ def start_game_records(spark: SparkSession, landing_dir: str, out_dir: str, max_
         standings.append(season_standings(finals).select(*STANDINGS.fieldNames()), seasons, batch_id)
         changed.unpersist()
         before.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            for t in (games, by_season):
+                t.compact(spark, batch_id - 1)
 
     return _start(latest, "game_records", out_dir, merge, available_now)
 

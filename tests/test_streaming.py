@@ -35,7 +35,7 @@ def test_box_score_streams_match_batch(spark, odd, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     for _ in _land_in_slices(spark, odd, "stat_pages", landing, 3):
         jobs.start_box_score_pages(spark, landing, out, max_files_per_trigger=1).awaitTermination()
-        jobs.start_box_score_records(spark, landing, out, max_files_per_trigger=1).awaitTermination()
+        jobs.start_box_score_records(spark, landing, out, max_files_per_trigger=1, compact_every=2).awaitTermination()
     batch = ingest.box_score_ingest(tables.page_fetches(spark, odd, "stats")).select(
         "crawl_id", "page", "pos", "id", "game_id", "player_id", "pts", "min")
     _same(jobs.box_score_pages_table(spark, out).drop("fetch_id"), batch)
@@ -55,7 +55,7 @@ def test_game_and_audit_streams_match_batch(spark, odd, scratch):
     for _ in range(2):
         for it in landed.values():
             next(it)
-        jobs.start_game_records(spark, landings["games"], out, max_files_per_trigger=1).awaitTermination()
+        jobs.start_game_records(spark, landings["games"], out, max_files_per_trigger=1, compact_every=1).awaitTermination()
         jobs.start_page_audit(spark, landings, out, max_files_per_trigger=1).awaitTermination()
     finals = games.final_games(tables.page_fetches(spark, odd, "games"))
     want = games.season_standings(finals).select("team_id", "season", "games", "wins", "losses", "points_for",
@@ -76,3 +76,20 @@ def test_late_older_fetch_changes_nothing(spark, scratch):
     assert len(current) == 1 and current[0]["status"] == "Final" and current[0]["records"] == 2
     standing = {r["team_id"]: r["wins"] for r in jobs.standings_table(spark, out).collect()}
     assert standing == {1: 1, 2: 0}
+
+
+def test_replayed_batch_keeps_tombstones(spark, scratch):
+    """A batch run twice (as after a failure before its commit) gives the same tables as one run."""
+    out = f"{scratch}/out"
+    table = jobs.ChangeTable(f"{out}/t", jobs.GAMES, bucket_key="id", buckets=4, keys=["id"])
+    one = spark.createDataFrame([(1, None, 2020, "Final", 1, 2, 3, 4, False, 1)], jobs.GAMES)
+    two = spark.createDataFrame([(1, None, 2021, "Final", 1, 2, 5, 4, False, 2)], jobs.GAMES)
+    table.append(one, 0)
+    table.append(two, 1)
+    before_first = table.latest_rows(spark, ["id"], before_batch=1).collect()
+    table.append(two, 1)
+    before_replay = table.latest_rows(spark, ["id"], before_batch=1).collect()
+    assert before_first == before_replay and before_first[0]["season"] == 2020
+    table.compact(spark, 0)
+    assert table.latest_rows(spark, ["id"], before_batch=1).collect()[0]["season"] == 2020
+    assert table.latest_rows(spark, ["id"]).collect()[0]["season"] == 2021
