@@ -213,14 +213,15 @@ def run_page_coverage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantined_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
     """Every fetch that cannot be used, with its reason and whether a later usable fetch replaced it.
 
-    The records are dropped before the one shuffle (a window over the page's
-    fetches), so only fetch metadata moves.
+    Records are dropped right after parsing, so only fetch metadata moves. The
+    latest usable fetch time per page is an aggregation (combined per task
+    before the shuffle), joined back to the unusable fetches.
     """
-    per_page = Window.partitionBy("crawl_id", "page")
     meta = parse_fetches(fetches, endpoint).select(*["fetch_id", "crawl_id", "page", "fetched_at", "http_status"], "reason", "usable")
+    last_good = meta.filter("usable").groupBy("crawl_id", "page").agg(F.max("fetched_at").alias("_last_good"))
     return (
-        meta.withColumn("_last_good", F.max(F.when(F.col("usable"), F.col("fetched_at"))).over(per_page))
-        .filter(~F.col("usable"))
+        meta.filter(~F.col("usable"))
+        .join(last_good, ["crawl_id", "page"], "left")
         .select(
             F.lit(endpoint).alias("endpoint"), "fetch_id", "crawl_id", "page", "fetched_at", "http_status", "reason",
             F.coalesce(F.col("_last_good") > F.col("fetched_at"), F.lit(False)).alias("refetched"),

@@ -10,7 +10,7 @@ after so that no shuffle carries it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.schemas import RECORD_SCHEMAS, envelope
@@ -49,16 +49,15 @@ def usable_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
 def latest_usable_per_page(fetches: DataFrame, endpoint: str) -> DataFrame:
     """Per (crawl_id, page), the usable fetch with the latest fetched_at, then the highest fetch_id.
 
-    Pages are small groups (a page is fetched a handful of times at most), so a
-    row_number over (crawl_id, page) spreads evenly across tasks.
+    An aggregation with `max_by` rather than a ranking window: each task keeps
+    only its best fetch per page before the shuffle, so a page fetched very
+    many times costs one row per task, not one task for all its fetches.
     """
-    w = Window.partitionBy("crawl_id", "page").orderBy(F.col("fetched_at").desc(), F.col("fetch_id").desc())
-    return (
-        usable_fetches(fetches, endpoint)
-        .withColumn("_rank", F.row_number().over(w))
-        .filter("_rank = 1")
-        .drop("_rank")
-    )
+    usable = usable_fetches(fetches, endpoint)
+    rest = [c for c in usable.columns if c not in ("crawl_id", "page")]
+    best = usable.groupBy("crawl_id", "page").agg(
+        F.max_by(F.struct(*rest), F.struct("fetched_at", "fetch_id")).alias("_w"))
+    return best.select("crawl_id", "page", *[F.col(f"_w.{c}").alias(c) for c in rest])
 
 
 def explode_records(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
