@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.operators.materialize import checkpointed
 from courtline.plans.games import final_games
 from courtline.sources import tables
 
@@ -80,9 +81,9 @@ def elo_ratings(finals: DataFrame, k: float = K_FACTOR, start: float = START_RAT
                 chunk_games: int = CHUNK_GAMES) -> DataFrame:
     spark = finals.sparkSession
     home, visitor = F.col("home_team_score"), F.col("visitor_team_score")
-    games = finals.filter(F.col("home_team_id").isNotNull() & F.col("visitor_team_id").isNotNull()).select(
+    games = checkpointed(finals.filter(F.col("home_team_id").isNotNull() & F.col("visitor_team_id").isNotNull()).select(
         "id", "date", "home_team_id", "visitor_team_id",
-        F.when(home > visitor, 1.0).when(home < visitor, 0.0).otherwise(0.5).alias("result"))
+        F.when(home > visitor, 1.0).when(home < visitor, 0.0).otherwise(0.5).alias("result")))
     per_date = [(r["date"], r["count"]) for r in games.groupBy("date").count().collect()]
     state: dict[int, tuple[float, float, int]] = {}
     for lo, hi in _chunks(per_date, chunk_games):
