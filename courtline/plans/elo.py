@@ -5,7 +5,8 @@ ratings after all earlier games. The games are therefore replayed in chunks
 of consecutive dates holding at most `chunk_games` games each (boundaries
 come from a per-date count table, one small row per calendar date). Each
 chunk is one bounded group replayed by one task; between chunks only the
-per-team ratings, peaks and game counts travel, one row per team.
+per-team ratings, peaks and game counts travel, one row per team. The game
+list is checkpointed once, so chunks read it rather than re-parse the pages.
 """
 
 from __future__ import annotations
