@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = get_session(args.master)
     fn = available[args.job]
     kwargs = {"out_dir": args.out_dir} if "out_dir" in inspect.signature(fn).parameters else {}
-    fn(spark, args.base_dir, **kwargs).write.mode("overwrite").parquet(f"{args.out_dir.rstrip('/')}/{args.job}")
+    fn(spark, args.base_dir, **kwargs).write.mode("errorifexists").parquet(f"{args.out_dir.rstrip('/')}/{args.job}")
 
 
 if __name__ == "__main__":

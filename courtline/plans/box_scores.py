@@ -62,7 +62,7 @@ def clean_lines(box: DataFrame) -> DataFrame:
 def run_box_score_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     lines = clean_lines(tables.box_scores(spark, base_dir))
     if out_dir:
-        lines.write.mode("overwrite").parquet(f"{out_dir}/clean_lines")
+        lines.write.mode("errorifexists").parquet(f"{out_dir}/clean_lines")
     return lines
 
 
@@ -119,8 +119,8 @@ def validate_lines(box: DataFrame) -> tuple[DataFrame, DataFrame]:
 def run_box_score_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     quarantine, passing = validate_lines(tables.box_scores(spark, base_dir))
     if out_dir:
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/box_score_quarantine")
-        passing.write.mode("overwrite").parquet(f"{out_dir}/box_score_valid")
+        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/box_score_quarantine")
+        passing.write.mode("errorifexists").parquet(f"{out_dir}/box_score_valid")
     return quarantine
 
 
@@ -167,7 +167,7 @@ def normalize_global(box: DataFrame) -> DataFrame:
 def run_box_score_normalization(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     normalized = normalize_per_file(tables.box_scores(spark, base_dir))
     if out_dir:
-        normalized.write.mode("overwrite").parquet(f"{out_dir}/normalized_box_scores")
+        normalized.write.mode("errorifexists").parquet(f"{out_dir}/normalized_box_scores")
         write_csv(spark.read.parquet(f"{out_dir}/normalized_box_scores"), f"{out_dir}/normalized_box_scores_csv")
     return normalized
 

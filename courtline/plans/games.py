@@ -76,7 +76,7 @@ def upsert_current_games(current: DataFrame, merged_fetches: DataFrame, new_fetc
 def run_games_current_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     state = games_current_state(tables.page_fetches(spark, base_dir, "games"))
     if out_dir:
-        state.write.mode("overwrite").parquet(f"{out_dir}/games_current")
+        state.write.mode("errorifexists").parquet(f"{out_dir}/games_current")
     return state
 
 

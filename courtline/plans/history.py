@@ -121,7 +121,7 @@ def single_game_prior_averages(box: DataFrame, game_id: int) -> DataFrame:
 def run_prior_averages_all_games(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = prior_averages(averaged_values(tables.box_scores(spark, base_dir)))
     if out_dir:
-        out.write.mode("overwrite").parquet(f"{out_dir}/prior_averages")
+        out.write.mode("errorifexists").parquet(f"{out_dir}/prior_averages")
     return out
 
 

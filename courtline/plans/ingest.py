@@ -47,7 +47,7 @@ def roster_ingest(player_fetches: DataFrame) -> DataFrame:
 def run_roster_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     roster = roster_ingest(tables.page_fetches(spark, base_dir, "players"))
     if out_dir:
-        roster.write.mode("overwrite").parquet(f"{out_dir}/roster")
+        roster.write.mode("errorifexists").parquet(f"{out_dir}/roster")
     return roster
 
 
@@ -107,7 +107,7 @@ def games_ingest(game_fetches: DataFrame) -> DataFrame:
 def run_games_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     games = games_ingest(tables.page_fetches(spark, base_dir, "games"))
     if out_dir:
-        games.write.mode("overwrite").parquet(f"{out_dir}/games")
+        games.write.mode("errorifexists").parquet(f"{out_dir}/games")
         write_csv_with_index(spark.read.parquet(f"{out_dir}/games"), "row_index", f"{out_dir}/games_csv")
     return games
 
@@ -126,8 +126,8 @@ def run_box_score_ingest(spark: SparkSession, base_dir: str, out_dir: str | None
     fetches = tables.page_fetches(spark, base_dir, "stats")
     lines = box_score_ingest(fetches)
     if out_dir:
-        page_coverage(fetches, "stats").write.mode("overwrite").parquet(f"{out_dir}/stat_page_coverage")
-        lines.write.mode("overwrite").parquet(f"{out_dir}/box_score_lines")
+        page_coverage(fetches, "stats").write.mode("errorifexists").parquet(f"{out_dir}/stat_page_coverage")
+        lines.write.mode("errorifexists").parquet(f"{out_dir}/box_score_lines")
         write_csv(spark.read.parquet(f"{out_dir}/box_score_lines"), f"{out_dir}/box_score_lines_csv")
     return lines
 
@@ -240,7 +240,7 @@ def page_quarantine(fetches_by_endpoint: dict[str, DataFrame]) -> DataFrame:
 def run_page_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     bad = page_quarantine({ep: tables.page_fetches(spark, base_dir, ep) for ep in ENDPOINTS})
     if out_dir:
-        bad.write.mode("overwrite").parquet(f"{out_dir}/page_quarantine")
+        bad.write.mode("errorifexists").parquet(f"{out_dir}/page_quarantine")
     return bad
 
 

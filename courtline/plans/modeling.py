@@ -130,15 +130,15 @@ def player_stat_model(spark: SparkSession, box: DataFrame, seed: int = 42, epoch
 def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:
     """Write the per-epoch losses, the parameters with the fitted scaler, and the scored test rows."""
     spark.createDataFrame(list(enumerate(model.losses, start=1)), "epoch int, loss double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/epoch_loss")
+        .write.mode("errorifexists").parquet(f"{out_dir}/epoch_loss")
     spark.createDataFrame(mlp.state_to_rows(model.state), "kind string, idx int, value double") \
-        .write.mode("overwrite").parquet(f"{out_dir}/model/parameters")
+        .write.mode("errorifexists").parquet(f"{out_dir}/model/parameters")
     if model.scaler is not None:
-        model.scaler.write.mode("overwrite").parquet(f"{out_dir}/model/scaler")
+        model.scaler.write.mode("errorifexists").parquet(f"{out_dir}/model/scaler")
     spark.read.parquet(f"{model.prepared_path}/test") \
         .withColumn("prediction", mlp.predict_column(model.state)("features")) \
         .select("id", "source_file", *IDENTITY, "target", "prediction") \
-        .write.mode("overwrite").parquet(f"{out_dir}/scored_test_rows")
+        .write.mode("errorifexists").parquet(f"{out_dir}/scored_test_rows")
 
 
 def load_model(spark: SparkSession, out_dir: str) -> tuple[mlp.MLPState, DataFrame]:
@@ -201,7 +201,7 @@ def team_joined_model(spark: SparkSession, box: DataFrame, current: DataFrame, t
 def run_zscore_box_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     rows, params = zscore_box_features(normalize_per_file(tables.box_scores(spark, base_dir)))
     if out_dir:
-        params.write.mode("overwrite").parquet(f"{out_dir}/zscore_parameters")
+        params.write.mode("errorifexists").parquet(f"{out_dir}/zscore_parameters")
     return rows
 
 

@@ -67,5 +67,5 @@ def merge_team_versions(history: DataFrame, observations: DataFrame) -> DataFram
 def run_roster_team_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     versions = team_versions(team_observations(tables.page_fetches(spark, base_dir, "players")))
     if out_dir:
-        versions.write.mode("overwrite").parquet(f"{out_dir}/roster_team_history")
+        versions.write.mode("errorifexists").parquet(f"{out_dir}/roster_team_history")
     return versions

@@ -120,7 +120,7 @@ def run_team_form_features(spark: SparkSession, base_dir: str, out_dir: str | No
     form = team_form_features(current_games(tables.page_fetches(spark, base_dir, "games")),
                               tables.team_list(spark, base_dir))
     if out_dir:
-        form.write.mode("overwrite").parquet(f"{out_dir}/team_form_features")
+        form.write.mode("errorifexists").parquet(f"{out_dir}/team_form_features")
     return form
 
 

@@ -1,10 +1,12 @@
 """Append-only change tables written by micro-batches.
 
 Rows are written under `<path>/batch=<id>/`, optionally split further into
-`bucket=<b>` folders by a hash of a key column. A replayed batch overwrites
-its own folder, and Spark's file commit protocol only moves a batch's files
-into place when its write commits, so readers never see a half-written
-batch. Reading a subset of buckets prunes the other folders, so a
+`bucket=<b>` folders by a hash of a key column. Spark's file commit protocol
+only moves a batch's files into place (and marks the folder with `_SUCCESS`)
+when its write commits, so readers never see a half-written batch. A
+replayed batch whose folder already committed is not written again; one
+whose first attempt never committed is appended next to the leftover
+temporary files, which readers ignore. Nothing is ever deleted. Reading a subset of buckets prunes the other folders, so a
 micro-batch that touches a few keys reads a few buckets, not the history of
 the whole table.
 """
@@ -19,6 +21,15 @@ from pyspark.sql import types as T
 DEFAULT_BUCKETS = 64
 
 
+def committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a write into `folder` has committed (its `_SUCCESS` marker exists)."""
+    try:
+        spark.read.text(f"{folder}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
 class ChangeTable:
     """Change rows per batch; `compact` writes the latest row per key through a batch as a snapshot.
 
@@ -43,12 +54,14 @@ class ChangeTable:
     def append(self, df: DataFrame, batch_id: int) -> None:
         out = df.select(*self.schema.fieldNames())
         writer_path = f"{self.path}/batch={batch_id}"
+        if committed(df.sparkSession, writer_path):
+            return
         if self.bucket_key:
             bucketed = out.withColumn("bucket", self.bucket_of(F.col(self.bucket_key)))
             # One file per touched bucket and batch.
-            bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(writer_path)
+            bucketed.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(writer_path)
         else:
-            out.write.mode("overwrite").parquet(writer_path)
+            out.write.mode("append").parquet(writer_path)
 
     def touched_buckets(self, keys: DataFrame) -> list[int]:
         """Buckets of the key values in `keys` (one column); at most `buckets` values reach the driver."""
@@ -102,10 +115,12 @@ class ChangeTable:
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r")) \
             .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
         target = f"{self.path}/_snapshots/through={through}"
+        if committed(spark, target):
+            return
         if self.bucket_key:
-            latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+            latest.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(target)
         else:
-            latest.write.mode("overwrite").parquet(target)
+            latest.write.mode("append").parquet(target)
         spark.createDataFrame([(through,)], "through bigint").write.mode("append").parquet(f"{self.path}/_snapshot_index")
 
     def latest_rows(self, spark: SparkSession, keys: list[str], order: Column | None = None,

@@ -93,3 +93,11 @@ def test_replayed_batch_keeps_tombstones(spark, scratch):
     table.compact(spark, 0)
     assert table.latest_rows(spark, ["id"], before_batch=1).collect()[0]["season"] == 2020
     assert table.latest_rows(spark, ["id"]).collect()[0]["season"] == 2021
+
+
+def test_committed_batch_is_not_written_twice(spark, scratch):
+    table = jobs.ChangeTable(f"{scratch}/t", jobs.PAGE_MARKS)
+    rows = spark.createDataFrame([(1, 0, 7)], jobs.PAGE_MARKS)
+    table.append(rows, 0)
+    table.append(rows, 0)
+    assert table.read(spark).count() == 1
