@@ -13,6 +13,12 @@ PAGE_TABLES = {"players": "player_pages", "games": "game_pages", "stats": "stat_
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one landed table.
+
+    Landed times are UTC and calendar features (season year, playoff month,
+    day counts) are defined in UTC, so the session time zone is pinned to UTC.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
