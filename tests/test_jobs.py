@@ -3,12 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtline.plans import box_scores, games, history, ingest, players, team_form
 from courtline.plans.games import current_games
 
-from .builders import box_rows, body, fetches, game, team
+from .builders import body, box_rows, fetches, game
 
 
 @pytest.fixture()

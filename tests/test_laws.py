@@ -70,3 +70,34 @@ def test_model_options(spark, data_dir):
     row = honest.summary.first()
     assert row["n_test"] == math.ceil(0.2 * row["n_rows"])
     assert row["test_mse"] < row["baseline_mse"]
+
+
+def test_single_game_equals_all_games_filtered(spark, data_dir):
+    from courtline.plans import history
+
+    box = tables.box_scores(spark, f"{data_dir}/odd")
+    every = history.prior_averages(history.averaged_values(box))
+    cols = ["game_id", "player_id", "prior_rows", "avg_pts", "avg_min", "avg_reb", "avg_ast", "avg_id"]
+    for game_id in (1003, 1050, 1099, 424242):
+        one = {r["player_id"]: r for r in history.single_game_prior_averages(box, game_id).select(*cols).collect()}
+        want = {r["player_id"]: r for r in every.filter(F.col("game_id") == game_id).select(*cols).collect()}
+        assert one.keys() == want.keys()
+        for p, r in one.items():
+            for c in cols:
+                a, b = r[c], want[p][c]
+                assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (game_id, p, c)
+
+
+def test_later_lines_never_change_earlier_features(spark, data_dir):
+    from courtline.plans import history
+
+    box = tables.box_scores(spark, f"{data_dir}/odd")
+    cut = "2021-01-01"
+    early = box.filter(F.col("game_date") < cut)
+    full = history.prior_averages(history.averaged_values(box))
+    part = history.prior_averages(history.averaged_values(early))
+    early_games = early.select("game_id").distinct()
+    want = full.join(early_games, "game_id", "left_semi")
+    rounded = [F.round(c, 9).alias(c) if c.startswith("avg_") else F.col(c) for c in full.columns]
+    part, want = part.select(*rounded), want.select(*rounded)
+    assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
