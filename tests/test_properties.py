@@ -32,3 +32,42 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
     inferred = read_csv(spark, f"{scratch}/out")
     assert inferred.count() == 2 and set(inferred.columns) == {"id", "note", "x"}
+
+
+FETCHES = st.lists(
+    st.tuples(st.integers(1, 3), st.integers(0, 9), st.sampled_from(["good", "bad_json", "no_data", "429"]),
+              st.integers(1, 8)),
+    min_size=1, max_size=40,
+)
+
+
+def _coverage_by_hand(rows):
+    """Expected coverage per crawl from (crawl, page, kind, total_pages, seconds, fetch_id) rows."""
+    out = {}
+    for crawl in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == crawl]
+        usable = [r for r in mine if r[2] == "good"]
+        total = min(usable, key=lambda r: (r[1], r[4], r[5]))[3] if usable else None
+        present = {r[1] for r in usable if total is not None and 0 <= r[1] < total}
+        missing = [p for p in range(total or 0) if p not in present]
+        out[crawl] = (total, len(present), None if total is None else total - len(present),
+                      missing[0] if missing else None, len(mine), len(mine) - len(usable))
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(spec=FETCHES)
+def test_page_coverage_matches_a_count_by_hand(spark, spec):
+    from courtline.plans.ingest import page_coverage
+    from .builders import body, fetches
+
+    # Made-up fetches: good pages, truncated bodies, bodies without data and rate-limited responses.
+    texts = {"bad_json": '{"data":[{"id":', "no_data": '{"meta":{"total_pages":3}}', "429": '{"message":"Too many"}'}
+    rows = []
+    for i, (crawl, page, kind, total) in enumerate(spec):
+        text = body([{"id": i}], total) if kind == "good" else texts[kind]
+        rows.append((i, crawl, page, 1000 - i, 429 if kind == "429" else 200, text))
+    got = {r["crawl_id"]: (r["total_pages"], r["pages_present"], r["pages_missing"], r["first_missing"], r["fetches"],
+                           r["failed_fetches"]) for r in page_coverage(fetches(spark, rows), "stats").collect()}
+    want = _coverage_by_hand([(c, p, k, t, 1000 - i, i) for i, (c, p, k, t) in enumerate(spec)])
+    assert got == want
