@@ -7,7 +7,8 @@ checkpoint (`<out_dir>/_checkpoints/...`) and in the change tables, so a
 query stopped at any point and started again with the same folders resumes
 where it stopped.
 
-* box-score pages by page: the latest usable fetch of each (crawl_id, page);
+* box-score pages by page: the latest usable fetch of each (crawl_id, page),
+  compared per micro-batch against a small page index;
 * box-score records by id: the latest version of each record, with the team
   points per game and the pre-game player averages that depend on them;
 * game records by id, with season standings that drop a game's older record
@@ -46,6 +47,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 PAGE_ROWS = _schema(("crawl_id", L), ("page", L), ("pos", T.IntegerType()), ("fetch_id", L), ("id", L),
                     ("game_id", L), ("player_id", L), ("pts", D), ("min", S))
 PAGE_MARKS = _schema(("crawl_id", L), ("page", L), ("fetch_id", L))
+PAGE_INDEX = _schema(("crawl_id", L), ("page", L), ("fetched_at", TS), ("fetch_id", L))
 RECORDS = _schema(("id", L), ("fetch_id", L), ("game_id", L), ("player_id", L), ("team_id", L), ("pts", D),
                   ("min", S), ("versions", L), ("game_date", TS), ("reb", D), ("ast", D))
 TEAM_POINTS = _schema(("game_id", L), ("team_id", L), ("lines", L), ("points", D), ("players", L))
@@ -82,30 +84,48 @@ def _start(df: DataFrame, name: str, out_dir: str, handler, available_now: bool)
 # ---------------------------------------------------------------- box-score pages by page
 
 def start_box_score_pages(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep, per (crawl_id, page), the records of its latest usable fetch (latest fetched_at, then fetch_id)."""
+                          available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
+    """Keep, per (crawl_id, page), the records of its latest usable fetch (latest fetched_at, then fetch_id).
+
+    The stream itself keeps no state: each micro-batch picks its best fetch per
+    page and compares it with the page index (one small row per page: the
+    winning fetch), reading only the index buckets of the pages it touched.
+    Only pages whose new fetch is newer are written, so the records are stored
+    once, in the output table, never in the state store.
+    """
     usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "stats").filter("usable")
-    per_page = usable.groupBy("crawl_id", "page").agg(
-        F.max_by(F.struct("fetch_id", "data"), F.struct("fetched_at", "fetch_id")).alias("w"))
-    rows, marks = ChangeTable(f"{out_dir}/page_rows", PAGE_ROWS), ChangeTable(f"{out_dir}/page_marks", PAGE_MARKS)
+    rows = ChangeTable(f"{out_dir}/page_rows", PAGE_ROWS)
+    index = ChangeTable(f"{out_dir}/page_index", PAGE_INDEX, bucket_key="page", buckets=buckets,
+                        keys=["crawl_id", "page"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("crawl_id", "page", F.col("w.fetch_id").alias("fetch_id"), F.col("w.data").alias("data"))
-        batch.persist()
-        marks.append(batch, batch_id)
-        exploded = explode_records(batch, keep=["crawl_id", "page", "fetch_id"]).select(
+        best = batch.groupBy("crawl_id", "page").agg(
+            F.max_by(F.struct("fetched_at", "fetch_id", "data"), F.struct("fetched_at", "fetch_id")).alias("w")) \
+            .select("crawl_id", "page", "w.*").persist()
+        touched = best.select("crawl_id", "page")
+        current = index.latest_rows(spark, ["crawl_id", "page"], buckets=index.touched_buckets(best.select("page")),
+                                    before_batch=batch_id).join(touched, ["crawl_id", "page"], "left_semi")
+        cur = current.select("crawl_id", "page", F.struct(F.col("fetched_at"), F.col("fetch_id")).alias("_cur"))
+        newer = best.join(cur, ["crawl_id", "page"], "left") \
+            .filter(F.col("_cur").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_cur"))).drop("_cur")
+        newer = newer.persist()
+        index.append(newer.select(*PAGE_INDEX.fieldNames()), batch_id)
+        exploded = explode_records(newer, keep=["crawl_id", "page", "fetch_id"]).select(
             "crawl_id", "page", "pos", "fetch_id", F.col("record.id").alias("id"),
             F.col("record.game.id").alias("game_id"), F.col("record.player.id").alias("player_id"),
             F.col("record.pts").alias("pts"), F.col("record.min").alias("min"))
         rows.append(exploded, batch_id)
-        batch.unpersist()
+        newer.unpersist()
+        best.unpersist()
 
-    return _start(per_page, "box_score_pages", out_dir, merge, available_now)
+    writer = usable.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/_checkpoints/box_score_pages")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def box_score_pages_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows of the latest written version of every page."""
-    marks = ChangeTable(f"{out_dir}/page_marks", PAGE_MARKS).read(spark)
+    marks = ChangeTable(f"{out_dir}/page_index", PAGE_INDEX, bucket_key="page").read(spark)
     last = marks.groupBy("crawl_id", "page").agg(F.max("batch").alias("batch"))
     rows = ChangeTable(f"{out_dir}/page_rows", PAGE_ROWS).read(spark)
     return rows.join(last, ["crawl_id", "page", "batch"], "left_semi").drop("batch")

@@ -101,3 +101,16 @@ def test_committed_batch_is_not_written_twice(spark, scratch):
     table.append(rows, 0)
     table.append(rows, 0)
     assert table.read(spark).count() == 1
+
+
+def test_older_page_fetch_arriving_late_is_ignored(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    new_records = [{"id": 1, "pts": 12.0, "min": "30", "game": {"id": 5}, "player": {"id": 9}}]
+    old_records = [{"id": 1, "pts": 3.0, "min": "8", "game": {"id": 5}, "player": {"id": 9}},
+                   {"id": 2, "pts": 1.0, "min": "2", "game": {"id": 5}, "player": {"id": 8}}]
+    fetches(spark, [(2, 1, 0, 100, 200, body(new_records, 1))]).write.mode("append").parquet(landing)
+    jobs.start_box_score_pages(spark, landing, out).awaitTermination()
+    fetches(spark, [(1, 1, 0, 10, 200, body(old_records, 1))]).write.mode("append").parquet(landing)
+    jobs.start_box_score_pages(spark, landing, out).awaitTermination()
+    rows = jobs.box_score_pages_table(spark, out).collect()
+    assert [(r["id"], r["pts"], r["fetch_id"]) for r in rows] == [(1, 12.0, 2)]
