@@ -34,6 +34,7 @@ def test_team_form_golden(spark, team_list):
 
 
 def test_current_state_prefers_latest_fetch(spark):
+    # Made-up fetches for the test: a scheduled record, its final record and a rate-limited response.
     old = body([game(7, "2024-01-01", 1, 2, 0, 0, status="7:30 pm ET")], 1)
     new = body([game(7, "2024-01-01", 1, 2, 101, 99)], 1)
     pages = fetches(spark, [(2, 1, 0, 50, 200, new), (1, 1, 0, 10, 200, old), (3, 1, 0, 99, 429, '{"message":"x"}')])
@@ -51,6 +52,7 @@ def test_roster_team_text(spark):
 
 
 def test_page_coverage_and_quarantine(spark):
+    # Made-up fetches for the test: a truncated body, a body without data, a rate-limited and a failed response.
     good = body([{"id": 1}], 4)
     pages = fetches(spark, [(1, 5, 0, 0, 200, good), (2, 5, 1, 1, 200, '{"data":[{"id":'), (3, 5, 3, 2, 200, good),
                             (4, 5, 2, 3, 429, '{"message":"Too many requests"}'), (5, 5, 2, 4, 200, '{"meta":{}}'),
