@@ -148,7 +148,8 @@ def load_model(spark: SparkSession, out_dir: str) -> tuple[mlp.MLPState, DataFra
 
 # ---------------------------------------------------------------- prediction by name
 
-def prediction_by_name(requests: DataFrame, normalized: DataFrame, state: mlp.MLPState, scaler: DataFrame) -> DataFrame:
+def prediction_by_name(requests: DataFrame, normalized: DataFrame, state: mlp.MLPState, scaler: DataFrame,
+                       features: list[str] = BOX19) -> DataFrame:
     """Predict for the first (smallest id) line of each requested player name.
 
     Names are deduplicated before the join, so a name requested many times is
@@ -159,16 +160,17 @@ def prediction_by_name(requests: DataFrame, normalized: DataFrame, state: mlp.ML
     tokens = tokens.filter(F.col("first_token").isNotNull() & F.col("last_token").isNotNull())
     names = tokens.select("first_token", "last_token").distinct()
     lines = normalized.select(F.col("player_first_name").alias("first_token"),
-                              F.col("player_last_name").alias("last_token"), "id", "source_file", *IDENTITY, *BOX19)
+                              F.col("player_last_name").alias("last_token"), "id", "source_file", *IDENTITY, *features)
     per_name = names.join(lines, ["first_token", "last_token"]).groupBy("first_token", "last_token").agg(
         F.count(F.lit(1)).alias("matched_rows"),
-        F.min_by(F.struct(*BOX19), F.struct("id", "source_file", *IDENTITY)).alias("_x"),
+        F.min_by(F.struct(*features), F.struct("id", "source_file", *IDENTITY)).alias("_x"),
         F.min("id").alias("first_line_id"),
     )
     chosen = per_name.select("first_token", "last_token", "matched_rows", "first_line_id",
-                             *[F.col(f"_x.{c}").alias(c) for c in BOX19])
-    scaled = apply_standard(chosen, scaler, BOX19)
-    scored = scaled.withColumn("prediction", mlp.predict_column(state)(F.array(*[F.col(c).cast("double") for c in BOX19])))
+                             *[F.col(f"_x.{c}").alias(c) for c in features])
+    scaled = apply_standard(chosen, scaler, features)
+    vector = F.array(*[F.col(c).cast("double") for c in features])
+    scored = scaled.withColumn("prediction", mlp.predict_column(state)(vector))
     return tokens.join(scored.select("first_token", "last_token", "matched_rows", "first_line_id", "prediction"),
                        ["first_token", "last_token"]).select(
         "request_id", "first_token", "last_token", "matched_rows", "first_line_id", "prediction")
@@ -220,7 +222,8 @@ def run_player_prediction_by_name(spark: SparkSession, base_dir: str) -> DataFra
     box = tables.box_scores(spark, base_dir)
     model = player_stat_model(spark, box)
     normalized = normalized_rows(box, keep=["player_first_name", "player_last_name"])
-    return prediction_by_name(tables.name_requests(spark, base_dir), normalized, model.state, model.scaler)
+    return prediction_by_name(tables.name_requests(spark, base_dir), normalized, model.state, model.scaler,
+                              model.features)
 
 
 def run_team_joined_stat_regression(spark: SparkSession, base_dir: str) -> DataFrame:
