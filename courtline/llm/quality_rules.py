@@ -20,7 +20,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import SPACE, read_documents
+from courtline.llm.text import SPACE, materialized, read_documents
 
 SAMPLE_ROWS = 1000
 WINDOW = 5
@@ -93,8 +93,9 @@ def cascade_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
 def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """`doc_id`, the metrics, `base_failed` and `kept` for every document."""
     measured = with_metrics(docs)
+    sample = materialized(docs.select("doc_id", "text").limit(sample_rows), "rule-sample")
     verdict = F.lit(True)
-    for name in reversed(cascade_order(with_metrics(docs.limit(sample_rows)), rules)):
+    for name in reversed(cascade_order(with_metrics(sample), rules)):
         verdict = F.when(F.expr(rules[name]), False).otherwise(verdict)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.select(
