@@ -25,6 +25,7 @@ from courtline.llm.text import BoundedCache
 #: The split pattern of byte-level BPE vocabularies.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_KNOWN_WORDS = 1_200_000
 _BETWEEN = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -37,7 +38,7 @@ class WordEncoder:
 
     def __init__(self, encode_part: Callable[[str], bytes], spaces: bool):
         self.encode_part, self.spaces = encode_part, spaces
-        self.known = BoundedCache(self._after_space if spaces else encode_part)
+        self.known = BoundedCache(self._after_space if spaces else encode_part, _KNOWN_WORDS)
 
     def _after_space(self, part: str) -> bytes | None:
         """Ids of a space and the part, or None if other white space touches that space or the next one."""
