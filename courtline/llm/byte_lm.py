@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 
 from courtline.llm.text import distinct_words, fold, materialized, read_documents, slices, text_bytes
 
-CONTEXT = 6
-MAX_CONTEXTS = 400_000
-MAX_HEAD = 200_000
+CONTEXT = 5
+MAX_CONTEXTS = 100_000
+MAX_HEAD = 150_000
 _SPACE, _END = 0x20, 0x0A
 
 
