@@ -29,6 +29,7 @@ WINDOW, STRIDE = 32, 16
 UNITS, WORD_SIZE, GRAM_SIZE = 8, 6, 10
 MAX_WORDS, MIN_SHARE = 8000, 0.01
 GRAM_SLOTS = 1 << 18
+MIN_STEPS = 250
 THRESHOLD = 0.5
 _BLOCK = 4096
 
@@ -168,7 +169,7 @@ class RecurrentScorer:
         """Adam on the dense parameters, Adagrad on the word and n-gram vectors.
 
         A window first has the label of its text. Toxic texts also have harmless
-        windows: from the third epoch on, a toxic text keeps its worst window and
+        windows: after two fifths of the epochs, a toxic text keeps its worst window and
         those taken for toxic, and windows of clean texts that are taken for
         toxic join the sampled ones.
         """
@@ -184,9 +185,11 @@ class RecurrentScorer:
         chosen = np.flatnonzero(sampled)
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}
         seen_words, seen_grams, step = np.full(MAX_WORDS + 1, 1e-4, np.float32), np.full(GRAM_SLOTS, 1e-4, np.float32), 0
+        epochs = max(epochs, MIN_STEPS // max(1, len(chosen) // batch))
         for epoch in range(epochs):
-            rate = 0.01 / (1 + epoch)
-            if epoch > 1:
+            progress = epoch / epochs
+            rate = 0.01 / (1 + 5 * progress)
+            if progress >= 0.4:
                 now = self.score(self.inputs(self.slots(words)), at)
                 worst = np.zeros(len(texts), np.float32)
                 np.maximum.at(worst, owner, now)
