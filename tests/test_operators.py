@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtline.operators import mlp
-from courtline.operators.running import running_sums
+from courtline.operators.running import month_bucket, running_sums
 from courtline.operators.scaling import apply_min_max, apply_standard, fit_min_max, fit_standard
 from courtline.operators.split import exact_split
 
@@ -92,3 +92,12 @@ def test_training_lowers_loss(spark, scratch):
     assert np.mean((pred - y) ** 2) < np.var(y) * 0.1
     restored = mlp.state_from_rows(mlp.state_to_rows(state))
     assert np.allclose(mlp.predict(restored, x), pred)
+
+
+def test_running_sums_keep_rows_without_key_or_date(spark):
+    rows = [(1, "2020-01-05", 2), (1, "2020-02-01", 3), (1, None, 5), (None, "2020-01-05", 7), (1, "2020-02-03", None)]
+    df = spark.createDataFrame(rows, "team long, day string, n long").withColumn("day", F.col("day").cast("timestamp"))
+    out = running_sums(df, ["team"], ["day"], {"total": F.col("n")}, bucket=month_bucket("day"))
+    assert sorted((str(r.day)[:10], r.team or 0, r.total) for r in out.collect() if r.total is not None) == [
+        ("2020-01-05", 1, 2), ("2020-02-01", 1, 5), ("2020-02-03", 1, 5)]
+    assert out.count() == 5
