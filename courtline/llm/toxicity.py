@@ -1,7 +1,7 @@
 """Toxicity of whole texts by a bidirectional gated recurrent network.
 
 A text is read in overlapping windows of `WINDOW` words. Each word enters as a
-word vector, if it is common, beside the mean of its character n-gram vectors,
+word vector, if it is common, beside the scaled sum of its character n-gram vectors,
 so unseen forms of a known word are recognised. Two gated recurrent layers read
 the window in both directions, attention pools their states, and a logistic
 unit scores the window. A text scores as its worst window, so one insult in a
@@ -29,7 +29,7 @@ WINDOW, STRIDE = 32, 16
 UNITS, WORD_SIZE, GRAM_SIZE = 8, 6, 10
 MAX_WORDS, MIN_SHARE = 8000, 0.01
 GRAM_SLOTS = 1 << 18
-MIN_STEPS = 250
+MIN_STEPS = 800
 THRESHOLD = 0.5
 _BLOCK = 4096
 
@@ -84,12 +84,12 @@ class RecurrentScorer:
         return np.where(found, place, MAX_WORDS), *_grams(words)
 
     def inputs(self, slots: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
-        """Input vectors of words: word vector and mean of the n-gram vectors. A blank one follows."""
+        """Input vectors of words: word vector and scaled sum of the n-gram vectors. A blank one follows."""
         words, grams, sizes = slots
         x = np.zeros((len(words) + 1, WORD_SIZE + GRAM_SIZE), np.float32)
         if len(words):
             x[:-1, :WORD_SIZE] = self.words[words]
-            x[:-1, WORD_SIZE:] = np.add.reduceat(self.grams[grams], np.cumsum(sizes) - sizes) / sizes[:, None]
+            x[:-1, WORD_SIZE:] = np.add.reduceat(self.grams[grams], np.cumsum(sizes) - sizes) / np.sqrt(sizes)[:, None]
         return x
 
     def _read(self, way: str, gates: np.ndarray, at: np.ndarray, real: np.ndarray, keep: list | None) -> np.ndarray:
@@ -185,7 +185,7 @@ class RecurrentScorer:
         chosen = np.flatnonzero(sampled)
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}
         seen_words, seen_grams, step = np.full(MAX_WORDS + 1, 1e-4, np.float32), np.full(GRAM_SLOTS, 1e-4, np.float32), 0
-        epochs = max(epochs, MIN_STEPS // max(1, len(chosen) // batch))
+        epochs = max(epochs, -(-MIN_STEPS // max(1, len(chosen) // batch)))
         for epoch in range(epochs):
             progress = epoch / epochs
             rate = 0.01 / (1 + 5 * progress)
@@ -208,7 +208,7 @@ class RecurrentScorer:
                     second += 0.001 * (gradient * gradient - second)
                     self.p[k] -= (rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-7)).astype(np.float32)
                 word, gram, sizes = now
-                d_gram = np.repeat(d_x[:-1, WORD_SIZE:] / sizes[:, None], sizes, axis=0)
+                d_gram = np.repeat(d_x[:-1, WORD_SIZE:] / np.sqrt(sizes)[:, None], sizes, axis=0)
                 for table, seen, slot, gradient in ((self.words, seen_words, word, d_x[:-1, :WORD_SIZE]), (self.grams, seen_grams, gram, d_gram)):
                     own, local = np.unique(slot, return_inverse=True)
                     total = _summed(local, gradient, len(own))
