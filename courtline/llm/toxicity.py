@@ -154,14 +154,14 @@ class RecurrentScorer:
         return g, d_x
 
     def fit(self, texts: list[bytes], labels: np.ndarray) -> None:
-        """Train on four fifths of the texts; the others set where a score of 0.5 lies, at the cut that parts them best."""
+        """Train on four fifths of the texts; the others set where a score of 0.5 lies, at the cut with the fewest errors."""
         cut = len(texts) * 4 // 5
         self.train(texts[:cut], labels[:cut])
         scores, toxic = np.clip(score_texts(self, texts[cut:]), 1e-7, 1 - 1e-7), labels[cut:] > 0.5
         if toxic.any() and not toxic.all():
             order = np.argsort(scores)
             places, toxic = np.log(scores / (1 - scores))[order], toxic[order]
-            errors = np.cumsum(toxic) / toxic.sum() - np.cumsum(~toxic) / (~toxic).sum()
+            errors = np.cumsum(toxic) - np.cumsum(~toxic)
             best = int(np.argmin(errors[:-1]))
             self.p["bias"] -= np.float32((places[best] + places[best + 1]) / 2)
 
