@@ -1,32 +1,37 @@
 """Seeded, repeatable train/test split of exact size.
 
-Each row gets a 64-bit hash of the seed and its identity columns. The test
-side is the ceil(fraction * n) rows with the smallest (hash, identity). The
-cut is found without sorting or shuffling the rows: a histogram of the top
-16 hash bits (at most 65,536 counts) locates the bucket holding the cut, a
-histogram of the next 16 bits inside that bucket narrows it further, and the
-few rows of the final sub-bucket (about n / 2^32 of them) are ranked on the
-driver. Every row then compares itself with the cut in a plain projection.
-
-The result depends only on the rows, their identity and the seed, never on
-the partitioning. Identity columns must tell rows apart; for landed files,
-`row_identity` gives the file name and the row's place in it.
+Each row gets a 64-bit hash of the seed and its key columns. The test side is
+the ceil(fraction * n) rows with the smallest (hash, keys, ties). The cut is
+found without sorting or shuffling the rows: a histogram of the top 16 hash
+bits (at most 65,536 counts) locates the bucket holding the cut, a histogram
+of the next 16 bits inside that bucket narrows it further, and the few keys of
+the final sub-bucket are ranked on the driver. Every row then compares itself
+with the cut in a plain projection.
+
+`row_identity` takes a row's own values as its key, so the same rows are
+chosen however they are spread over files and partitions. Exact repeats share
+a key and a side. Only at the cut are they told apart, by file and place; as
+they are equal, it makes no difference to the result which of them are taken.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MASK16 = 0xFFFF
+CONTENT, PLACE = ["_content"], ["_file", "_row"]
 
 
 def row_identity(df: DataFrame) -> DataFrame:
-    """Add `_file` and `_row`: the source file name and the row's index in it (Parquet scans only)."""
-    return df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    """Add `_content`, a hash of all values of a row, and its place: `_file` and `_row` (Parquet scans only)."""
+    return df.select("*", F.xxhash64(*sorted(df.columns)).alias("_content"),
+                     F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
 def _cut(counts: dict[int, int], need: int) -> tuple[int, int]:
@@ -41,7 +46,7 @@ def _cut(counts: dict[int, int], need: int) -> tuple[int, int]:
 
 @dataclass
 class SplitCut:
-    """The last test row in (hash, identity) order, with its hash buckets; `None` parts mean no test rows."""
+    """The last test row in (hash, keys, ties) order, with its hash buckets; `None` parts mean no test rows."""
 
     n: int
     n_test: int
@@ -56,9 +61,14 @@ def _hashed(df: DataFrame, keys: list[str], seed: int) -> DataFrame:
         .withColumn("_b2", F.shiftright("_h", 32).bitwiseAND(F.lit(MASK16)))
 
 
-def find_cut(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2) -> SplitCut:
-    """Locate the cut with two bounded histograms and one small final collect (three actions)."""
-    staged = _hashed(df.select(*keys), keys, seed)
+def find_cut(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2,
+             ties: list[str] | None = None) -> SplitCut:
+    """Locate the cut with bounded histograms and small collects.
+
+    `ties` names two columns that tell rows of equal keys apart: a part of the
+    table (its file) and the place in it. Without them, keys must be unique.
+    """
+    staged = _hashed(df.select(*keys, *(ties or [])), keys, seed)
     level1 = {r["_b1"]: r["count"] for r in staged.groupBy("_b1").count().collect()}
     n = sum(level1.values())
     need = math.ceil(test_fraction * n - 1e-9)
@@ -67,31 +77,40 @@ def find_cut(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: floa
     b1, need1 = _cut(level1, need)
     in_b1 = staged.filter(F.col("_b1") == b1)
     level2 = {r["_b2"]: r["count"] for r in in_b1.groupBy("_b2").count().collect()}
-    b2, need2 = _cut(level2, need1)
-    final = [tuple(r) for r in in_b1.filter(F.col("_b2") == b2).select("_h", *keys).collect()]
-    final.sort(key=lambda r: tuple((v is None, v) for v in r))
-    return SplitCut(n, need, b1, b2, final[need2 - 1])
-
-
-def side_column(df: DataFrame, cut: SplitCut, keys: list[str], seed: int = 42) -> Column:
-    """'test' for rows up to the cut in (hash, identity) order, else 'train'; a pure row expression."""
+    b2, left = _cut(level2, need1)
+    in_b2 = in_b1.filter(F.col("_b2") == b2)
+    found = sorted((tuple(r) for r in in_b2.groupBy("_h", *keys).count().collect()), key=lambda r: [(v is not None, v) for v in r])
+    for *last, count in found:
+        if left <= count:
+            break
+        left -= count
+    if ties:
+        part, place = ties
+        equal = in_b2.filter(reduce(and_, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(["_h", *keys], last)]))
+        last_part, left = _cut({r[part]: r["count"] for r in equal.groupBy(part).count().collect()}, left)
+        last += [last_part, equal.filter(F.col(part) == last_part).orderBy(place).offset(left - 1).first()[place]]
+    return SplitCut(n, need, b1, b2, tuple(last))
+
+
+def side_column(df: DataFrame, cut: SplitCut, keys: list[str], seed: int = 42, ties: list[str] | None = None) -> Column:
+    """'test' for rows up to the cut in (hash, keys, ties) order, else 'train'; a pure row expression."""
     if cut.last is None:
         return F.lit("train")
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+    h, names = seeded_key(keys, seed), [*keys, *(ties or [])]
     b1, b2 = F.shiftright(h, 48), F.shiftright(h, 32).bitwiseAND(F.lit(MASK16))
-    ident = F.struct(h.alias("_h"), *[F.col(k) for k in keys])
+    ident = F.struct(h.alias("_h"), *[F.col(k) for k in names])
     last = F.struct(F.lit(cut.last[0]).cast("bigint").alias("_h"),
-                    *[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(keys, cut.last[1:])])
+                    *[F.lit(v).cast(df.schema[k].dataType).alias(k) for k, v in zip(names, cut.last[1:])])
     before = (b1 < cut.b1) | ((b1 == cut.b1) & (b2 < cut.b2))
     at = (b1 == cut.b1) & (b2 == cut.b2) & (ident <= last)
     return F.when(before | at, "test").otherwise("train")
 
 
 def exact_split(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: float = 0.2,
-                side_col: str = "side") -> DataFrame:
+                side_col: str = "side", ties: list[str] | None = None) -> DataFrame:
     """Add `side_col` ('test' or 'train'); exactly ceil(test_fraction * n) rows are 'test'."""
-    cut = find_cut(df, keys, seed, test_fraction)
-    return df.withColumn(side_col, side_column(df, cut, keys, seed))
+    cut = find_cut(df, keys, seed, test_fraction, ties)
+    return df.withColumn(side_col, side_column(df, cut, keys, seed, ties))
 
 
 def seeded_key(keys: list[str], seed: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from courtline.functions.names import first_token, name_tokens, second_token
 from courtline.operators import mlp
 from courtline.operators.scaling import apply_standard, fit_standard
-from courtline.operators.split import exact_split, find_cut, row_identity, seeded_key, side_column
+from courtline.operators.split import CONTENT, PLACE, exact_split, find_cut, row_identity, seeded_key, side_column
 from courtline.plans.box_scores import normalize_per_file
 from courtline.plans.games import current_games
 from courtline.plans.team_form import team_form_features
@@ -28,7 +28,7 @@ from courtline.schemas import BOX19
 from courtline.session import new_work_path
 from courtline.sources import tables
 
-IDENTITY = ["_file", "_row"]
+IDENTITY = CONTENT + PLACE
 TARGET = "pts"
 ROWS_PER_SHARD = 20_000
 TEAM_FEATURES = [
@@ -43,7 +43,7 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def normalized_rows(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Per-file normalized rows with a stable identity (export file name, row index) and non-null points."""
+    """Per-file normalized rows with their identity (content, export file name, row index) and non-null points."""
     extra = IDENTITY + (keep or [])
     return normalize_per_file(row_identity(box), keep=extra).filter(F.col(TARGET).isNotNull())
 
@@ -57,7 +57,7 @@ def zscore_box_features(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def train_test_split(normalized: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    return exact_split(normalized, IDENTITY, seed, test_fraction).select("id", "source_file", "side")
+    return exact_split(normalized, CONTENT, seed, test_fraction, ties=PLACE).select("id", "source_file", "side")
 
 
 # ---------------------------------------------------------------- training
@@ -91,8 +91,8 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     rows.select(*features, F.col(TARGET).cast("double").alias("target"), seeded_key(IDENTITY, seed).alias("key"),
                 "id", "source_file", *IDENTITY).write.parquet(f"{path}/rows")
     table = spark.read.parquet(f"{path}/rows")
-    cut = find_cut(table, IDENTITY, seed)
-    side = side_column(table, cut, IDENTITY, seed)
+    cut = find_cut(table, CONTENT, seed, ties=PLACE)
+    side = side_column(table, cut, CONTENT, seed, ties=PLACE)
     fit_rows = table.filter(side == "train") if fit_scaler_on_train else table
     scaler = fit_standard(fit_rows, standardize) if standardize else None
     scaled = apply_standard(table, scaler, standardize) if standardize else table

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtline.operators import mlp
 from courtline.operators.running import month_bucket, running_sums
 from courtline.operators.scaling import apply_min_max, apply_standard, fit_min_max, fit_standard
-from courtline.operators.split import exact_split
+from courtline.operators.split import CONTENT, PLACE, exact_split, row_identity
 
 
 def test_running_sums_equal_one_window(spark):
@@ -65,6 +65,17 @@ def test_exact_split_size_and_repeatability(spark):
     assert a != c
 
 
+def test_split_by_content_does_not_depend_on_files(spark, scratch):
+    df = spark.createDataFrame([(i % 70 if i % 3 else 0, i % 7) for i in range(500)], "id long, v long")
+    sides = []
+    for files in (1, 4, 9):
+        df.repartition(files).write.parquet(f"{scratch}/{files}")
+        split = exact_split(row_identity(spark.read.parquet(f"{scratch}/{files}")), CONTENT, ties=PLACE)
+        sides.append(sorted((r["id"], r["v"], r["side"]) for r in split.collect()))
+    assert sides[0] == sides[1] == sides[2]
+    assert sum(side == "test" for *_, side in sides[0]) == 100
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     state = mlp.MLPState.init(5, 7, seed=3)
