@@ -1,39 +1,45 @@
 """Append-only change tables written by micro-batches.
 
-Rows are written under `<path>/batch=<id>/`, optionally split further into
-`bucket=<b>` folders by a hash of a key column. Spark's file commit protocol
-only moves a batch's files into place (and marks the folder with `_SUCCESS`)
-when its write commits, so readers never see a half-written batch. A
-replayed batch whose folder already committed is not written again; one
-whose first attempt never committed is appended next to the leftover
-temporary files, which readers ignore. Nothing is ever deleted. Reading a subset of buckets prunes the other folders, so a
-micro-batch that touches a few keys reads a few buckets, not the history of
-the whole table.
+Each attempt to write a batch has a folder of its own,
+`<path>/batch=<id>/attempt=<name>/`, optionally split further into `bucket=<b>`
+folders by a hash of a key column. A batch is committed by one row in
+`<path>/_commits` that names the attempt, and readers take the attempts named
+there alone. So a batch that failed at any point and is replayed counts once,
+whatever its first attempt left behind. Nothing is ever deleted. Reading a
+subset of buckets prunes the other folders, so a micro-batch that touches a
+few keys reads a few buckets, not the history of the whole table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
+COMMITS = "number bigint, name string"
 
 
-def committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a write into `folder` has committed (its `_SUCCESS` marker exists)."""
+def _entries(spark: SparkSession, path: str) -> dict[int, str]:
+    """The name entered for each number of a list of commits."""
     try:
-        spark.read.text(f"{folder}/_SUCCESS")
-        return True
+        return {r["number"]: r["name"] for r in spark.read.schema(COMMITS).parquet(path).collect()}
     except AnalysisException:
-        return False
+        return {}
+
+
+def _enter(spark: SparkSession, path: str, number: int, name: str) -> None:
+    """Add one entry: a single file with one row, which is there in whole or not at all."""
+    spark.createDataFrame([(number, name)], COMMITS).coalesce(1).write.mode("append").parquet(path)
 
 
 class ChangeTable:
     """Change rows per batch; `compact` writes the latest row per key through a batch as a snapshot.
 
-    Snapshots live under `<path>/_snapshots/through=<batch>` (hidden from the
+    Snapshots live under `<path>/_snapshots/` (hidden from the
     batch folders) and are listed in `<path>/_snapshot_index`. Readers take
     the newest snapshot plus the batches after it, so read cost follows the
     table's current size rather than its history. Nothing is ever deleted;
@@ -52,16 +58,18 @@ class ChangeTable:
         return F.pmod(F.xxhash64(col), F.lit(self.buckets)).cast("int")
 
     def append(self, df: DataFrame, batch_id: int) -> None:
-        out = df.select(*self.schema.fieldNames())
-        writer_path = f"{self.path}/batch={batch_id}"
-        if committed(df.sparkSession, writer_path):
+        out, commits = df.select(*self.schema.fieldNames()), f"{self.path}/_commits"
+        if batch_id in _entries(df.sparkSession, commits):
             return
+        attempt = f"try-{uuid.uuid4().hex}"
+        writer_path = f"{self.path}/batch={batch_id}/attempt={attempt}"
         if self.bucket_key:
             bucketed = out.withColumn("bucket", self.bucket_of(F.col(self.bucket_key)))
             # One file per touched bucket and batch.
             bucketed.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(writer_path)
         else:
             out.write.mode("append").parquet(writer_path)
+        _enter(df.sparkSession, commits, batch_id, attempt)
 
     def touched_buckets(self, keys: DataFrame) -> list[int]:
         """Buckets of the key values in `keys` (one column); at most `buckets` values reach the driver."""
@@ -74,12 +82,6 @@ class ChangeTable:
             extra.append(T.StructField("bucket", T.IntegerType()))
         return T.StructType(self.schema.fields + extra)
 
-    def _snapshot_through(self, spark: SparkSession) -> int | None:
-        try:
-            return spark.read.parquet(f"{self.path}/_snapshot_index").agg(F.max("through")).first()[0]
-        except AnalysisException:
-            return None
-
     def read(self, spark: SparkSession, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame:
         """Committed change rows with their `batch` number, optionally only from some buckets.
 
@@ -87,15 +89,17 @@ class ChangeTable:
         replace all batches up to the snapshot's batch. `before_batch` keeps only
         rows of earlier batches: a replayed batch must not see its own first attempt.
         """
-        full = self._full_schema()
-        try:
-            rows = spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
+        full, snapshots = self._full_schema(), _entries(spark, f"{self.path}/_snapshot_index")
+        through = max(snapshots, default=-1)
+        attempts = [name for batch, name in _entries(spark, f"{self.path}/_commits").items() if batch > through]
+        if attempts:
+            rows = spark.read.schema(T.StructType([*full.fields, T.StructField("attempt", T.StringType())])).parquet(self.path) \
+                .filter(F.col("attempt").isin(attempts)).select(*full.fieldNames())
+        else:
             rows = spark.createDataFrame([], full)
-        through = self._snapshot_through(spark)
-        if through is not None:
-            snap = spark.read.schema(full).parquet(f"{self.path}/_snapshots/through={through}")
-            rows = rows.filter(F.col("batch") > through).unionByName(snap.select(*full.fieldNames()))
+        if snapshots:
+            snap = spark.read.schema(full).parquet(f"{self.path}/_snapshots/{snapshots[through]}")
+            rows = rows.unionByName(snap.select(*full.fieldNames()))
         if buckets is not None and self.bucket_key:
             rows = rows.filter(F.col("bucket").isin(buckets))
         if before_batch is not None:
@@ -114,14 +118,15 @@ class ChangeTable:
         cols = [c for c in self._full_schema().fieldNames() if c not in self.keys]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r")) \
             .select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
-        target = f"{self.path}/_snapshots/through={through}"
-        if committed(spark, target):
+        index, name = f"{self.path}/_snapshot_index", f"through-{through}-{uuid.uuid4().hex}"
+        if through in _entries(spark, index):
             return
+        target = f"{self.path}/_snapshots/{name}"
         if self.bucket_key:
             latest.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(target)
         else:
             latest.write.mode("append").parquet(target)
-        spark.createDataFrame([(through,)], "through bigint").write.mode("append").parquet(f"{self.path}/_snapshot_index")
+        _enter(spark, index, through, name)
 
     def latest_rows(self, spark: SparkSession, keys: list[str], order: Column | None = None,
                     buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame:

@@ -103,6 +103,19 @@ def test_committed_batch_is_not_written_twice(spark, scratch):
     assert table.read(spark).count() == 1
 
 
+def test_half_committed_batch_counts_once(spark, scratch):
+    """The files of an attempt that failed before its commit are in place; the replay writes them again."""
+    table = jobs.ChangeTable(f"{scratch}/t", jobs.PAGE_INDEX, bucket_key="page", keys=["crawl_id", "page"])
+    rows = spark.createDataFrame([(1, 0, None, 7), (1, 1, None, 8)], jobs.PAGE_INDEX)
+    rows.withColumn("bucket", table.bucket_of(F.col("page"))).write.partitionBy("bucket").parquet(f"{scratch}/t/batch=0/attempt=try-1")
+    assert table.read(spark).count() == 0
+    table.append(rows, 0)
+    assert table.read(spark).count() == 2
+    table.append(rows, 1)
+    table.compact(spark, 0)
+    assert sorted(r["batch"] for r in table.read(spark).collect()) == [0, 0, 1, 1]
+
+
 def test_older_page_fetch_arriving_late_is_ignored(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     new_records = [{"id": 1, "pts": 12.0, "min": "30", "game": {"id": 5}, "player": {"id": 9}}]
