@@ -5,7 +5,8 @@ ratings after all earlier games. The games are therefore replayed in chunks
 of consecutive dates holding at most `chunk_games` games each (boundaries
 come from a per-date count table, one small row per calendar date). Each
 chunk is one bounded group replayed by one task; between chunks only the
-per-team ratings, peaks and game counts travel, one row per team. The game
+per-team ratings, peaks and game counts travel, one row per team. Games
+without a date are replayed last, by id. The game
 list is checkpointed once, so chunks read it rather than re-parse the pages.
 """
 
@@ -87,7 +88,8 @@ def elo_ratings(finals: DataFrame, k: float = K_FACTOR, start: float = START_RAT
         F.when(home > visitor, 1.0).when(home < visitor, 0.0).otherwise(0.5).alias("result")))
     per_date = [(r["date"], r["count"]) for r in games.groupBy("date").count().collect()]
     state: dict[int, tuple[float, float, int]] = {}
-    for lo, hi in _chunks(per_date, chunk_games):
+    undated = [(None, None)] if any(date is None for date, _ in per_date) else []
+    for lo, hi in _chunks([r for r in per_date if r[0] is not None], chunk_games) + undated:
         chunk = games.filter(F.col("date").between(F.lit(lo), F.lit(hi))) if lo is not None else \
             games.filter(F.col("date").isNull())
         rows = chunk.withColumn("_chunk", F.lit(0)).groupBy("_chunk").applyInPandas(

@@ -1,5 +1,7 @@
 """Elo replay in bounded chunks equals a plain sequential replay."""
 
+import datetime as dt
+
 from courtline.oracles import reference_sql
 from courtline.plans import elo, games
 from courtline.sources import tables
@@ -20,6 +22,14 @@ def _brute_force(rows):
     return {t: (counts[t], ratings[t], peaks[t]) for t in ratings}
 
 
+def test_game_without_date_comes_last(spark):
+    columns = "id long, date timestamp, home_team_id long, visitor_team_id long, home_team_score long, visitor_team_score long"
+    day = dt.datetime(2024, 1, 1)
+    got = elo.elo_ratings(spark.createDataFrame([(1, None, 1, 2, 9, 8), (2, day, 2, 1, 9, 8)], columns)).collect()
+    want = _brute_force([(day, 2, 2, 1, 9, 8), (dt.datetime.max, 1, 1, 2, 9, 8)])
+    assert {r["team_id"]: (r["games"], r["rating"], r["peak_rating"]) for r in got} == want
+
+
 def test_chunked_replay_equals_sequential(spark, data_dir):
     base = f"{data_dir}/odd"
     sql = reference_sql()["games_current_state"]
