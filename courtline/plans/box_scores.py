@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.calendar import parse_utc
 from courtline.functions.numeric import clock_minutes, fill_zero, lenient_number, nan_to_null
+from courtline.operators.materialize import checkpointed
 from courtline.operators.scaling import apply_min_max, fit_min_max
 from courtline.schemas import COUNT_MEASURES, NORM24, PCT_MEASURES
 from courtline.sources import tables
@@ -154,7 +155,7 @@ def cleaned_measures(box: DataFrame, keep: list[str] | None = None) -> DataFrame
 def normalize_per_file(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Min-max scale the 24 measures within each export file; every landed row is kept."""
     clean = cleaned_measures(box, keep)
-    bounds = fit_min_max(clean, NORM24, by=["source_file"])
+    bounds = checkpointed(fit_min_max(clean, NORM24, by=["source_file"]))
     return apply_min_max(clean, bounds, NORM24, by=["source_file"])
 
 
