@@ -11,9 +11,9 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def parse_utc(c: Column | str) -> Column:
-    """ISO timestamp text such as '2019-11-02T00:00:00.000Z' read as a UTC timestamp."""
+    """ISO timestamp text such as '2019-11-02T00:00:00.000Z' read as a UTC timestamp; NULL if malformed."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.to_timestamp(c)
+    return F.try_to_timestamp(c)
 
 
 def whole_days_until(ts: Column, end: dt.datetime) -> Column:
