@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import SPACE, materialized, read_documents
+from courtline.llm.text import SPACE, join_groups, materialized, read_documents
 
 MAX_CELLS = 1 << 28
 SEGMENT = 1 << 20
@@ -121,11 +121,11 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     tested = materialized(digests.withColumn("_possible", test("text_sha256")), "tested-digests")
     possible = tested.where("_possible").drop("_possible")
     first = possible.groupBy("text_sha256", "doc_id").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    groups = first.groupBy("text_sha256").agg(
+    groups = materialized(first.groupBy("text_sha256").agg(
         F.min("doc_id").alias("keep_id"), F.sum("_n").alias("group_size"),
         F.min_by("_first", F.coalesce("doc_id", F.lit(2**63 - 1))).alias("_first"),
-    )
-    repeated = possible.join(groups, "text_sha256").select(
+    ), "copy-groups")
+    repeated = join_groups(possible, groups, "text_sha256", "group_size").select(
         "doc_id", "keep_id", "group_size", (F.col("_row") == F.col("_first")).alias("kept"), "text_sha256"
     )
     unique = tested.where("not _possible").select(

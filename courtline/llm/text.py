@@ -19,6 +19,7 @@ from courtline.session import new_work_path
 SPACE = r"[\x20\x09-\x0D]+"
 
 SLICE_BYTES = 8 << 20
+LARGE_GROUPS = 10_000
 
 
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,6 +43,19 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Join rows with the one row of `groups` for their key. Both are tables that were written.
+
+    `size` is the number of rows of a group. Fewer than `LARGE_GROUPS` groups can
+    hold more than that part of all rows; these are broadcast, so that no large
+    group meets in one task. The other groups are joined by a shuffle.
+    """
+    large = F.col(size) * LARGE_GROUPS > rows.count()
+    few = F.broadcast(groups.where(large))
+    others = rows.join(F.broadcast(groups.where(large).select(key)), key, "left_anti")
+    return rows.join(few, key).unionByName(others.join(groups.where(~large), key))
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about `limit` bytes of text, or one longer text."""
     for batch in batches:
