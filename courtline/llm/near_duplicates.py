@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.components import connected_components
-from courtline.llm.text import materialized, mix, read_documents, slices, sorted_groups, text_bytes, word_hashes
+from courtline.llm.text import join_groups, materialized, mix, read_documents, slices, sorted_groups, text_bytes, word_hashes
 from courtline.operators.joins import broadcast_if_small
 
 WORDS = 5
@@ -128,8 +128,8 @@ def leaves(sets: DataFrame, runs: int) -> DataFrame:
     found, members = None, sets.select("name", "tokens").mapInArrow(_first_nodes(runs), "node long, name long").distinct()
     for depth in range(2, DEPTH + 1):
         members = materialized(members, "tree-nodes")
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        sized = materialized(members.join(sizes, "node"), "tree-sizes")
+        sizes = materialized(members.groupBy("node").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "tree-counts")
+        sized = materialized(join_groups(members, sizes, "node", "size"), "tree-sizes")
         ended = sized if depth == DEPTH else sized.where(F.col("size") <= LEAF)
         found = ended if found is None else found.union(ended)
         large = sized.where(F.col("size") > LEAF)
