@@ -59,7 +59,7 @@ def windows(lengths: np.ndarray, blank: int, words: np.ndarray) -> tuple[np.ndar
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
 class RecurrentScorer:
@@ -108,24 +108,27 @@ class RecurrentScorer:
             states[t] = state
         return states
 
-    def _forward(self, x: np.ndarray, at: np.ndarray, keep: tuple[list, list] | None = None):
-        """x: input vectors, the last one blank. at: (windows, steps) places in x."""
-        real = (at != len(x) - 1).astype(np.float32)
-        states = np.concatenate([
-            self._read(way, x @ self.p["in" + way] + self.p["gate" + way], at, real, keep and keep[int(way)]) for way in "01"
-        ], axis=2)
+    def _gates(self, x: np.ndarray) -> list[np.ndarray]:
+        """What each input vector adds to the gates of both directions."""
+        return [x @ self.p["in" + way] + self.p["gate" + way] for way in "01"]
+
+    def _forward(self, gates: list[np.ndarray], at: np.ndarray, keep: tuple[list, list] | None = None):
+        """gates: of the input vectors, the last one blank. at: (windows, steps) places among them."""
+        real = (at != len(gates[0]) - 1).astype(np.float32)
+        states = np.concatenate([self._read(way, gates[int(way)], at, real, keep and keep[int(way)]) for way in "01"], axis=2)
         focus = np.exp(np.clip((states @ self.p["attend"])[:, :, 0], -20, 20)) * real.T
         focus /= focus.sum(axis=0) + 1e-9
         pooled = (focus[:, :, None] * states).sum(axis=0)
         return _sigmoid((pooled @ self.p["out"])[:, 0] + self.p["bias"]), states, focus, pooled, real
 
     def score(self, x: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return np.concatenate([self._forward(x, at[i:i + _BLOCK])[0] for i in range(0, len(at), _BLOCK)] or [np.zeros(0, np.float32)])
+        gates = self._gates(x)
+        return np.concatenate([self._forward(gates, at[i:i + _BLOCK])[0] for i in range(0, len(at), _BLOCK)] or [np.zeros(0, np.float32)])
 
     def _gradients(self, x: np.ndarray, at: np.ndarray, labels: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Gradients of the log loss: of the parameters and of the input vectors."""
         keep = ([], [])
-        score, states, focus, pooled, real = self._forward(x, at, keep)
+        score, states, focus, pooled, real = self._forward(self._gates(x), at, keep)
         error = ((score - labels) / len(at))[:, None].astype(np.float32)
         g = {"out": pooled.T @ error, "bias": error.sum(axis=0)}
         d_pooled = error @ self.p["out"].T
