@@ -45,6 +45,7 @@ RECALL = 0.999
 TOKENS = 128
 DEPTH = 6
 LEAF = 400
+BLOCK = 1600  # sets of a large node; each of its sets moves once for every block
 _SECOND = 1 / SIMILARITY - 1  # share of nodes that sample two positions: 1 / SIMILARITY positions on average
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (2, TOKENS), np.uint64) * np.uint64(2) + np.uint64(1)
 _MIXERS = _FACTORS[0, :WORDS]
@@ -122,8 +123,8 @@ def _next_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def leaves(sets: DataFrame, runs: int) -> DataFrame:
     """`node, name, block, tile, within`: the sets of each leaf. `sets` has `name` and `tokens`.
 
-    Nodes are counted by their narrow rows alone. A leaf above `LEAF` has
-    several blocks and one tile for each pair of them, or `within` one.
+    Nodes are counted by their narrow rows alone. A leaf above `BLOCK`
+    has several blocks and one tile for each pair of them, or `within` one.
     """
     found, members = None, sets.select("name", "tokens").mapInArrow(_first_nodes(runs), "node long, name long").distinct()
     for depth in range(2, DEPTH + 1):
@@ -136,7 +137,7 @@ def leaves(sets: DataFrame, runs: int) -> DataFrame:
         if depth == DEPTH or not large.limit(1).count():
             break
         members = large.join(sets.select("name", "tokens"), "name").select("node", "name", "tokens").mapInArrow(_next_nodes, "node long, name long").distinct()
-    blocks = F.ceil(F.col("size") / LEAF).cast("int")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("name"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     return found.select("node", "name", blocks.alias("blocks"), own.alias("block"), other.alias("_other")).select(
