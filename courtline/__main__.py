@@ -35,6 +35,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("base_dir", nargs="?")
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--run", help="name of this run: a folder under out_dir for its output, so a job can run again")
+    parser.add_argument("--model-dir", help="folder of a saved model, for the jobs that predict")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -44,9 +46,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in available or not (args.base_dir and args.out_dir):
         parser.error(f"need a known job, base_dir and out_dir (jobs: {', '.join(sorted(available))})")
     spark = get_session(args.master)
+    out_dir = "/".join(p.rstrip("/") for p in (args.out_dir, args.run) if p)
     fn = available[args.job]
-    kwargs = {"out_dir": args.out_dir} if "out_dir" in inspect.signature(fn).parameters else {}
-    fn(spark, args.base_dir, **kwargs).write.mode("errorifexists").parquet(f"{args.out_dir.rstrip('/')}/{args.job}")
+    options = {"out_dir": out_dir, "model_dir": args.model_dir}
+    kwargs = {k: v for k, v in options.items() if k in inspect.signature(fn).parameters}
+    fn(spark, args.base_dir, **kwargs).write.mode("errorifexists").parquet(f"{out_dir}/{args.job}")
 
 
 if __name__ == "__main__":

@@ -17,7 +17,7 @@ from courtline.operators.materialize import checkpointed
 from courtline.operators.scaling import apply_min_max, fit_min_max
 from courtline.schemas import COUNT_MEASURES, NORM24, PCT_MEASURES
 from courtline.sources import tables
-from courtline.sources.csv import write_csv
+from courtline.sources.csv import read_exports, write_csv
 
 CLEAN_MEASURES = ["pts", "reb", "ast", "stl", "blk", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta"]
 CLEAN_KEYS = [
@@ -139,24 +139,35 @@ def run_minutes_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- normalization
 
-def cleaned_measures(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def cleaned_measures(box: DataFrame, keep: list[str] | None = None, clock: bool = False) -> DataFrame:
     """id, source_file, game_id, player_id and the 24 measures as numbers, NaN and NULL filled with 0.
 
     min is read leniently: only a plain decimal number counts, clock text is 0.
+    With `clock`, `min_clock` follows: the minutes with '34:12' read as 34.2.
     `keep` names further input columns to carry along unchanged.
     """
     measures = []
     for m in NORM24:
         value = lenient_number("min") if m == "min" else F.col(m).cast("double")
         measures.append(fill_zero(value).alias(m))
+    if clock:
+        measures.append(fill_zero(clock_minutes("min")).alias("min_clock"))
     return box.select("id", "source_file", "game_id", "player_id", *measures, *(keep or []))
 
 
-def normalize_per_file(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Min-max scale the 24 measures within each export file; every landed row is kept."""
-    clean = cleaned_measures(box, keep)
-    bounds = checkpointed(fit_min_max(clean, NORM24, by=["source_file"]))
-    return apply_min_max(clean, bounds, NORM24, by=["source_file"])
+def normalize_per_file(box: DataFrame, keep: list[str] | None = None, clock: bool = False) -> DataFrame:
+    """Min-max scale the 24 measures (and `min_clock`) within each export file; every landed row is kept."""
+    clean, measures = cleaned_measures(box, keep, clock), NORM24 + ["min_clock"] * clock
+    bounds = checkpointed(fit_min_max(clean, measures, by=["source_file"]))
+    return apply_min_max(clean, bounds, measures, by=["source_file"])
+
+
+def normalize_exports(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Read every CSV export of a folder, tag its rows with its name and normalize them per export."""
+    keys = ["id", "game_id", "player_id"]
+    rows = read_exports(spark, exports_dir, keys + NORM24)
+    numbers = {c: F.col(c).try_cast("bigint" if c in keys else "double") for c in rows.columns if c not in ("min", "source_file")}
+    return normalize_per_file(rows.withColumns(numbers), clock=True)
 
 
 def normalize_global(box: DataFrame) -> DataFrame:
@@ -173,6 +184,16 @@ def run_box_score_normalization(spark: SparkSession, base_dir: str, out_dir: str
     return normalized
 
 
+def run_csv_export_normalization(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """`base_dir` is the folder of CSV exports."""
+    normalized = normalize_exports(spark, base_dir)
+    if out_dir:
+        normalized.write.mode("errorifexists").parquet(f"{out_dir}/normalized_exports")
+        normalized = spark.read.parquet(f"{out_dir}/normalized_exports")
+        write_csv(normalized, f"{out_dir}/normalized_exports_csv")
+    return normalized
+
+
 def run_box_score_normalization_global(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_global(tables.box_scores(spark, base_dir))
 

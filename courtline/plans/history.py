@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions.calendar import parse_utc
-from courtline.functions.numeric import lenient_number, nan_to_null
+from courtline.functions.numeric import clock_minutes, lenient_number, nan_to_null
 from courtline.operators.running import month_bucket, running_sums
 from courtline.schemas import AVG25
 from courtline.sources import tables
@@ -26,11 +26,15 @@ from courtline.sources import tables
 DEFAULT_GAME = 1050
 
 
-def averaged_values(box: DataFrame, cols: list[str] = AVG25) -> DataFrame:
-    """game_id, player_id, game_date (timestamp) and the averaged columns, min read leniently, NaN as NULL."""
+def averaged_values(box: DataFrame, cols: list[str] = AVG25, clock: bool = False) -> DataFrame:
+    """game_id, player_id, game_date (timestamp) and the averaged columns, NaN as NULL.
+
+    min is read leniently, so clock text is NULL; with `clock`, '34:12' counts as 34.2.
+    """
+    minutes = clock_minutes if clock else lenient_number
     values = []
     for c in cols:
-        v = lenient_number("min") if c == "min" else F.col(c).cast("double")
+        v = minutes("min") if c == "min" else F.col(c).cast("double")
         values.append(nan_to_null(v).alias(c))
     return box.select("game_id", "player_id", parse_utc("game_date").alias("game_date"), *values)
 

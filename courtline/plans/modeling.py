@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from courtline.functions.names import first_token, name_tokens, second_token
 from courtline.operators import mlp
+from courtline.operators.joins import broadcast_if_small
 from courtline.operators.scaling import apply_standard, fit_standard
 from courtline.operators.split import CONTENT, PLACE, exact_split, find_cut, row_identity, seeded_key, side_column
 from courtline.plans.box_scores import normalize_per_file
@@ -148,6 +149,29 @@ def load_model(spark: SparkSession, out_dir: str) -> tuple[mlp.MLPState, DataFra
 
 # ---------------------------------------------------------------- prediction by name
 
+def requested_names(requests: DataFrame) -> DataFrame:
+    """request_id and the first two words of the requested name; names of fewer words ask for nobody."""
+    tokens = requests.select("request_id", name_tokens("player_name").alias("_t")).select(
+        "request_id", first_token(F.col("_t")).alias("first_token"), second_token(F.col("_t")).alias("last_token"))
+    return tokens.filter(F.col("first_token").isNotNull() & F.col("last_token").isNotNull())
+
+
+def line_predictions(requests: DataFrame, normalized: DataFrame, state: mlp.MLPState, scaler: DataFrame,
+                     features: list[str] = BOX19) -> DataFrame:
+    """Predict for every line of each requested player; `pts` is the line's own scaled points.
+
+    One row per distinct requested name and matching line, repeated lines
+    included; `requests` counts the requests for that name.
+    """
+    names = requested_names(requests).groupBy("first_token", "last_token").agg(F.count(F.lit(1)).alias("requests"))
+    lines = normalized.withColumnsRenamed({"player_first_name": "first_token", "player_last_name": "last_token"}) \
+        .withColumn("_pts", F.col(TARGET)).join(broadcast_if_small(names), ["first_token", "last_token"])
+    vector = F.array(*[F.col(c).cast("double") for c in features])
+    return apply_standard(lines, scaler, features).select(
+        "first_token", "last_token", "requests", "id", "source_file", F.col("_pts").alias("pts"),
+        mlp.predict_column(state)(vector).alias("prediction"))
+
+
 def prediction_by_name(requests: DataFrame, normalized: DataFrame, state: mlp.MLPState, scaler: DataFrame,
                        features: list[str] = BOX19) -> DataFrame:
     """Predict for the first (smallest id) line of each requested player name.
@@ -155,13 +179,11 @@ def prediction_by_name(requests: DataFrame, normalized: DataFrame, state: mlp.ML
     Names are deduplicated before the join, so a name requested many times is
     matched and scored once; requests then pick up their name's result.
     """
-    tokens = requests.select("request_id", name_tokens("player_name").alias("_t")).select(
-        "request_id", first_token(F.col("_t")).alias("first_token"), second_token(F.col("_t")).alias("last_token"))
-    tokens = tokens.filter(F.col("first_token").isNotNull() & F.col("last_token").isNotNull())
+    tokens = requested_names(requests)
     names = tokens.select("first_token", "last_token").distinct()
     lines = normalized.select(F.col("player_first_name").alias("first_token"),
                               F.col("player_last_name").alias("last_token"), "id", "source_file", *IDENTITY, *features)
-    per_name = names.join(lines, ["first_token", "last_token"]).groupBy("first_token", "last_token").agg(
+    per_name = lines.join(broadcast_if_small(names), ["first_token", "last_token"]).groupBy("first_token", "last_token").agg(
         F.count(F.lit(1)).alias("matched_rows"),
         F.min_by(F.struct(*features), F.struct("id", "source_file", *IDENTITY)).alias("_x"),
         F.min("id").alias("first_line_id"),
@@ -218,12 +240,24 @@ def run_player_stat_regression(spark: SparkSession, base_dir: str, out_dir: str
     return model.summary
 
 
-def run_player_prediction_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
-    box = tables.box_scores(spark, base_dir)
-    model = player_stat_model(spark, box)
-    normalized = normalized_rows(box, keep=["player_first_name", "player_last_name"])
-    return prediction_by_name(tables.name_requests(spark, base_dir), normalized, model.state, model.scaler,
-                              model.features)
+def _saved_model(spark: SparkSession, base_dir: str, model_dir: str | None) -> tuple[mlp.MLPState, DataFrame]:
+    """The model that `run_player_stat_regression` saved in `model_dir`; without a folder, one is trained and saved first."""
+    if not model_dir:
+        model_dir = new_work_path(spark, "model")
+        run_player_stat_regression(spark, base_dir, model_dir)
+    return load_model(spark, model_dir)
+
+
+def run_player_prediction_by_name(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    state, scaler = _saved_model(spark, base_dir, model_dir)
+    normalized = normalized_rows(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"])
+    return prediction_by_name(tables.name_requests(spark, base_dir), normalized, state, scaler)
+
+
+def run_player_line_predictions(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    state, scaler = _saved_model(spark, base_dir, model_dir)
+    normalized = normalize_per_file(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"])
+    return line_predictions(tables.name_requests(spark, base_dir), normalized, state, scaler)
 
 
 def run_team_joined_stat_regression(spark: SparkSession, base_dir: str) -> DataFrame:
