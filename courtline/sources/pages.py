@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.schemas import RECORD_SCHEMAS, envelope
 
+STRICT = {"allowSingleQuotes": "false"}
 FETCH_COLS = ["fetch_id", "crawl_id", "page", "fetched_at", "http_status"]
 
 
@@ -24,14 +26,18 @@ def parse_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
     reason is 'status' for a non-200 response, 'unparsable' for a body that is
     not valid JSON, 'no_data' for valid JSON without a data array, and NULL for
     a usable fetch. The second, schema-free parse only runs for the rows whose
-    typed parse produced no data array.
+    typed parse produced no data array. Bodies are parsed as the only element
+    of an array, since the parser overlooks text after a complete value.
     """
-    parsed = F.from_json("body", envelope(RECORD_SCHEMAS[endpoint]))
+    alone = F.concat(F.lit("["), "body", F.lit("]"))
+    typed = F.from_json(alone, T.ArrayType(envelope(RECORD_SCHEMAS[endpoint])), STRICT)
+    parsed = F.when(F.size(typed) == 1, F.get(typed, F.lit(0)))
+    valid = F.size(F.from_json(alone, "array<string>", STRICT)) == 1
     out = fetches.select(*FETCH_COLS, "body", parsed.alias("_env"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("_env.data").isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json("body").isNull(), F.lit("unparsable"))
+        .when(~F.coalesce(valid, F.lit(False)), F.lit("unparsable"))
         .otherwise(F.lit("no_data"))
     )
     return out.select(

@@ -6,6 +6,7 @@ import pytest
 
 from courtline.plans import box_scores, games, history, ingest, players, team_form
 from courtline.plans.games import current_games
+from courtline.sources.pages import parse_fetches
 
 from .builders import body, box_rows, fetches, game
 
@@ -65,6 +66,16 @@ def test_page_coverage_and_quarantine(spark):
     assert bad == {2: ("unparsable", False), 4: ("status", False), 5: ("no_data", False), 6: ("status", False)}
 
 
+def test_page_bodies_are_read_strictly(spark):
+    # Made-up bodies for the test: valid ones with repeated keys, and text that only looks like JSON.
+    bodies = {'{"data":[{"id":1}]}': None, ' {"data":[]}\n': None, '{"data":[{"id":1}]} x': "unparsable", '{"data":[{"id":1}]} {}': "unparsable",
+              '{"data":[{"id":1}]}, {}': "unparsable", "{'data':[{'id':1}]}": "unparsable", '{"data":[{"id":1}],"data":[{"id":2}]}': None,
+              '{"meta":{},"meta":{}}': "no_data", '{"data":[{"id":': "unparsable", "": "unparsable", "[1]": "no_data", "null": "no_data"}
+    pages = fetches(spark, [(i, 1, i, 0, 200, b) for i, b in enumerate(bodies)])
+    got = {r["fetch_id"]: r["reason"] for r in parse_fetches(pages, "games").collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+
+
 def test_games_row_index_and_csv(spark, scratch):
     recs = [game(i, "2024-01-01", 1, 2, 100, 90) for i in range(3)]
     pages = fetches(spark, [(1, 2, 1, 0, 200, body(recs[:1], 2)), (2, 2, 0, 1, 200, body(recs[1:], 2)),
