@@ -27,13 +27,15 @@ def parse_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
     not valid JSON, 'no_data' for valid JSON without a data array, and NULL for
     a usable fetch. The second, schema-free parse only runs for the rows whose
     typed parse produced no data array. Bodies are parsed as the only element
-    of an array, since the parser overlooks text after a complete value.
+    of an array, since the parser overlooks text after a complete value. The
+    explode of one element keeps the optimizer from copying the parse into
+    every filter and column that reads it.
     """
     alone = F.concat(F.lit("["), "body", F.lit("]"))
     typed = F.from_json(alone, T.ArrayType(envelope(RECORD_SCHEMAS[endpoint])), STRICT)
-    parsed = F.when(F.size(typed) == 1, F.get(typed, F.lit(0)))
     valid = F.size(F.from_json(alone, "array<string>", STRICT)) == 1
-    out = fetches.select(*FETCH_COLS, "body", parsed.alias("_env"))
+    out = fetches.select(*FETCH_COLS, "body", F.explode_outer(F.array(typed)).alias("_typed")).select(
+        *FETCH_COLS, "body", F.when(F.size("_typed") == 1, F.get("_typed", F.lit(0))).alias("_env"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("_env.data").isNotNull(), F.lit(None).cast("string"))
