@@ -1,21 +1,21 @@
 """Language-model scores of whole texts by context-tree weighting over bytes.
 
-The model gives the probability of a text as its words, one after another.
-Each byte of a word is written as eight binary decisions. Every context, the
-last 0 to `CONTEXT` bytes of the word so far, has a Krichevsky-Trofimov
+A text is read as its lower-cased words with one space between them and an end
+after the last. Each byte is written as eight binary decisions. Every context,
+the last 0 to `CONTEXT` bytes of the word so far, has a Krichevsky-Trofimov
 estimator for each decision. Context-tree weighting mixes the estimators of
 all depths: a context counts as much as it has explained the training text
 better than its longer contexts have.
 
-All counts come from all training documents. Words are counted first, and the
-contexts from the distinct words. Of the longer contexts, each depth keeps the
-`MAX_CONTEXTS` most frequent pairs of context and byte, so the model that is
-sent to the workers has a fixed bound; rarer ones are scored by their shorter
-contexts.
+All pairs of context and byte of all training documents count; they stay in a
+table. Contexts that end in the same `GROUP` bytes are weighed together, those
+groups side by side, and the few shorter contexts from their sums. The
+`MAX_PAIRS` most frequent pairs are sent to the workers with their
+probabilities, all others meet theirs in a join.
 
 Beside it stands a base score, an add-one word model. Its vocabulary has no
-bound: the `MAX_HEAD` most frequent words are sent to the workers, all others
-meet their counts in a join.
+bound either: the `MAX_HEAD` most frequent words are sent to the workers, all
+others meet their counts in a join.
 
 Defined results: null and empty texts have the end token alone. Repeated rows
 are scored, and learned from, each on their own. Without training text every
@@ -33,25 +33,33 @@ from pyspark.sql import functions as F
 
 from courtline.llm.text import distinct_words, fold, materialized, read_documents, slices, text_bytes
 
-CONTEXT = 5
-MAX_CONTEXTS = 100_000
+CONTEXT = 6
+GROUP = 3
+MAX_PAIRS = 2_000_000
 MAX_HEAD = 150_000
 _SPACE, _END = 0x20, 0x0A
+_PLAIN = bytes(_SPACE if chr(b) in "\t\n\v\f\r" else b for b in bytes(range(256)).lower())
 
 
-def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte of each word and of the space after it, with the `CONTEXT` bytes before it, as one integer each; and the word it belongs to."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    letters = np.frombuffer(b"".join(b" " * CONTEXT + w + b" " for w in words), np.uint8)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    at = np.arange(len(owner)) + CONTEXT * (owner + 1)
-    keys = np.zeros(len(owner), np.int64)
-    for back in range(CONTEXT, -1, -1):
-        keys = keys << 8 | letters[at - back]
-    return keys, owner
+def byte_contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of each text and its end, with the `CONTEXT` bytes before it, as one integer each; and how many each text has.
 
-
-_END_KEY = int.from_bytes(bytes([_SPACE] * CONTEXT + [_END]), "big")
+    Before a text stand ends. Behind the space before a word, a context has only spaces.
+    """
+    ends = bytes([_END])
+    letters = np.frombuffer(b"".join(ends * 7 + t.translate(_PLAIN).strip() + ends for t in texts), np.uint8)
+    space = letters == _SPACE
+    letters = letters[~(space & np.append(space[1:], False))]
+    marks = np.flatnonzero(letters == _END).reshape(-1, 8)
+    own = np.ones(len(letters), bool)
+    own[marks[:, :7]] = False
+    windows = np.ndarray(len(letters) - 7, ">u8", letters, strides=(1,))  # each byte with the seven before it
+    keys = windows[own[7:]].astype(np.uint64).view(np.int64) & (1 << 8 * (CONTEXT + 1)) - 1
+    passed = np.zeros(len(keys), bool)
+    for back in range(1, CONTEXT):
+        passed |= keys >> 8 * back & 255 == _SPACE
+        keys = np.where(passed, keys & ~(255 << 8 * (back + 1)) | _SPACE << 8 * (back + 1), keys)
+    return keys, marks[:, 7] - marks[:, 6]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -64,85 +72,108 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.9189385332046727 + 1 / (12 * x) - 1 / (360 * x**3) - shift
 
 
-class ContextTree:
-    """The mixed estimators, built from counts of (context, byte) for each depth."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        self.nodes: list[np.ndarray] = []
-        self.ones: list[np.ndarray] = []
-        self.stops: list[np.ndarray] = []
-        explained: list[np.ndarray] = []
-        both = []
-        for keys, times in counts:
-            nodes, bits = self._decisions(keys)
-            known, place = np.unique(nodes.ravel(), return_inverse=True)
-            one = np.bincount(place, (bits * times[:, None]).ravel(), len(known))
-            total = np.bincount(place, np.repeat(times, 8), len(known))
-            self.nodes.append(known)
-            self.ones.append((one + 0.5) / (total + 1))
-            both.append(_log_gamma(one + 0.5) + _log_gamma(total - one + 0.5) - _log_gamma(total + 1.0) - np.log(np.pi))
-        below = None  # from the longest contexts up: log of the weighted probability of what each has seen
-        for depth in reversed(range(len(counts))):
-            own = both[depth]
-            if below is None:
-                self.stops.insert(0, np.ones(len(own)))
-                below = own
-                continue
-            longer = self.nodes[depth + 1]
-            parent = (longer >> 8 & (1 << 8 * depth) - 1) << 8 | longer & 255
-            place, found = self._find(depth, parent)
-            split = np.bincount(place[found], below[found], len(own))
-            has = np.bincount(place[found], minlength=len(own)) > 0
-            stop = np.where(has, 1 / (1 + np.exp(np.clip(split - own, -700, 700))), 1.0)
-            self.stops.insert(0, stop)
-            below = np.where(has, np.logaddexp(own, split) - np.log(2), own)
-        self.keys = counts[-1][0] if counts else np.zeros(0, np.int64)
-        self.table = self._log10(self.keys)
-
-    @staticmethod
-    def _decisions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each of the eight decisions of a byte: its node (context and the bits decided so far) and its bit."""
-        context, byte, bit = (keys >> 8)[:, None], (keys & 255)[:, None], np.arange(8)
-        return context << 8 | 1 << bit | byte >> (8 - bit), byte >> (7 - bit) & 1
-
-    def _find(self, depth: int, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        known = self.nodes[depth]
-        if not len(known):
-            return np.zeros(nodes.shape, np.int64), np.zeros(nodes.shape, bool)
-        place = np.minimum(np.searchsorted(known, nodes), len(known) - 1)
-        return place, known[place] == nodes
-
-    def _log10(self, keys: np.ndarray) -> np.ndarray:
-        if not len(keys):
-            return np.zeros(0)
-        one, bits = np.full((len(keys), 8), 0.5), None
-        for depth in reversed(range(len(self.nodes))):
-            nodes, bits = self._decisions(keys & (1 << 8 * (depth + 1)) - 1)
-            place, found = self._find(depth, nodes)
-            if found.any():
-                deeper = self.seen if depth < len(self.nodes) - 1 else np.zeros(found.shape, bool)
-                stop = np.where(deeper, self.stops[depth][place], 1.0)
-                one = np.where(found, stop * self.ones[depth][place] + (1 - stop) * one, one)
-            self.seen = found if depth == len(self.nodes) - 1 else found | self.seen
-        bits = self._decisions(keys)[1] if bits is None else bits
-        return np.log10(np.where(bits == 1, one, 1 - one)).sum(axis=1)
-
-    def log10(self, keys: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte after its context. Frequent pairs are looked up, the others computed."""
-        place = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        known = self.keys[place] == keys if len(self.keys) else np.zeros(len(keys), bool)
-        out = np.zeros(len(keys))
-        out[known] = self.table[place[known]]
-        rare, which = np.unique(keys[~known], return_inverse=True)
-        out[~known] = self._log10(rare)[which]
-        return out
+_SMALL = np.arange(4096.0)
+_SMALL_HALF, _SMALL_WHOLE = _log_gamma(_SMALL + 0.5), _log_gamma(_SMALL + 1)
+
+
+def _log_estimate(one: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of `total` decisions, `one` of them ones."""
+    out = np.zeros(len(total))
+    small = total < len(_SMALL)
+    x, n = one[small].astype(np.int64), total[small].astype(np.int64)
+    out[small] = _SMALL_HALF[x] + _SMALL_HALF[n - x] - _SMALL_WHOLE[n]
+    x, n = one[~small], total[~small]
+    out[~small] = _log_gamma(x + 0.5) + _log_gamma(n - x + 0.5) - _log_gamma(n + 1.0)
+    return out - np.log(np.pi)
+
+
+def _decisions(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the eight decisions of a byte: its node (context and the bits decided so far) and its bit."""
+    context, byte, bit = (keys >> 8)[:, None], (keys & 255)[:, None], np.arange(8)
+    return context << 8 | 1 << bit | byte >> (8 - bit), byte >> (7 - bit) & 1
 
-    def words(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with the space after it."""
-        if not words:
-            return np.zeros(0)
-        keys, owner = byte_contexts(words)
-        return np.bincount(owner, self.log10(keys), len(words))
+
+def _shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
+    """The same decisions after only the last `depth` bytes of their contexts."""
+    return (nodes >> 8 & (1 << 8 * depth) - 1) << 8 | nodes & 255
+
+
+class Weights:
+    """The mixed estimators of some nodes with contexts of `longest` bytes, over all their contexts down to `shortest` bytes.
+
+    `below` is the log of the weighted probability of what their longer contexts
+    have seen, if there are any. `top` has the sums of the shortest contexts.
+    """
+
+    def __init__(self, nodes: np.ndarray, one: np.ndarray, total: np.ndarray, below: np.ndarray | None, longest: int, shortest: int):
+        self.levels = []
+        place = np.arange(len(nodes))
+        for depth in range(longest, shortest - 1, -1):
+            if depth < longest:
+                nodes, up = np.unique(_shorter(nodes, depth), return_inverse=True)
+                one, total, below = (np.bincount(up, x, len(nodes)) for x in (one, total, below))
+                place = up[place]
+            own = _log_estimate(one, total)
+            stop = np.ones(len(own)) if below is None else 1 / (1 + np.exp(np.clip(below - own, -700, 700)))
+            below = own if below is None else np.logaddexp(own, below) - np.log(2)
+            self.levels.append((((one + 0.5) / (total + 1))[place], stop[place], (total > 0)[place]))
+        self.top = nodes, one, total, below
+
+    def mixed(self, longer: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of a one as `fixed + share * p`, where p is that of the longer contexts.
+
+        `longer` says whether these have seen the decision. The longest context
+        that has seen it gets all that is left of the weight.
+        """
+        size = len(self.levels[0][0])
+        fixed, share, seen = np.full(size, 0.0 if longer else 0.5), np.full(size, float(longer)), np.full(size, longer)
+        for one, stop, known in self.levels:
+            stop = np.where(known, np.where(seen, stop, 1.0), 0.0)
+            fixed, share, seen = stop * one + (1 - stop) * fixed, (1 - stop) * share, seen | known
+        return fixed, share
+
+
+class PairTable:
+    """Values of integer keys, in a hash table with open addressing."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        self.keys, self.values = np.full(1 << self.bits, -1), np.full(1 << self.bits, np.nan, np.float32)
+        at = self._first(keys)
+        while len(keys):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[free]
+            done = self.keys[at] == keys
+            self.values[at[done]] = values[done]
+            keys, values, at = keys[~done], values[~done], self._next(at[~done])
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def _next(self, at: np.ndarray) -> np.ndarray:
+        return at + 1 & (1 << self.bits) - 1
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, or NaN."""
+        out = np.empty(len(keys), np.float32)
+        for start in range(0, len(keys), 1 << 17):  # so that what is needed at once stays small
+            own = keys[start:start + (1 << 17)]
+            at = self._first(own)
+            there = self.keys[at]
+            found = self.values[at]
+            left = np.flatnonzero(there != own)
+            found[left] = np.nan
+            left = left[there[left] >= 0]
+            at = at[left]
+            while len(left):
+                at = self._next(at)
+                there = self.keys[at]
+                done = there == own[left]
+                found[left[done]] = self.values[at[done]]
+                more = ~done & (there >= 0)
+                left, at = left[more], at[more]
+            out[start:start + (1 << 17)] = found
+        return out
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,12 +187,112 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(times[order], first)
+
+
 def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "word", 1 << 20):
-        keys, owner = byte_contexts(batch.column("word").to_pylist())
-        known, place = np.unique(keys, return_inverse=True)
-        times = np.bincount(place, batch.column("n").to_numpy()[owner], len(known)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(known), pa.array(times)], ["key", "n"])
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(known >> 1), pa.array(np.where(known & 1, times, 0)), pa.array(times)], ["key", "n", "times"])
+
+    known = times = np.zeros(0, np.int64)
+    for batch in slices(batches):
+        keys, sizes = byte_contexts(text_bytes(batch))
+        own, number = np.unique(keys << 1 | np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes), return_counts=True)
+        known, times = _summed(np.append(known, own), np.append(times, number))
+        if len(known) > MAX_PAIRS:
+            yield counted()
+            known = times = np.zeros(0, np.int64)
+    if len(known):
+        yield counted()
+
+
+def count_contexts(docs: DataFrame, training: Column) -> DataFrame:
+    """`key, n, times`: how often each pair of context and byte occurs in the training texts and in all texts. A pair can have several rows."""
+    learned = F.coalesce(training, F.lit(False)).alias("learned")
+    return docs.select("text", learned).mapInArrow(_count_contexts, "key long, n long, times long")
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], least: int = 1 << 17) -> Iterator[pa.Table]:
+    """Tables of about `least` rows from batches sorted by `group`, no group in two of them."""
+    pending, rows = [], 0
+    for batch in batches:
+        pending.append(batch)
+        rows += batch.num_rows
+        if rows < least:
+            continue
+        table = pa.Table.from_batches(pending)
+        groups = table.column("group").to_numpy()
+        cut = int(np.searchsorted(groups, groups[-1]))
+        if cut:
+            yield table.slice(0, cut)
+        pending, rows = table.slice(cut).to_batches(), table.num_rows - cut
+    if rows:
+        yield pa.Table.from_batches(pending)
+
+
+def _weigh_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _whole_groups(batches):
+        keys, n = table.column("key").to_numpy(), table.column("n").to_numpy()
+        nodes, bits = _decisions(keys)
+        nodes, place = np.unique(nodes.ravel(), return_inverse=True)
+        one, total = (np.bincount(place, x.ravel(), len(nodes)) for x in (bits * n[:, None], np.repeat(n, 8)))
+        weights = Weights(nodes, one, total, None, CONTEXT, GROUP)
+        mixed = weights.mixed(False)[0]
+        seen = np.any([known for _, _, known in weights.levels], axis=0)
+        mixed = np.where(seen, mixed, np.nan)[place].reshape(-1, 8)
+        mixed = np.where(bits == 1, mixed, 1 - mixed).astype(np.float32)
+        packed = pa.Array.from_buffers(pa.binary(32), len(keys), [None, pa.py_buffer(mixed.tobytes())]).cast(pa.binary())
+        none = lambda size, *types: [pa.nulls(size, t) for t in types]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(keys), table.column("times").combine_chunks(), packed, *none(len(keys), pa.int64(), pa.float64(), pa.float64(), pa.float64()),
+        ], _GROUP_COLUMNS)
+        nodes, *sums = weights.top
+        nodes, up = np.unique(_shorter(nodes, GROUP - 1), return_inverse=True)
+        yield pa.RecordBatch.from_arrays([
+            *none(len(nodes), pa.int64(), pa.int64(), pa.binary()), pa.array(nodes), *(pa.array(np.bincount(up, x, len(nodes))) for x in sums),
+        ], _GROUP_COLUMNS)
+
+
+_GROUP_COLUMNS = ["key", "times", "mixed", "node", "one", "total", "below"]
+_GROUP_TYPES = "key long, times long, mixed binary, node long, one double, total double, below double"
+
+
+def _finish(shorter):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, fixed, share, alone = shorter.value
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column("key").to_numpy()
+            longer = np.frombuffer(b"".join(batch.column("mixed").to_pylist()), np.float32).reshape(-1, 8).astype(np.float64)
+            nodes, bits = _decisions(keys & (1 << 8 * GROUP) - 1)
+            place = np.searchsorted(known, nodes)
+            one, part, without = fixed[place], share[place], alone[place]
+            mixed = np.where(bits == 1, one, 1 - part - one) + part * longer
+            mixed = np.where(np.isnan(longer), np.where(bits == 1, without, 1 - without), mixed)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("times"), pa.array(np.log10(mixed).sum(axis=1))], ["key", "n", "log10"])
+    return run
+
+
+def weigh_contexts(pairs: DataFrame) -> DataFrame:
+    """`key, n, log10`: the log10 probability of each byte after its context, and how often the pair occurs in all texts.
+
+    `pairs` are the counts of `count_contexts`.
+    """
+    group = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * GROUP) - 1))
+    groups = materialized(
+        pairs.withColumn("group", group).repartition("group").groupBy("group", "key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
+        .sortWithinPartitions("group").mapInArrow(_weigh_groups, _GROUP_TYPES), "byte-contexts",
+    )
+    sums = groups.where("node is not null").groupBy("node").agg(*(F.sum(x).alias(x) for x in ("one", "total", "below"))).orderBy("node").toArrow()
+    nodes, one, total, below = (c.to_numpy() for c in sums.columns)
+    weights = Weights(nodes, one, total, below, GROUP - 1, 0)
+    shorter = pairs.sparkSession.sparkContext.broadcast((nodes, *weights.mixed(True), weights.mixed(False)[0]))
+    return materialized(groups.where("key is not null").select("key", "times", "mixed").mapInArrow(_finish(shorter), "key long, n long, log10 double"), "byte-scores")
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -177,54 +308,47 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(level >= least) if least is not None else counts.limit(0)
 
 
-def fit_context_tree(words: DataFrame, documents: int, max_contexts: int = MAX_CONTEXTS) -> ContextTree:
-    """Build the model from a table of word counts and the number of documents they come from."""
-    deepest = materialized(
-        words.mapInArrow(_count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "byte-contexts"
-    )
-    counts = []
-    for depth in range(CONTEXT + 1):
-        own = deepest.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        rows = _most_frequent(own, max_contexts).toArrow()
-        keys, times = rows.column("key").to_numpy(), rows.column("n").to_numpy()
-        if documents:
-            keys, times = np.append(keys, _END_KEY & (1 << 8 * (depth + 1)) - 1), np.append(times, documents)
-        order = np.argsort(keys)
-        counts.append((keys[order], times[order].astype(np.float64)))
-    return ContextTree(counts)
-
-
 def _score(model, head, total: int, vocabulary: int, documents: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, counts = model.value, dict(zip(*(c.to_pylist() for c in head.value.columns)))
-        end_score = tree.log10(np.array([_END_KEY]))[0]
+        pairs, counts = model.value, dict(zip(*(c.to_pylist() for c in head.value.columns)))
         end_base = np.log10((documents + 1) / (total + vocabulary + 1))
         for batch in slices(batches):
-            words, places, lengths = distinct_words(text_bytes(batch))
+            texts = text_bytes(batch)
+            keys, sizes = byte_contexts(texts)
+            found = pairs.find(keys)
+            unknown = np.flatnonzero(np.isnan(found))
+            found[unknown] = 0
+            scores = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.float64)
+            words, places, lengths = distinct_words(texts)
             owner = np.repeat(np.arange(len(lengths)), lengths)
             times = np.array([counts.get(w, 0) for w in words], np.float64)
             known = times > 0
             sums = lambda x: np.bincount(owner, x[places], len(lengths))
             base = np.where(known, np.log10((times + 1) / (total + vocabulary + 1)), 0)
+            none = lambda size, *types: [pa.nulls(size, t) for t in types]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("row"), pa.array(lengths + 1), pa.array(sums(known * 1.0).astype(np.int64) + (documents > 0)),
-                pa.array(sums(base) + end_base), pa.array(sums(tree.words(words)) + end_score), pa.nulls(len(lengths), pa.binary()), pa.nulls(len(lengths), pa.int64()),
+                pa.array(sums(base) + end_base), pa.array(scores), *none(len(lengths), pa.binary(), pa.int64(), pa.int64()),
             ], _COLUMNS)
+            empty = lambda size: none(size, pa.int64(), pa.int64(), pa.float64(), pa.float64())
             rare = ~known[places]
-            pairs, number = np.unique(owner[rare] * len(words) + places[rare], return_counts=True)
-            rows, which, none = batch.column("row").take(pa.array(pairs // max(1, len(words)))), pairs % max(1, len(words)), len(pairs)
+            pairs_of, number = np.unique(owner[rare] * len(words) + places[rare], return_counts=True)
+            rows, which = batch.column("row").take(pa.array(pairs_of // max(1, len(words)))), pairs_of % max(1, len(words))
+            yield pa.RecordBatch.from_arrays([
+                *none(len(rows), pa.int64()), rows, *empty(len(rows)), pa.array(words, pa.binary()).take(pa.array(which)), *none(len(rows), pa.int64()), pa.array(number),
+            ], _COLUMNS)
+            rows = batch.column("row").take(pa.array(np.searchsorted(np.cumsum(sizes), unknown, "right")))
             yield pa.RecordBatch.from_arrays([
-                pa.nulls(none, pa.int64()), rows, *(pa.nulls(none, t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())),
-                pa.array(words, pa.binary()).take(pa.array(which)), pa.array(number),
+                *none(len(rows), pa.int64()), rows, *empty(len(rows)), *none(len(rows), pa.binary()), pa.array(keys[unknown]), *none(len(rows), pa.int64()),
             ], _COLUMNS)
     return run
 
 
-_COLUMNS = ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "word", "times"]
-_TYPES = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, word binary, times long"
+_COLUMNS = ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "word", "key", "times"]
+_TYPES = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, word binary, key long, times long"
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, max_pairs: int = MAX_PAIRS) -> DataFrame:
     """Score every document by a model of those that meet `training`, a condition on `doc_id`.
 
     Returns `doc_id, n_tokens, n_known, train_tokens, base_score, score`.
@@ -235,18 +359,21 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     documents = texts.where(training).count()
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     total, vocabulary = total + documents, vocabulary + (documents > 0)
-    model = context.broadcast(fit_context_tree(words, documents))
+    scores = weigh_contexts(count_contexts(texts, training))
+    frequent = _most_frequent(scores, max_pairs).select("key", "log10").toArrow()
+    model = context.broadcast(PairTable(*(c.to_numpy() for c in frequent.columns)))
     head = context.broadcast(_most_frequent(words, MAX_HEAD).select("word", "n").toArrow())
     rows = materialized(
         texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_score(model, head, total, vocabulary, documents), _TYPES), "text-scores"
     )
-    rare = rows.where("word is not null").join(words, "word", "left").groupBy("row").agg(
+    rare = rows.where("word is not null").select("row", "word", "times").join(words, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_known"),
         F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + vocabulary + 1)))).alias("_base"),
     )
-    return rows.where("word is null").drop("word", "times").join(rare, "row", "left").select(
+    rare_pairs = rows.where("key is not null").select("row", "key").join(scores, "key").groupBy("row").agg(F.sum("log10").alias("_score"))
+    return rows.where("word is null and key is null").drop("word", "key", "times").join(rare, "row", "left").join(rare_pairs, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("_base", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base_score") + F.coalesce("_base", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score"),
     )
 
 

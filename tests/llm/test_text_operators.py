@@ -162,15 +162,20 @@ def test_language_model(docs, none):
     assert byte_lm.score_texts(none, F.lit(True)).count() == 0
 
 
-def test_context_tree_is_a_distribution():
-    keys, owner = byte_lm.byte_contexts([b"banana", b"bandana"])
-    counts = []
-    for depth in range(byte_lm.CONTEXT + 1):
-        own, times = np.unique(keys & (1 << 8 * (depth + 1)) - 1, return_counts=True)
-        counts.append((own, times.astype(float)))
-    tree = byte_lm.ContextTree(counts)
-    for context in {k >> 8 for k in keys.tolist()} | {12345}:
-        assert (10 ** tree.log10(context << 8 | np.arange(256))).sum() == pytest.approx(1)
+def test_context_tree_is_a_distribution(spark):
+    keys, _ = byte_lm.byte_contexts([b"banana bandana", b"a banana"])
+    every = [(context << 8 | byte, 0, 0) for context in {k >> 8 for k in keys.tolist()} | {12345} for byte in range(256)]
+    pairs = spark.createDataFrame([(k, 1, 1) for k in keys.tolist()] + every, "key long, n long, times long")
+    sums = collections.Counter()
+    for r in byte_lm.weigh_contexts(pairs).collect():
+        sums[r.key >> 8] += 10 ** r.log10
+    assert len(sums) > 10 and list(sums.values()) == pytest.approx([1] * len(sums), abs=1e-5)
+
+
+def test_language_model_uses_all_contexts(spark):
+    docs = spark.createDataFrame([(i, sentence(30)) for i in range(40)], "doc_id long, text string").repartition(3)
+    few, many = (sorted((r.doc_id, r.score) for r in byte_lm.score_texts(docs, F.col("doc_id") < 30, size).collect()) for size in (0, 10**6))
+    assert [x for _, x in few] == pytest.approx([x for _, x in many])
 
 
 def test_classifiers_learn_from_few_rows(spark, none):
