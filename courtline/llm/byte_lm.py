@@ -2,7 +2,7 @@
 
 A text is read as its lower-cased words with one space between them and an end
 after the last. Each byte is written as eight binary decisions. Every context,
-the last 0 to `CONTEXT` bytes of the word so far, has a Krichevsky-Trofimov
+the last 0 to `CONTEXT` bytes of the text so far, has a Krichevsky-Trofimov
 estimator for each decision. Context-tree weighting mixes the estimators of
 all depths: a context counts as much as it has explained the training text
 better than its longer contexts have.
@@ -44,7 +44,7 @@ _PLAIN = bytes(_SPACE if chr(b) in "\t\n\v\f\r" else b for b in bytes(range(256)
 def byte_contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Every byte of each text and its end, with the `CONTEXT` bytes before it, as one integer each; and how many each text has.
 
-    Before a text stand ends. Behind the space before a word, a context has only spaces.
+    Before a text stand ends.
     """
     ends = bytes([_END])
     letters = np.frombuffer(b"".join(ends * 7 + t.translate(_PLAIN).strip() + ends for t in texts), np.uint8)
@@ -55,10 +55,6 @@ def byte_contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     own[marks[:, :7]] = False
     windows = np.ndarray(len(letters) - 7, ">u8", letters, strides=(1,))  # each byte with the seven before it
     keys = windows[own[7:]].astype(np.uint64).view(np.int64) & (1 << 8 * (CONTEXT + 1)) - 1
-    passed = np.zeros(len(keys), bool)
-    for back in range(1, CONTEXT):
-        passed |= keys >> 8 * back & 255 == _SPACE
-        keys = np.where(passed, keys & ~(255 << 8 * (back + 1)) | _SPACE << 8 * (back + 1), keys)
     return keys, marks[:, 7] - marks[:, 6]
 
 

@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -172,10 +173,46 @@ def test_context_tree_is_a_distribution(spark):
     assert len(sums) > 10 and list(sums.values()) == pytest.approx([1] * len(sums), abs=1e-5)
 
 
-def test_language_model_uses_all_contexts(spark):
-    docs = spark.createDataFrame([(i, sentence(30)) for i in range(40)], "doc_id long, text string").repartition(3)
-    few, many = (sorted((r.doc_id, r.score) for r in byte_lm.score_texts(docs, F.col("doc_id") < 30, size).collect()) for size in (0, 10**6))
-    assert [x for _, x in few] == pytest.approx([x for _, x in many])
+def weighted_scores(learned: list[bytes], texts: list[bytes]) -> list[float]:
+    """Log10 probabilities by context-tree weighting, one node after another."""
+    def decisions(text):
+        text = b"\n" * 6 + b" ".join(text.lower().split()) + b"\n"
+        for at in range(6, len(text)):
+            bits = f"{text[at]:08b}"
+            yield from ([(text[at - depth:at], bits[:i]) for depth in range(7)] + [int(bits[i])] for i in range(8))
+
+    counts = collections.defaultdict(lambda: [0, 0])
+    for *nodes, bit in (d for t in learned for d in decisions(t)):
+        for node in nodes:
+            counts[node][bit] += 1
+    own = {k: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for k, (a, b) in counts.items()}
+    split, below = collections.Counter(), {}
+    for context, bits in sorted(own, key=lambda k: -len(k[0])):
+        node = context, bits
+        below[node] = own[node] if len(context) == 6 else np.logaddexp(own[node], split[node]) - math.log(2)
+        if context:
+            split[context[1:], bits] += below[node]
+    out = []
+    for text in texts:
+        score = 0
+        for *nodes, bit in decisions(text):
+            p, deepest = 0.5, True
+            for node in reversed([x for x in nodes if x in own]):
+                stop = 1 if deepest else 1 / (1 + math.exp(min(700, split[node] - own[node])))
+                p, deepest = stop * (counts[node][bit] + 0.5) / (sum(counts[node]) + 1) + (1 - stop) * p, False
+            score += math.log10(p)
+        out.append(score)
+    return out
+
+
+@pytest.mark.parametrize("max_pairs", [0, 300, 10**6])
+def test_language_model_uses_all_contexts(spark, max_pairs):
+    texts = [sentence(30) for _ in range(40)] + ["", " Two  words\n", "words two", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    plain = [(t or "").encode() for t in texts]
+    expected = weighted_scores(plain[:30] + plain[41:], plain)
+    rows = byte_lm.score_texts(docs, ~F.col("doc_id").between(30, 40), max_pairs).collect()
+    assert [r.score for r in sorted(rows, key=lambda r: r.doc_id)] == pytest.approx(expected, rel=1e-5)
 
 
 def test_classifiers_learn_from_few_rows(spark, none):
