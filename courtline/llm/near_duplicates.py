@@ -28,7 +28,7 @@ words have no links. Repeated rows are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from math import ceil, log
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +46,7 @@ TOKENS = 128
 DEPTH = 6
 LEAF = 400
 BLOCK = 1600  # sets of a large node; each of its sets moves once for every block
+_LEAST_SAME = ceil(TOKENS * (SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / TOKENS) ** 0.5))  # common tokens of similar sets, less four standard errors
 _SECOND = 1 / SIMILARITY - 1  # share of nodes that sample two positions: 1 / SIMILARITY positions on average
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, (2, TOKENS), np.uint64) * np.uint64(2) + np.uint64(1)
 _MIXERS = _FACTORS[0, :WORDS]
@@ -68,13 +69,24 @@ def _name(shingles: np.ndarray) -> int | None:
     return int(mix(shingles.sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]) if len(shingles) else None
 
 
-def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = 4) -> int:
-    """Runs after which a pair at the threshold has met in a leaf `depth` levels down with probability `recall`."""
+def missed_by_tokens(similarity: float = SIMILARITY) -> float:
+    """Probability that two sets of this similarity have fewer than `_LEAST_SAME` common tokens."""
+    return sum(comb(TOKENS, k) * similarity**k * (1 - similarity) ** (TOKENS - k) for k in range(_LEAST_SAME))
+
+
+def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL, depth: int = DEPTH) -> int:
+    """Runs after which a pair at the threshold is found with probability `recall`, if its leaves are `depth` levels down.
+
+    It is found if it has met in a leaf and its tokens seem similar.
+    """
     missed = 0.0
     for _ in range(depth):
         apart = 1 - similarity * (1 - missed)
         missed = (1 - _SECOND) * apart + _SECOND * apart * apart
-    return ceil(log(1 - recall) / log(missed))
+    left = 1 - recall - missed_by_tokens(similarity)
+    if left <= 0:
+        raise ValueError(f"{TOKENS} tokens do not reach a recall of {recall}")
+    return ceil(log(left) / log(missed))
 
 
 def _children(nodes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,16 +188,15 @@ def _new_pairs(group: pa.Table) -> np.ndarray:
 
 
 def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets that seem similar to another set of their leaf by their tokens, within three standard errors."""
-    least = TOKENS * (SIMILARITY - 3 * (SIMILARITY * (1 - SIMILARITY) / TOKENS) ** 0.5)
+    """Sets that seem similar to another set of their leaf by their tokens."""
     for group in sorted_groups(batches, "cell"):
         tokens = _tokens(group.column("tokens"))
         same = np.zeros((len(tokens), len(tokens)), np.int16)
         for column in tokens.T:
             same += column[:, None] == column
         np.fill_diagonal(same, 0)
-        if (same >= least).any():
-            chosen = ((same >= least) & _new_pairs(group)).any(axis=1)
+        if (same >= _LEAST_SAME).any():
+            chosen = ((same >= _LEAST_SAME) & _new_pairs(group)).any(axis=1)
             if chosen.any():
                 yield from group.filter(pa.array(chosen)).drop_columns(["tokens"]).to_batches()
 

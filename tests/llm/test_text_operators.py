@@ -140,6 +140,14 @@ def test_near_duplicates_match_brute_force(spark, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_reach_the_recall_at_every_depth():
+    missed = 0.0
+    for _ in range(near_duplicates.DEPTH):  # one position, or two in a quarter of the nodes
+        apart = 1 - 0.8 * (1 - missed)
+        missed = 0.75 * apart + 0.25 * apart**2
+    assert missed ** near_duplicates.runs_needed() + near_duplicates.missed_by_tokens() <= 0.001
+
+
 def test_quality_rules_count_like_brute_force(docs, none):
     for r in quality_rules.apply_rules(docs.where("doc_id is not null")).collect():
         text = ODD[r.doc_id] or ""
