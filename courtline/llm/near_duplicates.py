@@ -112,7 +112,9 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in range(0, len(own), 2048):
                 least = np.minimum(least, (own[start:start + 2048, None] * _FACTORS[0] + _FACTORS[1]).min(axis=0))
             tokens.append((least >> np.uint64(32)).astype(np.uint32).tobytes() if len(own) else None)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(_name, sets), pa.int64()), pa.array(tokens, pa.binary())], ["doc_id", "name", "tokens"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("row"), pa.array(map(_name, sets), pa.int64()), pa.array(tokens, pa.binary())], ["doc_id", "row", "name", "tokens"]
+        )
 
 
 def _first_nodes(runs: int):
@@ -234,8 +236,13 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     `class_id` is the least `doc_id` of the documents connected by links;
     `links` is the number of other documents that are similar.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = materialized(texts.mapInArrow(_sketch, "doc_id long, name long, tokens binary"), "sketches")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.lit(None).cast("long").alias("row"))
+    return _classified(texts, recall).select("doc_id", "class_id", "links")
+
+
+def _classified(texts: DataFrame, recall: float = RECALL) -> DataFrame:
+    """`doc_id, row, class, class_id, links` for each row of `doc_id, text, row`. `class` is null for texts without words."""
+    sketches = materialized(texts.mapInArrow(_sketch, "doc_id long, row long, name long, tokens binary"), "sketches")
     sets = materialized(
         sketches.where("name is not null").groupBy("name")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.max("tokens").alias("tokens")), "shingle-sets"
@@ -258,17 +265,24 @@ def near_duplicates(docs: DataFrame, recall: float = RECALL) -> DataFrame:
     classes = connected_components(links).withColumnRenamed("node", "name")
     least = classes.join(sets.select("name", "first_id"), "name").groupBy("component").agg(F.min("first_id").alias("_class"))
     known = sets.select("name", "copies", "first_id").join(classes.join(least, "component").join(numbers, "name", "left"), "name", "left").select(
-        "name", F.coalesce("_class", "first_id").alias("class_id"), (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("links")
+        "name", F.coalesce("component", "name").alias("class"), F.coalesce("_class", "first_id").alias("class_id"), (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("links")
     )
-    return sketches.select("doc_id", "name").join(known, "name", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
+    return sketches.select("doc_id", "row", "name").join(known, "name", "left").select(
+        "doc_id", "row", "class", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The document of the least id of each class of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs).where("class_id <> doc_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
+    """The document of the least id of each class of near duplicates, with all its columns.
+
+    Ids need not be unique: rows are numbered. A null id comes after all others.
+    """
+    rows = materialized(docs.withColumn("_near_row", F.monotonically_increasing_id()), "numbered-documents")
+    texts = rows.select(F.col("doc_id").cast("long"), "text", F.col("_near_row").alias("row"))
+    found = materialized(_classified(texts).where("class is not null").select("doc_id", "row", "class"), "near-classes")
+    kept = found.groupBy("class").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("kept")).select("kept.row")
+    dropped = found.join(kept, "row", "left_anti").select(F.col("row").alias("_near_row"))
+    return rows.join(broadcast_if_small(dropped), "_near_row", "left_anti").select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -148,6 +148,13 @@ def test_near_duplicates_reach_the_recall_at_every_depth():
     assert missed ** near_duplicates.runs_needed() + near_duplicates.missed_by_tokens() <= 0.001
 
 
+def test_one_near_duplicate_of_each_class_is_kept(spark):
+    first, second, third = (sentence(150) for _ in range(3))
+    rows = [(1, first), (2, first + " more"), (2, second), (None, third), (None, third + " more"), (3, third + " end"), (None, None), (4, "")]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, first), (2, second), (3, third + " end"), (None, None), (4, "")} and len(kept) == 5
+
+
 def test_quality_rules_count_like_brute_force(docs, none):
     for r in quality_rules.apply_rules(docs.where("doc_id is not null")).collect():
         text = ODD[r.doc_id] or ""
