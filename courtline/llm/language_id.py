@@ -8,7 +8,8 @@ one with the highest mean score over all its windows, weighted by their bytes.
 As a byte has only 256 values, a filter's response is a sum of table entries:
 scoring looks up pairs of bytes and multiplies nothing.
 
-The network is fitted in numpy on at most `MAX_TRAINING_ROWS` labelled texts.
+The network is fitted in numpy on at most `MAX_TRAINING_ROWS` labelled texts,
+drawn for each language so that rare ones are learned too.
 Null texts and texts without a letter are `und` with score 0, as is
 everything if no language was learned.
 """
@@ -20,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.text import fold, read_documents, slices
@@ -118,11 +119,18 @@ class ByteConvolution:
 
 
 def fit_language_model(docs: DataFrame, training: Column, max_rows: int = MAX_TRAINING_ROWS) -> ByteConvolution:
-    """Fit on texts with a `lang` that meet `training`, a condition on `doc_id`."""
-    chosen = (
-        docs.where(training & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    )
+    """Fit on texts with a `lang` that meet `training`, a condition on `doc_id`.
+
+    Half of the sample is shared out evenly among the languages, half by their documents.
+    """
+    marked = docs.where(training & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang").distinct()
+    sizes = {r["lang"]: r["count"] for r in marked.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
+    quotas = [(lang, n, max(1, int(max_rows / 2 / len(sizes) + max_rows / 2 * n / total))) for lang, n in sizes.items()]
+    quota = docs.sparkSession.createDataFrame(quotas, "lang string, size long, quota long")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) * F.col("size") < 2 * F.col("quota") + 50  # more than enough, but few to sort
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = marked.join(F.broadcast(quota), "lang").where(drawn).withColumn("place", place).where("place <= quota").select("doc_id").distinct()
     sample = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     languages = sorted(set(sample.column("lang").to_pylist()))
     model, draw = ByteConvolution(languages), np.random.default_rng(0)

@@ -247,3 +247,9 @@ def test_classifiers_learn_from_few_rows(spark, none):
     labels = texts.limit(0)
     assert quality_model.score_quality(odd, quality_model.fit_quality_model(none, labels, trained)).count() == 3
     assert toxicity.score_toxicity(odd, toxicity.fit_toxicity_model(none, labels, trained)).count() == 3
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(i, sentence(5), "fi" if i in (700, 1900) else "en") for i in range(3000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit_language_model(texts, F.lit(True), max_rows=60).languages == ["en", "fi"]
