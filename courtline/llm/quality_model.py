@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import fold, labelled_sample, read_documents, read_labels, slices, text_bytes, word_hashes
+from courtline.llm.text import fold, label_share, labelled_sample, read_documents, read_labels, slices, text_bytes, word_hashes
 
 MAX_TRAINING_ROWS = 6000
 HASH_BITS = 16
@@ -87,11 +87,18 @@ def _row(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Column, max_rows: int = MAX_TRAINING_ROWS) -> FactorisationMachine:
-    """Fit on labelled documents that meet `training`, a condition on `doc_id`. Without labels all texts score 0.5."""
+    """Fit on labelled documents that meet `training`, a condition on `doc_id`. Without labels all texts score 0.5.
+
+    The sample can have another share of good texts than all labelled documents;
+    the bias is corrected for it, so a score means the same for any number of them.
+    """
     texts, marks = labelled_sample(docs, labels, "quality", training, max_rows)
     model = FactorisationMachine((1 << HASH_BITS) + STATISTICS)
     if len(texts):
         model.fit([_row(t.encode()) for t in texts], marks)
+        if 0 < (drawn := float(marks.mean())) < 1:
+            share = label_share(labels, "quality", training)
+            model.bias += np.float32(np.log(share / (1 - share)) - np.log(drawn / (1 - drawn)))
     else:
         model.vectors[:] = 0
     return model

@@ -135,6 +135,18 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(pending)
 
 
+def _marked(labels: DataFrame, label: str, training: Column) -> DataFrame:
+    return (
+        labels.where(training & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+        .groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("_label"))
+    )
+
+
+def label_share(labels: DataFrame, label: str, training: Column) -> float | None:
+    """The share of label 1 among all labelled training documents, of which `labelled_sample` draws some."""
+    return _marked(labels, label, training).agg(F.avg("_label")).first()[0]
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Column, max_rows: int) -> tuple[list[str], np.ndarray]:
     """Texts and 0/1 labels of at most `max_rows` labelled training documents, half of them of each label at most.
 
@@ -142,10 +154,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: Co
     the narrow label table, so only the chosen texts leave the scan of the documents.
     Conflicting labels of one id are averaged and rounded; null labels are ignored.
     """
-    marked = (
-        labels.where(training & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg((F.avg(label) >= 0.5).cast("int").alias("_label"))
-    )
+    marked = _marked(labels, label, training)
     one, other = (marked.where(F.col("_label") == x).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows // 2) for x in (0, 1))
     chosen = one.union(other)
     rows = (

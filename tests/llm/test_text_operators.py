@@ -253,3 +253,11 @@ def test_rare_languages_are_learned(spark):
     rows = [(i, sentence(5), "fi" if i in (700, 1900) else "en") for i in range(3000)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language_id.fit_language_model(texts, F.lit(True), max_rows=60).languages == ["en", "fi"]
+
+
+def test_quality_scores_keep_the_share_of_good_texts(spark):
+    # Made-up labels that the texts do not tell apart: nine of ten are good.
+    texts = spark.createDataFrame([(i, "same text", int(i % 10 > 0)) for i in range(2000)], "doc_id long, text string, quality int")
+    for max_rows in (200, 4000):
+        model = quality_model.fit_quality_model(texts, texts, F.lit(True), max_rows)
+        assert quality_model.score_quality(texts.limit(1), model).first().score == pytest.approx(0.9, abs=0.07)
