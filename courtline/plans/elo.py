@@ -6,7 +6,7 @@ of consecutive dates holding at most `chunk_games` games each (boundaries
 come from a per-date count table, one small row per calendar date). Each
 chunk is one bounded group replayed by one task; between chunks only the
 per-team ratings, peaks and game counts travel, one row per team. Games
-without a date are replayed last, by id. The game
+without a date are replayed last, in chunks by id. The game
 list is checkpointed once, so chunks read it rather than re-parse the pages.
 """
 
@@ -17,7 +17,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,15 @@ def _chunks(per_date: list[tuple], limit: int) -> list[tuple]:
     return out
 
 
+def _undated_chunks(games: DataFrame, count: int, limit: int) -> list[Column]:
+    """Conditions that split the `count` games without a date, in the order of their ids, into chunks of at most `limit` (one id may exceed it alone)."""
+    undated, parts = F.col("date").isNull(), -(-2 * count // limit) if count > limit else 1
+    shares = [i / parts for i in range(1, parts)]
+    cuts = sorted({int(x) for x in games.filter(undated).approxQuantile("id", shares, 0.2 / parts)}) if shares else []
+    place = sum((F.coalesce(F.col("id") > cut, F.lit(True)).cast("int") for cut in cuts), F.lit(0))
+    return [undated & (place == i) for i in range(len(cuts) + 1)] if count else []
+
+
 def _replayer(state: dict[int, tuple[float, float, int]], k: float, start: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return replay(pdf, state, k, start)
@@ -88,11 +97,9 @@ def elo_ratings(finals: DataFrame, k: float = K_FACTOR, start: float = START_RAT
         F.when(home > visitor, 1.0).when(home < visitor, 0.0).otherwise(0.5).alias("result")))
     per_date = [(r["date"], r["count"]) for r in games.groupBy("date").count().collect()]
     state: dict[int, tuple[float, float, int]] = {}
-    undated = [(None, None)] if any(date is None for date, _ in per_date) else []
-    for lo, hi in _chunks([r for r in per_date if r[0] is not None], chunk_games) + undated:
-        chunk = games.filter(F.col("date").between(F.lit(lo), F.lit(hi))) if lo is not None else \
-            games.filter(F.col("date").isNull())
-        rows = chunk.withColumn("_chunk", F.lit(0)).groupBy("_chunk").applyInPandas(
+    dated = [F.col("date").between(F.lit(lo), F.lit(hi)) for lo, hi in _chunks([r for r in per_date if r[0] is not None], chunk_games)]
+    for chunk in dated + _undated_chunks(games, sum(n for date, n in per_date if date is None), chunk_games):
+        rows = games.filter(chunk).withColumn("_chunk", F.lit(0)).groupBy("_chunk").applyInPandas(
             _replayer(dict(state), k, start), TEAM_STATE).collect()
         for r in rows:
             state[r["team_id"]] = (r["rating"], r["peak_rating"], r["games"])

@@ -30,6 +30,16 @@ def test_game_without_date_comes_last(spark):
     assert {r["team_id"]: (r["games"], r["rating"], r["peak_rating"]) for r in got} == want
 
 
+def test_games_without_date_are_replayed_in_bounded_chunks(spark):
+    rows = [(i, None, i % 5, (i + 1 + i % 3) % 5, i * 7 % 11, i * 5 % 11) for i in range(40)]
+    columns = "id long, date timestamp, home_team_id long, visitor_team_id long, home_team_score long, visitor_team_score long"
+    df = spark.createDataFrame(rows, columns)
+    sizes = [df.filter(chunk).count() for chunk in elo._undated_chunks(df, 40, 15)]
+    assert sum(sizes) == 40 and max(sizes) <= 15
+    want = _brute_force([(0, *r[:1], *r[2:]) for r in rows])
+    assert {r["team_id"]: (r["games"], r["rating"], r["peak_rating"]) for r in elo.elo_ratings(df, chunk_games=15).collect()} == want
+
+
 def test_chunked_replay_equals_sequential(spark, data_dir):
     base = f"{data_dir}/odd"
     sql = reference_sql()["games_current_state"]
