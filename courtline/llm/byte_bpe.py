@@ -155,8 +155,21 @@ def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:
     return encoded.mapInArrow(run, f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, decoded binary")
 
 
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """`doc_id, ids, decoded`: the ids of each text and the bytes they stand for, by one codec in each Python worker."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = codec(ranks_file)
+        for batch in slices(batches):
+            ids = bpe.encode(batch.column("text"))
+            decoded = pa.array(map(bpe.decode, ids.to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
+
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+
+
 def run_byte_bpe_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
-    decoded = decode_documents(encode_documents(read_documents(spark, base_dir), path), path)
-    return decoded.selectExpr("doc_id", "cast(octet_length(ids) / 4 as long) n_tokens", "sha2(ids, 256) ids_sha256", "sha2(decoded, 256) decoded_sha256")
+    return round_trip(read_documents(spark, base_dir), path).selectExpr(
+        "doc_id", "cast(octet_length(ids) / 4 as long) n_tokens", "sha2(ids, 256) ids_sha256", "sha2(decoded, 256) decoded_sha256"
+    )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from courtline.session import new_work_path
 SPACE = r"[\x20\x09-\x0D]+"
 
 SLICE_BYTES = 8 << 20
+CACHE_BYTES = 128 << 20
 LARGE_GROUPS = 10_000
 
 
@@ -82,21 +85,38 @@ def text_strings(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 class BoundedCache(dict):
     """A dict that computes missing values by `make`.
 
-    At `limit` entries it keeps the half that came first: those that occur often come early.
+    All caches of a Python process share `CACHE_BYTES`. When they are full, each
+    keeps the half that came first: what occurs often comes early, and a cache
+    that an earlier stage filled makes room for those in use.
     """
 
-    def __init__(self, make: Callable, limit: int = 500_000):
+    _all: weakref.WeakValueDictionary[int, BoundedCache] = weakref.WeakValueDictionary()
+    _filled = 0
+
+    def __init__(self, make: Callable):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make = make
+        self._all[id(self)] = self
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            first = list(islice(self.items(), self.limit // 2))
-            self.clear()
-            self.update(first)
         value = self[key] = self.make(key)
+        BoundedCache._filled += _entry_bytes((key, value))
+        if BoundedCache._filled > CACHE_BYTES:
+            BoundedCache._filled = sum(cache.halve() for cache in list(self._all.values()))
         return value
 
+    def halve(self) -> int:
+        """Drop the later half; returns the bytes of the rest."""
+        first = list(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(first)
+        return sum(map(_entry_bytes, first))
+
+
+def _entry_bytes(entry: tuple) -> int:
+    """Memory of a key, its value and their place in a dict."""
+    return getsizeof(entry[0]) + getsizeof(entry[1]) + 100
+
 
 _WORD_HASHES = BoundedCache(xxhash.xxh3_64_intdigest)
 

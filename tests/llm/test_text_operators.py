@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import courtline.llm.text as text_helpers
 from courtline.llm import byte_bpe, byte_lm, exact_dedup, language_id, near_duplicates, packing, quality_model, quality_rules, token_files, toxicity
 from courtline.llm.word_encoder import BYTE_LEVEL_PATTERN, FileTokenizer
 from courtline.session import new_work_path
@@ -58,13 +59,24 @@ def test_tokenizers_match_the_library():
 def test_byte_bpe_round_trip(docs, none):
     path = f"{TOKENIZERS}/byte_bpe_multi_50k.tiktoken"
     library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
-    for row in byte_bpe.decode_documents(byte_bpe.encode_documents(docs.where("doc_id is not null"), path), path).collect():
+    known = docs.where("doc_id is not null")
+    apart = byte_bpe.decode_documents(byte_bpe.encode_documents(known, path), path)
+    for row in apart.collect() + byte_bpe.round_trip(known, path).collect():
         text = ODD[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
     assert byte_bpe.encode_documents(none, path).count() == 0
 
 
+def test_caches_share_one_budget(monkeypatch):
+    monkeypatch.setattr(text_helpers, "CACHE_BYTES", 50_000)
+    monkeypatch.setattr(text_helpers.BoundedCache, "_filled", 0)
+    first, second = text_helpers.BoundedCache(str), text_helpers.BoundedCache(lambda x: x * 2)
+    assert [first[i] for i in range(200)] == [str(i) for i in range(200)]
+    assert [second[i] for i in range(3000)] == [2 * i for i in range(3000)]
+    assert len(first) + len(second) < 400 and text_helpers.BoundedCache._filled <= 50_000
+
+
 def test_perfect_hash_is_minimal():
     keys = [str(i).encode() for i in range(3000)]
     table = byte_bpe.PerfectHash(keys)
