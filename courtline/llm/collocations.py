@@ -36,7 +36,7 @@ from courtline.llm.text import SLICE_BYTES, materialized, mix, read_documents, s
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-MAX_PHRASES = 1_000_000
+MAX_PHRASES = 300_000
 BURST = 4096
 FILTER_BITS = 1 << 26
 SEGMENT = 1 << 20
