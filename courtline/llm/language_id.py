@@ -8,31 +8,30 @@ one with the highest mean score over all its windows, weighted by their bytes.
 As a byte has only 256 values, a filter's response is a sum of table entries:
 scoring looks up pairs of bytes and multiplies nothing.
 
-The network is fitted in numpy on at most `MAX_TRAINING_ROWS` labelled texts,
-drawn for each language so that rare ones are learned too.
+The network is fitted in numpy on all windows of at most `MAX_TRAINING_ROWS`
+labelled texts, drawn for each language so that rare ones are learned too.
 Null texts and texts without a letter are `und` with score 0, as is
 everything if no language was learned.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.text import fold, read_documents, slices
 
-MAX_TRAINING_ROWS = 3000
-MAX_WINDOWS_A_TEXT = 4
+MAX_TRAINING_ROWS = 2000
 WINDOW = 256
 BYTE_SIZE, FILTERS, WIDTHS = 8, 16, (2, 3, 4)
 UNKNOWN = "und"
 _BLOCK = 128
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def windows(text: bytes) -> np.ndarray:
@@ -133,12 +132,11 @@ def fit_language_model(docs: DataFrame, training: Column, max_rows: int = MAX_TR
     chosen = marked.join(F.broadcast(quota), "lang").where(drawn).withColumn("place", place).where("place <= quota").select("doc_id").distinct()
     sample = docs.select("doc_id", "text", "lang").where("text is not null and lang is not null").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
     languages = sorted(set(sample.column("lang").to_pylist()))
-    model, draw = ByteConvolution(languages), np.random.default_rng(0)
+    model = ByteConvolution(languages)
     rows, classes = [], []
     for text, lang in zip(sample.column("text").to_pylist(), sample.column("lang").to_pylist()):
         if _LETTER.search(text):
             own = windows(text.encode())
-            own = own[draw.permutation(len(own))[:MAX_WINDOWS_A_TEXT]]
             rows.append(own)
             classes += [languages.index(lang)] * len(own)
     if rows:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from courtline.llm.text import SPACE, materialized, read_documents
 
 SAMPLE_ROWS = 1000
+REPEATS = 20
 WINDOW = 5
 _WORD = r"[^\x20\x09-\x0D]"
 _WHITE = " \t\n\x0b\x0c\r"
@@ -77,15 +78,25 @@ def with_metrics(docs: DataFrame) -> DataFrame:
     )
 
 
-def cascade_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
-    """Names of the rules, those with the most rejections per second on the sample first."""
+def cascade_order(sample: DataFrame, rules: dict[str, str], repeats: int = REPEATS) -> list[str]:
+    """Names of the rules, those with the most rejections per second on the sample first.
+
+    Each row is tested `repeats` times, and the time of a run without a rule is
+    taken off, so that a rule's own cost counts and not the start of its job.
+    """
     sample = sample.cache()
-    sample.count()
+    many = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+
+    def measured(rule: str) -> tuple[int, float]:
+        start = time.perf_counter()
+        return many.agg(F.count(F.when(F.expr(rule), 1))).first()[0], time.perf_counter() - start
+
+    measured("text is null")
+    idle = measured("text is null")[1]
     worth = {}
     for name, rule in rules.items():
-        start = time.perf_counter()
-        rejected = sample.where(rule).count()
-        worth[name] = (rejected + 1) / (time.perf_counter() - start)
+        rejected, seconds = measured(rule)
+        worth[name] = (rejected + 1) / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=worth.get, reverse=True)
 
@@ -93,7 +104,8 @@ def cascade_order(sample: DataFrame, rules: dict[str, str]) -> list[str]:
 def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """`doc_id`, the metrics, `base_failed` and `kept` for every document."""
     measured = with_metrics(docs)
-    sample = materialized(docs.select("doc_id", "text").limit(sample_rows), "rule-sample")
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = materialized(docs.select("doc_id", "text").sample(share, seed=0), "rule-sample")
     verdict = F.lit(True)
     for name in reversed(cascade_order(with_metrics(sample), rules)):
         verdict = F.when(F.expr(rules[name]), False).otherwise(verdict)

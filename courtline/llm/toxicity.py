@@ -7,9 +7,9 @@ the window in both directions, attention pools their states, and a logistic
 unit scores the window. A text scores as its worst window, so one insult in a
 long text counts as much as in a short one.
 
-The network is fitted in numpy on at most `MAX_TRAINING_ROWS` labelled texts
-and `MAX_TRAINING_WINDOWS` of their windows, then applied to every window of
-every text. Null texts count as empty; texts without words score 0.
+The network is fitted in numpy on at most `MAX_TRAINING_ROWS` labelled texts.
+Each epoch draws about `WINDOWS_AN_EPOCH` of all their windows anew. It is then
+applied to every window of every text. Null texts count as empty; texts without words score 0.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from courtline.llm.text import distinct_words, fold, labelled_sample, mix, read_documents, read_labels, slices, text_bytes, word_hashes
 
 MAX_TRAINING_ROWS = 4000
-MAX_TRAINING_WINDOWS = 40_000
+WINDOWS_AN_EPOCH = 40_000
 WINDOW, STRIDE = 32, 16
 UNITS, WORD_SIZE, GRAM_SIZE = 8, 6, 10
 MAX_WORDS, MIN_SHARE = 8000, 0.01
@@ -168,7 +168,7 @@ class RecurrentScorer:
             best = int(np.argmin(errors[:-1]))
             self.p["bias"] -= np.float32((places[best] + places[best + 1]) / 2)
 
-    def train(self, texts: list[bytes], labels: np.ndarray, max_windows: int = MAX_TRAINING_WINDOWS, epochs: int = 5, batch: int = 256) -> None:
+    def train(self, texts: list[bytes], labels: np.ndarray, epoch_windows: int = WINDOWS_AN_EPOCH, epochs: int = 5, batch: int = 256) -> None:
         """Adam on the dense parameters, Adagrad on the word and n-gram vectors.
 
         A window first has the label of its text. Toxic texts also have harmless
@@ -183,15 +183,16 @@ class RecurrentScorer:
         self.vocabulary = np.sort(word_hashes([words[i] for i in common if texts_with[i] >= max(3, MIN_SHARE * len(texts))]))
         draw = np.random.default_rng(1)
         toxic = labels[owner] > 0.5
-        share = np.where(toxic, max_windows / 3 / max(1, toxic.sum()), max_windows * 2 / 3 / max(1, (~toxic).sum()))
-        sampled = draw.random(len(at)) < share
-        chosen = np.flatnonzero(sampled)
+        share = np.where(toxic, epoch_windows / 3 / max(1, toxic.sum()), epoch_windows * 2 / 3 / max(1, (~toxic).sum()))
+        steps_an_epoch = max(1, int(np.minimum(share, 1).sum()) // batch)
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}
         seen_words, seen_grams, step = np.full(MAX_WORDS + 1, 1e-4, np.float32), np.full(GRAM_SLOTS, 1e-4, np.float32), 0
-        epochs = max(epochs, -(-MIN_STEPS // max(1, len(chosen) // batch)))
+        epochs = max(epochs, -(-MIN_STEPS // steps_an_epoch))
         for epoch in range(epochs):
             progress = epoch / epochs
             rate = 0.01 / (1 + 5 * progress)
+            sampled = draw.random(len(at)) < share
+            chosen = np.flatnonzero(sampled)
             if progress >= 0.4:
                 now = self.score(self.inputs(self.slots(words)), at)
                 worst = np.zeros(len(texts), np.float32)

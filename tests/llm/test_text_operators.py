@@ -179,6 +179,14 @@ def test_quality_rules_count_like_brute_force(docs, none):
     assert quality_rules.apply_rules(none).count() == 0
 
 
+def test_rules_are_ordered_by_rejections_and_cost(spark):
+    rows = spark.createDataFrame([(i, sentence(200)) for i in range(400)], "doc_id long, text string")
+    slow = "length(regexp_replace(text, '(a|b|c|d|e)+(f|g)', '')) > 0"
+    rules = {"slow": slow, "never": "text = ''", "fast": "doc_id >= 0", "half": "doc_id % 2 = 0"}
+    order = quality_rules.cascade_order(rows, rules)
+    assert order.index("fast") < order.index("slow") and order.index("fast") < order.index("never")
+
+
 def test_language_model(docs, none):
     rows = byte_lm.score_texts(docs, F.lit(True)).collect()
     counts = collections.Counter(w for t in [*ODD, BASE, "no id"] for w in (t or "").encode().lower().split())
@@ -254,11 +262,11 @@ def test_classifiers_learn_from_few_rows(spark, none):
         assert np.mean(right) > 0.95
     languages = language_id.fit_language_model(texts, trained)
     assert {r.lang_pred for r in language_id.predict_languages(texts, languages).collect()} <= {"en", "de"}
-    odd = spark.createDataFrame([(1, None), (2, "123 ..."), (3, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, "123 ..."), (3, ""), (4, "½ ² ①")], "doc_id long, text string")
     assert {r.lang_pred for r in language_id.predict_languages(odd, languages).collect()} == {"und"}
     labels = texts.limit(0)
-    assert quality_model.score_quality(odd, quality_model.fit_quality_model(none, labels, trained)).count() == 3
-    assert toxicity.score_toxicity(odd, toxicity.fit_toxicity_model(none, labels, trained)).count() == 3
+    assert quality_model.score_quality(odd, quality_model.fit_quality_model(none, labels, trained)).count() == 4
+    assert toxicity.score_toxicity(odd, toxicity.fit_toxicity_model(none, labels, trained)).count() == 4
 
 
 def test_rare_languages_are_learned(spark):
