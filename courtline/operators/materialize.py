@@ -11,9 +11,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtline.session import shared_dir
+from courtline.session import new_work_path, shared_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a table in the shared folder and read it back.
+
+    For loops: a checkpoint keeps the size that the optimizer guessed, which
+    grows with every join of a loop, while a table has the size of its files.
+    """
+    path = new_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -24,13 +24,12 @@ CLEAN_KEYS = [
     "game_id", "game_date", "game_season", "player_id", "team_id", "game_status", "game_home_team_id",
     "game_visitor_team_id", "game_home_team_score", "game_visitor_team_score",
 ]
-CLEAN_COLUMNS = ["id", *CLEAN_KEYS, *CLEAN_MEASURES, "minutes", "source_file", "copies"]
 
 
 # ---------------------------------------------------------------- clean lines
 
-def clean_lines(box: DataFrame) -> DataFrame:
-    """One clean line per box-score id.
+def clean_lines(box: DataFrame, measures: list[str] = CLEAN_MEASURES) -> DataFrame:
+    """One clean line per box-score id, with its keys, `measures`, minutes, file and copies.
 
     Candidates of an id are its rows with game_status 'Final' if it has any,
     else all its rows; of those, the rows of the smallest source_file remain,
@@ -45,10 +44,10 @@ def clean_lines(box: DataFrame) -> DataFrame:
     rows = box.select(
         "id", "source_file", final.alias("_final"),
         *[F.col(c) for c in CLEAN_KEYS],
-        *[nan_to_null(c).alias(c) for c in CLEAN_MEASURES],
+        *[nan_to_null(c).alias(c) for c in measures],
         clock_minutes("min").alias("minutes"),
     )
-    value_cols = [*CLEAN_KEYS, *CLEAN_MEASURES, "minutes"]
+    value_cols = [*CLEAN_KEYS, *measures, "minutes"]
     groups = rows.groupBy("id", "_final", "source_file").agg(
         *[F.max(c).alias(c) for c in value_cols], F.count(F.lit(1)).alias("_n"))
     preference = F.struct((~F.col("_final")).alias("not_final"), F.col("source_file"))
@@ -57,7 +56,7 @@ def clean_lines(box: DataFrame) -> DataFrame:
         F.sum("_n").alias("copies"),
     )
     out = best.select("id", *[F.col(f"_b.{c}").alias(c) for c in value_cols + ["source_file"]], "copies")
-    return out.withColumn("game_date", parse_utc("game_date")).select(*CLEAN_COLUMNS)
+    return out.withColumn("game_date", parse_utc("game_date")).select("id", *value_cols, "source_file", "copies")
 
 
 def run_box_score_dedup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

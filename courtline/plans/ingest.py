@@ -9,6 +9,8 @@ that the API repeated at the top of the next page gives two rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from courtline.operators.flatten import flat_columns, prefixed_struct
 from courtline.operators.materialize import checkpointed
 from courtline.sources import tables
 from courtline.sources.csv import write_csv, write_csv_with_index
-from courtline.sources.pages import explode_records, latest_usable_per_page, parse_fetches
+from courtline.sources.pages import explode_records, latest_usable_per_page, parse_fetches, usable_fetches
 
 ENDPOINTS = ["players", "games", "stats"]
 
@@ -244,6 +246,38 @@ def run_page_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None
     return bad
 
 
+def crawl_record_audit(fetches_by_endpoint: dict[str, DataFrame]) -> DataFrame:
+    """Records that each crawl lost or collected twice, per (endpoint, crawl_id).
+
+    The result set can shift while a crawl is paging: a record then stands on
+    two pages, and another on none. Only ids leave the parse. Each id is reduced
+    to the number of its records and its lowest page; a page overlaps if it holds
+    an id whose lowest page comes before. Records of absent pages count as
+    missing; `total_count` comes from the lowest page's first usable fetch.
+    """
+    crawl, out = ["endpoint", "crawl_id"], []
+    for endpoint, fetches in fetches_by_endpoint.items():
+        ids = usable_fetches(fetches, endpoint).select(
+            F.lit(endpoint).alias("endpoint"), "crawl_id", "page", "fetched_at", "fetch_id", "total_count", F.transform("data", lambda r: r["id"]).alias("ids"))
+        out.append(ids.groupBy(*crawl, "page").agg(
+            F.max_by("ids", F.struct("fetched_at", "fetch_id")).alias("ids"), F.min_by(F.struct("total_count"), F.struct("fetched_at", "fetch_id")).alias("_total")))
+    pages = checkpointed(reduce(DataFrame.unionByName, out))
+    on_page = pages.select(*crawl, "page", F.explode("ids").alias("id")).where("id is not null").groupBy(*crawl, "id", "page").agg(F.count(F.lit(1)).alias("_n"))
+    lowest = on_page.groupBy(*crawl, "id").agg(F.sum("_n").alias("_records"), F.min("page").alias("_lowest"), F.collect_list("page").alias("_pages"))
+    counts = lowest.groupBy(*crawl).agg(F.sum("_records").alias("records"), F.count(F.lit(1)).alias("distinct_ids"))
+    again = lowest.where(F.size("_pages") > 1).select(*crawl, "_lowest", F.explode("_pages").alias("page")).where("page > _lowest")
+    overlaps = again.select(*crawl, "page").distinct().groupBy(*crawl).agg(F.count(F.lit(1)).alias("overlapping_pages"))
+    totals = pages.groupBy(*crawl).agg(F.min_by("_total", "page")["total_count"].alias("total_count"))
+    zero = {"records": 0, "distinct_ids": 0, "overlapping_pages": 0}
+    return totals.join(counts, crawl, "left").join(overlaps, crawl, "left").fillna(zero).select(
+        *crawl, "total_count", "records", "distinct_ids", (F.col("records") - F.col("distinct_ids")).alias("repeated_records"),
+        (F.col("total_count") - F.col("distinct_ids")).alias("missing_records"), "overlapping_pages")
+
+
+def run_crawl_record_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return crawl_record_audit({ep: tables.page_fetches(spark, base_dir, ep) for ep in ENDPOINTS})
+
+
 # ---------------------------------------------------------------- score scaling
 
 def games_score_scaling(games: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.schemas import RECORD_SCHEMAS, envelope
+from courtline.schemas import META, RECORD_SCHEMAS, envelope
 
 STRICT = {"allowSingleQuotes": "false"}
 FETCH_COLS = ["fetch_id", "crawl_id", "page", "fetched_at", "http_status"]
 
 
 def parse_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
-    """Add `data`, `total_pages`, `usable` and `reason` to fetch rows, dropping `body`.
+    """Add `data`, `total_pages`, `total_count`, `usable` and `reason` to fetch rows, dropping `body`.
 
     reason is 'status' for a non-200 response, 'unparsable' for a body that is
     not valid JSON, 'no_data' for valid JSON without a data array, and NULL for
@@ -29,13 +29,20 @@ def parse_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
     typed parse produced no data array. Bodies are parsed as the only element
     of an array, since the parser overlooks text after a complete value. The
     explode of one element keeps the optimizer from copying the parse into
-    every filter and column that reads it.
+    every filter and column that reads it. A data array that holds something
+    other than records does not fit the schema as a whole; it is read element
+    by element, and what is no record becomes a NULL one.
     """
     alone = F.concat(F.lit("["), "body", F.lit("]"))
     typed = F.from_json(alone, T.ArrayType(envelope(RECORD_SCHEMAS[endpoint])), STRICT)
     valid = F.size(F.from_json(alone, "array<string>", STRICT)) == 1
+    loose = F.from_json(alone, T.ArrayType(T.StructType([T.StructField("data", T.ArrayType(T.StringType())), T.StructField("meta", META)])), STRICT)
+    one_by_one = F.transform(loose, lambda page: F.struct(
+        F.transform(page["data"], lambda r: F.when(r.startswith("{"), F.from_json(r, RECORD_SCHEMAS[endpoint], STRICT))).alias("data"), page["meta"].alias("meta")))
     out = fetches.select(*FETCH_COLS, "body", F.explode_outer(F.array(typed)).alias("_typed")).select(
-        *FETCH_COLS, "body", F.when(F.size("_typed") == 1, F.get("_typed", F.lit(0))).alias("_env"))
+        *FETCH_COLS, "body", F.when(F.size("_typed") == 1, F.get("_typed", F.lit(0))).alias("_typed"))
+    out = out.select(*FETCH_COLS, "body", F.explode_outer(F.array(
+        F.when(F.col("_typed.data").isNotNull() | (F.col("http_status") != 200), F.col("_typed")).otherwise(F.get(one_by_one, F.lit(0))))).alias("_env"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("_env.data").isNotNull(), F.lit(None).cast("string"))
@@ -46,6 +53,7 @@ def parse_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
         *FETCH_COLS,
         F.col("_env.data").alias("data"),
         F.col("_env.meta.total_pages").alias("total_pages"),
+        F.col("_env.meta.total_count").alias("total_count"),
         reason.alias("reason"),
     ).withColumn("usable", F.col("reason").isNull())
 
