@@ -45,12 +45,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available or not (args.base_dir and args.out_dir):
         parser.error(f"need a known job, base_dir and out_dir (jobs: {', '.join(sorted(available))})")
-    spark = get_session(args.master)
     out_dir = "/".join(p.rstrip("/") for p in (args.out_dir, args.run) if p)
     fn = available[args.job]
     options = {"out_dir": out_dir, "model_dir": args.model_dir}
     kwargs = {k: v for k, v in options.items() if k in inspect.signature(fn).parameters}
-    fn(spark, args.base_dir, **kwargs).write.mode("errorifexists").parquet(f"{out_dir}/{args.job}")
+    if "model_dir" in kwargs and not args.model_dir:
+        parser.error(f"{args.job} needs --model-dir, the out_dir of a player_stat_regression run")
+    fn(get_session(args.master), args.base_dir, **kwargs).write.mode("errorifexists").parquet(f"{out_dir}/{args.job}")
 
 
 if __name__ == "__main__":

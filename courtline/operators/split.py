@@ -115,3 +115,28 @@ def exact_split(df: DataFrame, keys: list[str], seed: int = 42, test_fraction: f
 
 def seeded_key(keys: list[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
+
+
+def latest_cut(df: DataFrame, day: str, key: str, fraction: float = 0.2) -> tuple | None:
+    """The earliest (day, key) of the last ceil(fraction * n) rows in that order; None without rows.
+
+    Rows are counted per day, then per range of keys within the day of the cut,
+    16 bits at a time, so no order over all rows is ever made. `key` is a unique
+    64-bit integer.
+    """
+    def find(rows: DataFrame, part: Column, need: int) -> tuple:
+        counts = {r[0]: r[1] for r in rows.groupBy(part).count().collect()}
+        for value in sorted(counts, reverse=True):
+            if counts[value] >= need:
+                return value, need
+            need -= counts[value]
+
+    need = math.ceil(fraction * df.count() - 1e-9)
+    if need <= 0:
+        return None
+    last_day, need = find(df, F.col(day), need)
+    rows = df.where(F.col(day) == F.lit(last_day))
+    for bits in (48, 32, 16, 0):
+        value, need = find(rows, F.shiftright(key, bits), need)
+        rows = rows.where(F.shiftright(key, bits) == value)
+    return last_day, value

@@ -19,6 +19,7 @@ from courtline.plans.ingest import flat_game_records
 from courtline.sources import tables
 from courtline.sources.pages import explode_records, usable_fetches
 
+UNDATED = dt.datetime(9999, 12, 1)  # stands after every date
 CURRENT_COLUMNS = [
     "id", "date", "season", "status", "home_team_id", "visitor_team_id", "home_team_score",
     "visitor_team_score", "postseason", "fetched_at", "records",
@@ -153,13 +154,14 @@ def team_longest_win_streaks(finals: DataFrame) -> DataFrame:
     """Longest run of consecutive wins per team, home or away, across seasons, in (date, id) order.
 
     Gaps and islands: a win's island is (team, number of non-wins before it),
-    from a skew-safe running count; islands are then plain aggregations.
+    from a skew-safe running count; islands are then plain aggregations. Games
+    without a date come last, in the order of their ids.
     """
-    sides = team_sides(finals).filter(F.col("team_id").isNotNull())
+    sides = team_sides(finals).filter(F.col("team_id").isNotNull()).withColumn("_at", F.coalesce("date", F.lit(UNDATED)))
     sides = checkpointed(sides.withColumn("_win", F.coalesce(F.col("score") > F.col("opponent_score"), F.lit(False))))
     counted = running_sums(
-        sides, ["team_id"], ["date", "id"], {"_losses": (~F.col("_win")).cast("bigint")},
-        bucket=month_bucket("date"),
+        sides, ["team_id"], ["_at", "id"], {"_losses": (~F.col("_win")).cast("bigint")},
+        bucket=month_bucket("_at"),
     )
     islands = (
         counted.filter("_win")

@@ -143,6 +143,7 @@ def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:
 
 
 def load_model(spark: SparkSession, out_dir: str) -> tuple[mlp.MLPState, DataFrame]:
+    """The model and scaler that `run_player_stat_regression` saved under `out_dir`."""
     rows = [(r["kind"], r["idx"], r["value"]) for r in spark.read.parquet(f"{out_dir}/model/parameters").collect()]
     return mlp.state_from_rows(rows), spark.read.parquet(f"{out_dir}/model/scaler")
 
@@ -240,22 +241,14 @@ def run_player_stat_regression(spark: SparkSession, base_dir: str, out_dir: str
     return model.summary
 
 
-def _saved_model(spark: SparkSession, base_dir: str, model_dir: str | None) -> tuple[mlp.MLPState, DataFrame]:
-    """The model that `run_player_stat_regression` saved in `model_dir`; without a folder, one is trained and saved first."""
-    if not model_dir:
-        model_dir = new_work_path(spark, "model")
-        run_player_stat_regression(spark, base_dir, model_dir)
-    return load_model(spark, model_dir)
-
-
-def run_player_prediction_by_name(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    state, scaler = _saved_model(spark, base_dir, model_dir)
+def run_player_prediction_by_name(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    state, scaler = load_model(spark, model_dir)
     normalized = normalized_rows(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"])
     return prediction_by_name(tables.name_requests(spark, base_dir), normalized, state, scaler)
 
 
-def run_player_line_predictions(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    state, scaler = _saved_model(spark, base_dir, model_dir)
+def run_player_line_predictions(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    state, scaler = load_model(spark, model_dir)
     normalized = normalize_per_file(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"])
     return line_predictions(tables.name_requests(spark, base_dir), normalized, state, scaler)
 

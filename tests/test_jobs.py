@@ -1,10 +1,11 @@
 """Jobs on small made-up inputs with known answers."""
 
 import datetime as dt
+import json
 
 import pytest
 
-from courtline.plans import box_scores, games, history, ingest, players, team_form
+from courtline.plans import box_scores, efficiency, games, history, ingest, merged, modeling, players, team_form
 from courtline.plans.games import current_games
 from courtline.sources.pages import parse_fetches
 
@@ -174,6 +175,66 @@ def test_streak_tie_goes_to_earliest(spark):
     assert out[2]["longest_streak"] == 1 and out[2]["games"] == 6
 
 
+def test_undated_games_end_streaks_in_the_order_of_ids(spark):
+    undated = [{**game(i, "2020-01-01", 1, 2, own, 95), "date": None} for i, own in ((8, 99), (7, 90), (6, 99), (9, 99))]
+    pages = fetches(spark, [(1, 1, 0, 0, 200, body([game(5, "2020-01-01", 1, 2, 99, 90), *undated], 1))])
+    out = {r["team_id"]: r for r in games.team_longest_win_streaks(games.final_games(pages)).collect()}
+    assert out[1]["longest_streak"] == 2 and out[1]["streak_start"] == dt.datetime(2020, 1, 1) and out[2]["longest_streak"] == 1
+
+
+def test_crawl_that_shifted_while_paging(spark):
+    # Made-up crawl: record 2 moved to the next page and record 5 was lost; page 1 was fetched twice.
+    page = lambda ids, n: json.dumps({"data": [{"id": i} for i in ids], "meta": {"total_pages": 3, "total_count": n}})
+    pages = [(1, 1, 0, 0, 200, page([1, 2], 6)), (2, 1, 1, 1, 200, page([2, 3], 7)), (3, 1, 1, 2, 200, page([2, 3], 7)), (4, 1, 2, 3, 200, page([4, 4, None], 7)), (5, 2, 0, 0, 200, '{"data":[]}'),
+             (6, 3, 0, 0, 429, "x")]
+    rows = [tuple(r) for r in ingest.crawl_record_audit({"players": fetches(spark, pages)}).orderBy("crawl_id").collect()]
+    assert rows == [("players", 1, 6, 6, 4, 2, 2, 1), ("players", 2, None, 0, 0, 0, None, 0)]
+
+
+def test_efficiency_by_hand(spark):
+    base = {"game_id": 1, "game_date": "2020-01-01", "game_home_team_id": 1, "game_visitor_team_id": 2}
+    own = {"pts": 50.0, "fgm": 20.0, "fga": 40.0, "fg3m": 4.0, "ftm": 6.0, "fta": 10.0, "oreb": 5.0, "dreb": 15.0, "turnover": 6.0}
+    rows = [{**base, **own, "id": 1, "team_id": 1, "player_id": 1}, {**base, **own, "id": 2, "team_id": 1, "player_id": 2, "turnover": None},
+            {**base, **own, "id": 3, "team_id": 2, "player_id": 3, "pts": 90.0}, {**base, **own, "id": 4, "team_id": 7, "player_id": 4}, {**base, **own, "id": 5, "game_id": 2, "team_id": 1}]
+    lines = box_scores.clean_lines(box_rows(spark, rows), efficiency.TOTALS)
+    one = {r["team_id"]: r for r in efficiency.team_season_efficiency(lines).collect()}
+    assert set(one) == {1, 2} and one[1]["games"] == 1
+    assert one[1]["possessions"] == pytest.approx(84.8) and one[1]["off_rating"] == pytest.approx(10000 / 84.8)
+    assert one[1]["def_rating"] == pytest.approx(9000 / 45.4) and one[2]["off_rating"] == pytest.approx(9000 / 45.4)
+    assert (one[1]["efg_pct"], one[1]["oreb_pct"], one[1]["ft_rate"]) == pytest.approx((44 / 80, 10 / 25, 12 / 80)) and one[2]["turnover_rate"] == pytest.approx(6 / 45.4)
+
+
+def test_merge_prefers_final_lines_of_the_crawl(spark):
+    # Made-up records: (id, crawl status and points, export status and points).
+    cases = {1: (("Final", 10), ("Final", 9)), 2: (("3rd Qtr", 4), ("Final", 9)), 3: (("Final", None), ("Final", 9)), 4: (("3rd Qtr", 4), ("2nd Qtr", 3)), 5: (("Final", 7), None), 6: (None, ("2nd Qtr", 3))}
+    records = [{"id": i, "pts": c[1], "min": "12:30", "game": {"id": 5, "status": c[0]}} for i, (c, _) in cases.items() if c] + [{"pts": 5}]
+    old = [{**r, "pts": 99} for r in records]
+    pages = fetches(spark, [(1, 1, 0, 5, 200, body(records, 1)), (2, 1, 0, 1, 200, body(old, 1)), (3, 2, 0, 5, 200, body([], 1))])
+    exports = box_rows(spark, [{"id": i, "pts": float(e[1]), "game_status": e[0], "game_id": 4, "player_id": 3, "game_date": "2020-01-01"} for i, (_, e) in cases.items() if e])
+    for again in (pages, pages.union(pages)):
+        out = merged.merge_sources(box_scores.clean_lines(exports), merged.latest_records(again)).orderBy("id").collect()
+        assert [(r["id"], r["pts"], r["origin"], r["pts_changed"]) for r in out] == [
+            (1, 10, "both", True), (2, 9, "both", False), (3, 9, "both", False), (4, 4, "both", True), (5, 7, "crawl", False), (6, 3, "export", False)]
+        assert [r["game_id"] for r in out] == [5, 4, 5, 5, 5, 4] and [r["minutes"] for r in out] == [12.5, None, 12.5, 12.5, 12.5, None]
+
+
+def test_other_values_among_the_records_lose_no_page(spark):
+    # Made-up bodies for the test: a number and a text stand among the records.
+    pages = fetches(spark, [(1, 1, 0, 0, 200, '{"data":[{"id":1,"first_name":"A"},5,"x"],"meta":{"total_pages":2}}'), (2, 1, 1, 0, 200, '{"data":5}')])
+    parsed = {r["fetch_id"]: r for r in parse_fetches(pages, "players").collect()}
+    assert (parsed[1]["usable"], parsed[1]["total_pages"], parsed[2]["reason"]) == (True, 2, "no_data")
+    assert [r and (r["id"], r["first_name"]) for r in parsed[1]["data"]] == [(1, "A"), None, None]
+
+
+def test_team_joined_rows_hold_their_own_game(spark, scratch):
+    teams = spark.createDataFrame([(i, f"T{i:02d}") for i in (1, 2)], "id bigint, abbreviation string")
+    pages = fetches(spark, [(1, 1, 0, 0, 200, body([game(1, "2021-01-01", 1, 2, 99, 90), game(2, "2021-01-02", 1, 2, 80, 90)], 1))])
+    lines = [{"id": i, "game_id": g, "team_id": t, "player_id": i, "pts": float(i)} for i, g, t in ((1, 1, 1), (2, 1, 2), (3, 2, 1), (4, 3, 1))]
+    box_rows(spark, lines).write.parquet(f"{scratch}/box")
+    rows = modeling.team_joined_rows(spark.read.parquet(f"{scratch}/box"), current_games(pages), teams).collect()
+    assert {r["id"]: r["home_seasonal_win_percentage"] for r in rows} == {1: 1.0, 3: 0.5}  # home lines only, each with its game's rate
+
+
 def test_team_schedule_exact_name(spark):
     recs = [game(1, "2023-02-01", 1, 2, 1, 2), game(2, "2022-12-31", 1, 2, 1, 2), game(3, "2023-03-01", 3, 1, 1, 2)]
     recs.append({**game(4, "2023-04-01", 2, 3, 1, 2), "home_team": {"id": 2}})
