@@ -96,7 +96,7 @@ def _log_loss(probability: Column) -> Column:
 
 def run_game_outcome_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     box = tables.box_scores(spark, base_dir)
-    model, forecasts, rate = forecast_games(game_features(clean_lines(box, MEASURES), game_summary(box)))
+    model, forecasts, rate = forecast_games(game_features(written(clean_lines(box, MEASURES), "clean-lines"), game_summary(box)))
     constant, right = F.lit(0.5 if rate is None else rate), lambda p: F.avg((F.col("home_win") == (p >= 0.5)).cast("double"))
     return _save(spark, out_dir, model, forecasts, [
         F.count(F.lit(1)).alias("games"), right(F.col("home_win_probability")).alias("accuracy"), _log_loss(F.col("home_win_probability")).alias("log_loss"),
@@ -122,7 +122,8 @@ def forecast_points(lines: DataFrame) -> tuple[LinearModel, DataFrame, float]:
 
 
 def run_player_points_forecast(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    model, forecasts, mean = forecast_points(clean_lines(tables.box_scores(spark, base_dir), [c for c in PLAYER_MEANS if c != "minutes"]))
+    lines = clean_lines(tables.box_scores(spark, base_dir), [c for c in PLAYER_MEANS if c != "minutes"])
+    model, forecasts, mean = forecast_points(written(lines, "clean-lines"))
     error = lambda x: F.avg((F.col("pts") - x) ** 2)
     return _save(spark, out_dir, model, forecasts, [
         F.count(F.lit(1)).alias("lines"), error(F.col("predicted_pts")).alias("mean_squared_error"), error(F.lit(mean)).alias("constant_mean_squared_error")])

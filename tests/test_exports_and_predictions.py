@@ -8,6 +8,7 @@ import pytest
 from courtline.operators.mlp import MLPState
 from courtline.plans import box_scores, history, modeling
 from courtline.schemas import BOX19
+from courtline.sources.csv import read_exports
 
 from .builders import box_rows
 
@@ -26,6 +27,17 @@ def test_exports_are_stacked_by_name(spark, scratch):
                    (3, "b.csv", 6, 1.0, 0.0, 0.0), (4, "b.csv", 6, 0.0, 0.0, 0.0)]
 
 
+def test_many_exports_are_read_in_one_scan_per_header(spark, scratch):
+    # Made-up exports with three different headers.
+    os.mkdir(f"{scratch}/many")
+    for i in range(60):
+        with open(f"{scratch}/many/{i} x+y%.csv", "w") as f:
+            f.write(["id,pts\n", "pts,id\n", "id\n"][i % 3] + (f"{i},{i}\n" if i % 3 < 2 else f"{i}\n"))
+    rows = read_exports(spark, f"{scratch}/many", ["id", "pts"])
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
+    assert sorted((int(r["id"]), r["pts"], r["source_file"]) for r in rows.collect()) == [(i, None if i % 3 == 2 else str(i), f"{i} x+y%.csv") for i in range(60)]
+
+
 def test_prior_minutes_by_the_clock(spark):
     box = box_rows(spark, [{"id": i, "game_id": i, "player_id": 1, "game_date": f"2020-01-0{i}", "min": m}
                            for i, m in ((1, "30:30"), (2, "10"), (3, None))])
