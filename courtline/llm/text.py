@@ -21,7 +21,7 @@ from courtline.session import new_work_path
 SPACE = r"[\x20\x09-\x0D]+"
 
 SLICE_BYTES = 8 << 20
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 96 << 20
 LARGE_GROUPS = 10_000
 
 
