@@ -235,7 +235,7 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
 
     def counted(work: Callable) -> DataFrame:
         runs = texts.mapInArrow(work, "lang string, words int, phrase string, n long")
-        sums = runs.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+        sums = runs.repartition("lang", "words", "phrase").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
         return materialized(sums.where((F.col("n") >= least) | (F.col("words") == 0)), "phrase-counts")
 
     short = counted(_counter(2, 0, max_phrases))
