@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +85,28 @@ def test_perfect_hash_is_minimal():
     assert table.find(b"missing") == -1
 
 
+def library_ids(file: str, text: str | None) -> np.ndarray:
+    """Ids of a text by the tokenizers library, then the end id."""
+    library = Tokenizer.from_file(f"{TOKENIZERS}/{file}")
+    library.encode_special_tokens = True
+    return np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], np.uint32)
+
+
+def test_packing_leaves_little_padding():
+    draw = random.Random(1)
+    counts = collections.Counter(min(4096, int(draw.lognormvariate(6, 1.2)) + 1) for _ in range(20_000))
+    placed = packing.pack_histogram(counts, 4096)
+    sequences = max(first + number for _, _, first, number, _ in placed)
+    assert sum(k * n for k, n in counts.items()) > 0.98 * 4096 * sequences
+
+
 def test_packing_holds_every_id_once(docs, none):
     path = f"{TOKENIZERS}/word_bpe_49k.json"
     rows = packing.pack_documents(docs, path).collect()
+    expected = {i: library_ids("word_bpe_49k.json", t) for i, t in [*enumerate(ODD), (None, "no id")]}
+    for r in rows:
+        own = expected[r.doc_id]
+        assert r.doc_tokens == len(own) and r.ids_crc32 == zlib.crc32(own[r.start:r.start + r.length].astype("<u4").tobytes())
     sequences, pieces = collections.defaultdict(list), collections.defaultdict(int)
     for r in rows:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -106,6 +126,9 @@ def test_token_files(spark, docs, none):
     rows = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [None, *sorted([*range(len(ODD)), 11])]
     assert all(a.start + a.n_tokens == b.start for a, b in zip(rows, rows[1:]))
+    for r in rows:
+        own = library_ids("byte_bpe_50k.json", "no id" if r.doc_id is None else ODD[r.doc_id])
+        assert r.n_tokens == len(own) and r.ids_crc32 == zlib.crc32(own.astype("<u4").tobytes())
     first = token_files.TokenFile(files.orderBy("part").first().path)
     assert first.ids(0)[-1] == token_files.END_ID
     empty = token_files.write_token_files(none, f"{TOKENIZERS}/byte_bpe_50k.json", new_work_path(spark, "test-token-files"))
@@ -269,6 +292,18 @@ def test_classifiers_learn_from_few_rows(spark, none):
     assert toxicity.score_toxicity(odd, toxicity.fit_toxicity_model(none, labels, trained)).count() == 4
 
 
+def test_language_tables_match_a_plain_convolution():
+    model = language_id.ByteConvolution(["a", "b", "c"])
+    rows = np.random.default_rng(0).integers(0, 256, (7, language_id.WINDOW)).astype(np.uint8)
+    strongest = []
+    for width in language_id.WIDTHS:
+        kernel = model.p[f"filter{width}"]
+        responses = [model.p["bytes"][rows[:, i:i + width]].reshape(7, -1) @ kernel for i in range(language_id.WINDOW - width + 1)]
+        strongest.append(np.max(responses, axis=0))
+    plain = np.tanh(np.hstack(strongest)) @ model.p["out"] + model.p["bias"]
+    assert model.scores(model.tables(), rows) == pytest.approx(plain, abs=1e-5)
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, sentence(5), "fi" if i in (700, 1900) else "en") for i in range(3000)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
