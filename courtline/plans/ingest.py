@@ -101,9 +101,12 @@ GAMES_COLUMNS = [
 
 
 def games_ingest(game_fetches: DataFrame) -> DataFrame:
-    """One flat row per game record of the usable, latest fetch of each page, with its row index."""
+    """One flat row per game record of the usable, latest fetch of each page, with its row index.
+
+    The flat rows are written once, as the index is counted from them too.
+    """
     records = explode_records(latest_usable_per_page(game_fetches, "games"))
-    return with_row_index(flat_game_records(records)).select(*GAMES_COLUMNS)
+    return with_row_index(checkpointed(flat_game_records(records))).select(*GAMES_COLUMNS)
 
 
 def run_games_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -215,11 +218,11 @@ def run_page_coverage_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantined_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
     """Every fetch that cannot be used, with its reason and whether a later usable fetch replaced it.
 
-    Records are dropped right after parsing, so only fetch metadata moves. The
+    Records are dropped right after parsing, and only fetch metadata is written and moves. The
     latest usable fetch time per page is an aggregation (combined per task
     before the shuffle), joined back to the unusable fetches.
     """
-    meta = parse_fetches(fetches, endpoint).select(*["fetch_id", "crawl_id", "page", "fetched_at", "http_status"], "reason", "usable")
+    meta = checkpointed(parse_fetches(fetches, endpoint).select("fetch_id", "crawl_id", "page", "fetched_at", "http_status", "reason", "usable"))
     last_good = meta.filter("usable").groupBy("crawl_id", "page").agg(F.max("fetched_at").alias("_last_good"))
     return (
         meta.filter(~F.col("usable"))
