@@ -30,9 +30,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from courtline.llm.text import SLICE_BYTES, materialized, mix, read_documents, slices, text_bytes
+from courtline.llm.text import SLICE_BYTES, materialized, mix, read_documents, slices, text_bytes, word_hashes
 
 LONGEST = 5
 LEAST_COUNT = 100
@@ -153,13 +152,9 @@ def _run(language: str | None, trie: PhraseTrie, words: list[bytes], width: int,
                 ["lang", "words", "phrase", "n"])
 
 
-def _hashes(words: Iterable[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
-
-
 def _pair_hashes(language: str, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each pair from the hashes of its words."""
-    return mix(mix(left ^ _hashes([language.encode()])) + right)
+    return mix(mix(left ^ word_hashes([language.encode()])) + right)
 
 
 def _filter_places(hashes: np.ndarray) -> list[np.ndarray]:
@@ -185,7 +180,7 @@ def _counter(width: int, shortest: int, max_phrases: int, shared=None) -> Callab
                 words, at = _word_ids([t for t, own in zip(texts, languages == language) if own])
                 linked = np.append((at[:-1] >= 0) & (at[1:] >= 0), False)
                 if shared is not None:
-                    hashes = _hashes([*words, b""])
+                    hashes = word_hashes([*words, b""])
                     for place in _filter_places(_pair_hashes(language, hashes[at[:-1]], hashes[at[1:]])):
                         linked[:-1] &= (shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
                 own = np.array([places.setdefault(w, len(places) + 1) for w in words] + [0], np.int64)
@@ -207,7 +202,7 @@ def _filter_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for language in pc.unique(batch.column("lang")).to_pylist():
             pairs = batch.filter(pc.equal(batch.column("lang"), language)).column("phrase").to_pylist()
             left, right = zip(*(p.encode().split(b" ") for p in pairs))
-            at = np.unique(np.concatenate(_filter_places(_pair_hashes(language, _hashes(left), _hashes(right)))))
+            at = np.unique(np.concatenate(_filter_places(_pair_hashes(language, word_hashes(left), word_hashes(right)))))
             yield pa.RecordBatch.from_arrays([pa.array(at // SEGMENT), pa.array(at % SEGMENT)], ["segment", "at"])
 
 

@@ -21,7 +21,7 @@ from courtline.session import new_work_path
 SPACE = r"[\x20\x09-\x0D]+"
 
 SLICE_BYTES = 8 << 20
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 128 << 20
 LARGE_GROUPS = 10_000
 
 
@@ -118,12 +118,9 @@ def _entry_bytes(entry: tuple) -> int:
     return getsizeof(entry[0]) + getsizeof(entry[1]) + 100
 
 
-_WORD_HASHES = BoundedCache(xxhash.xxh3_64_intdigest)
-
-
-def word_hashes(words: list[bytes]) -> np.ndarray:
+def word_hashes(words: Iterable[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter(map(_WORD_HASHES.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
