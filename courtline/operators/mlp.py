@@ -1,25 +1,32 @@
-"""A one-hidden-layer regressor trained data-parallel on Spark.
+"""A one-hidden-layer regressor trained by a fixed number of Spark tasks.
 
 Model: Linear(d, hidden) -> ReLU -> Linear(hidden, 1), mean squared error,
-Adam (Kingma and Ba, 2015). Training runs in epochs. In each epoch every
-task of a `mapInPandas` over the training table starts from the broadcast
-weights and Adam moments, visits its rows in a seeded shuffled order in
-mini-batches, and emits its updated parameters weighted by its row count.
-A Spark aggregation averages them (federated averaging, McMahan et al.,
-2017), so only the parameter vectors reach the driver, never the rows.
-
-The NumPy code below is the per-task kernel; Spark partitions the rows and
-combines the results.
+Adam (Kingma and Ba, 2015). Each epoch is one barrier stage: its tasks run
+side by side, stream their rows in mini-batches in a new seeded order, and
+average weights and Adam moments every `sync_every` mini-batches and at the
+end of the epoch (local SGD, Stich, 2019). The number of workers is a
+parameter; it does not follow the number of rows or files. Workers hold one
+Arrow batch of rows at a time, and only parameter vectors travel between
+them. Spark takes about a second for each exchange within a stage, so the
+default leaves some 64,000 rows a worker between two.
+
+A barrier stage needs `workers` free task slots at once, and Spark does not
+run it with dynamic allocation. When an executor is lost, Spark repeats the
+epoch's stage from the weights before it.
 """
 
 from __future__ import annotations
 
+import base64
 import sys
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+from pyspark import BarrierTaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +35,8 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+WORKERS = 4
+SYNC_EVERY = 1000
 
 
 @dataclass
@@ -88,89 +96,94 @@ def _grad(state: MLPState, w: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple
     return loss, np.concatenate([g_w1.ravel(), g_b1, g_w2, [g_b2]])
 
 
-def shuffled_order(keys: np.ndarray, seed: int, epoch: int) -> np.ndarray:
-    """A seeded permutation from each row's 64-bit key, so it does not depend on row arrival order."""
-    with np.errstate(over="ignore"):
-        z = keys.astype(np.uint64) ^ (np.uint64(seed) * GOLDEN + np.uint64(epoch + 1) * np.uint64(0xBF58476D1CE4E5B9))
-        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        z = z ^ (z >> np.uint64(31))
-    return np.lexsort((keys, z))
-
-
-def train_shard(state: MLPState, x: np.ndarray, y: np.ndarray, keys: np.ndarray, lr: float, batch: int,
-                seed: int, epoch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, float, int]:
-    """One epoch of mini-batch Adam over one task's rows; returns (w, m, v, steps, loss sum, batches)."""
-    w, m, v = state.w.copy(), state.m.copy(), state.v.copy()
-    t = state.step
-    order = shuffled_order(keys, seed, epoch)
-    loss_sum, batches = 0.0, 0
-    for start in range(0, len(order), batch):
-        idx = order[start: start + batch]
-        loss, g = _grad(state, w, x[idx], y[idx])
-        t += 1
-        m = BETA1 * m + (1 - BETA1) * g
-        v = BETA2 * v + (1 - BETA2) * g * g
-        m_hat = m / (1 - BETA1 ** t)
-        v_hat = v / (1 - BETA2 ** t)
-        w = w - lr * m_hat / (np.sqrt(v_hat) + EPS)
-        loss_sum += loss
-        batches += 1
-    return w, m, v, t - state.step, loss_sum, batches
-
-
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("idx", T.IntegerType()),
-    T.StructField("value", T.DoubleType()), T.StructField("rows", T.LongType()),
-])
-
-
-def _epoch_job(table: DataFrame, state: MLPState, lr: float, batch: int, seed: int, epoch: int) -> DataFrame:
-    sc = table.sparkSession.sparkContext
-    shared = sc.broadcast(asdict(state))
-
-    def run(batches):
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        y = pdf["target"].to_numpy(dtype=np.float64)
-        keys = pdf["key"].to_numpy(dtype=np.int64)
-        st = MLPState(**shared.value)
-        w, m, v, steps, loss_sum, n_batches = train_shard(st, x, y, keys, lr, batch, seed, epoch)
-        n = len(y)
-        idx = np.arange(len(w), dtype=np.int32)
-        frames = [pd.DataFrame({"kind": k, "idx": idx, "value": arr * n, "rows": n}) for k, arr in
-                  (("w", w), ("m", m), ("v", v))]
-        frames.append(pd.DataFrame({"kind": ["steps", "loss", "batches"], "idx": [-1, -1, -1],
-                                    "value": [float(steps * n), loss_sum, float(n_batches)], "rows": [n, n, n]}))
-        yield pd.concat(frames, ignore_index=True)
-
-    return table.select("features", "target", "key").mapInPandas(run, PARTIAL_SCHEMA)
+def adam_step(state: MLPState, x: np.ndarray, y: np.ndarray, lr: float) -> float:
+    """Update the state by one mini-batch; returns its loss before the update."""
+    loss, g = _grad(state, state.w, x, y)
+    state.step += 1
+    state.m = BETA1 * state.m + (1 - BETA1) * g
+    state.v = BETA2 * state.v + (1 - BETA2) * g * g
+    m_hat = state.m / (1 - BETA1 ** state.step)
+    v_hat = state.v / (1 - BETA2 ** state.step)
+    state.w = state.w - lr * m_hat / (np.sqrt(v_hat) + EPS)
+    return loss
+
+
+def mini_batches(batches: Iterable[pa.RecordBatch], d: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(features, target) arrays of `size` rows each, across Arrow batches; the last one may be shorter."""
+    x, y = np.empty((0, d)), np.empty(0)
+    for batch in batches:
+        new_x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), d)
+        x = np.concatenate([x, new_x])
+        y = np.concatenate([y, batch.column("target").to_numpy(zero_copy_only=False)])
+        whole = len(y) - len(y) % size
+        for start in range(0, whole, size):
+            yield x[start: start + size], y[start: start + size]
+        x, y = x[whole:], y[whole:]
+    if len(y):
+        yield x, y
+
+
+def pack(state: MLPState, steps: int) -> np.ndarray:
+    return np.concatenate([[steps, state.step], state.w, state.m, state.v])
+
+
+def average(state: MLPState, packed: list[np.ndarray]) -> MLPState:
+    """The mean of packed states, weighted by their steps since the last one; `state` itself if none took any."""
+    everyone = np.stack(packed)
+    weights = everyone[:, 0]
+    if not weights.any():
+        return state
+    w, m, v = np.split(np.average(everyone[:, 2:], axis=0, weights=weights), 3)
+    return MLPState(state.d, state.h, w, m, v, int(everyone[:, 1].max()))
+
+
+def _exchange(task: BarrierTaskContext, state: MLPState, steps: int) -> MLPState:
+    texts = task.allGather(base64.b64encode(pack(state, steps).tobytes()).decode())
+    return average(state, [np.frombuffer(base64.b64decode(text)) for text in texts])
+
+
+WORKER_SCHEMA = "worker int, loss double, batches long, packed array<double>"
+
+
+def _epoch_job(table: DataFrame, state: MLPState, lr: float, batch: int, seed: int, epoch: int, workers: int,
+               exchanges: int, sync_every: int) -> DataFrame:
+    """One row per worker: its losses and the state it ends the epoch with."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, todo = BarrierTaskContext.get(), mini_batches(batches, state.d, batch)
+        own, loss, count = MLPState(**vars(state)), 0.0, 0
+        for turn in range(exchanges + 1):
+            steps = 0
+            for x, y in islice(todo, sync_every if turn < exchanges else None):
+                loss += adam_step(own, x, y, lr)
+                steps += 1
+            count += steps
+            if turn < exchanges:
+                own = _exchange(task, own, steps)
+        yield pa.RecordBatch.from_pydict({
+            "worker": pa.array([task.partitionId()], pa.int32()), "loss": [loss], "batches": pa.array([count], pa.int64()),
+            "packed": pa.array([pack(own, steps)], pa.list_(pa.float64()))})
+
+    order = F.xxhash64("key", F.lit(seed), F.lit(epoch))
+    return table.select("features", "target", "key").repartition(workers, "key").sortWithinPartitions(order, "key") \
+        .mapInArrow(run, WORKER_SCHEMA, barrier=True)
 
 
 def train(spark: SparkSession, table_path: str, d: int, hidden: int = 64, epochs: int = 10, batch: int = 64,
-          lr: float = 1e-3, seed: int = 42) -> tuple[MLPState, list[float]]:
+          lr: float = 1e-3, seed: int = 42, workers: int = WORKERS,
+          sync_every: int = SYNC_EVERY) -> tuple[MLPState, list[float]]:
     """Train on a persisted table with columns features array<double>, target double, key bigint.
 
-    Returns the averaged model and the per-epoch loss (mean of all mini-batch losses of the epoch).
+    Returns the model and the per-epoch loss (mean of all mini-batch losses of
+    the epoch). A table without rows leaves the first weights and no losses.
     """
-    state = MLPState.init(d, hidden, seed)
-    losses = []
-    for epoch in range(epochs):
-        table = spark.read.parquet(table_path)
-        partial = _epoch_job(table, state, lr, batch, seed, epoch)
-        rows = partial.groupBy("kind", "idx").agg(F.sum("value").alias("value"), F.sum("rows").alias("rows")).collect()
-        by_kind: dict[str, dict[int, tuple[float, int]]] = {}
-        for r in rows:
-            by_kind.setdefault(r["kind"], {})[r["idx"]] = (r["value"], r["rows"])
-        total = by_kind["w"][0][1]
-        size = len(state.w)
-        vec = {k: np.array([by_kind[k][i][0] for i in range(size)]) / total for k in ("w", "m", "v")}
-        steps = int(round(by_kind["steps"][-1][0] / total))
-        state = MLPState(d, hidden, vec["w"], vec["m"], vec["v"], state.step + steps)
-        losses.append(by_kind["loss"][-1][0] / by_kind["batches"][-1][0])
+    state, losses, table = MLPState.init(d, hidden, seed), [], spark.read.parquet(table_path)
+    n = table.count()
+    exchanges = n // (workers * batch * sync_every)
+    for epoch in range(epochs if n else 0):
+        job = _epoch_job(table, state, lr, batch, seed, epoch, workers, exchanges, sync_every)
+        rows = sorted(job.collect(), key=lambda r: r["worker"])
+        state = average(state, [np.array(r["packed"]) for r in rows])
+        losses.append(sum(r["loss"] for r in rows) / sum(r["batches"] for r in rows))
     return state, losses
 
 

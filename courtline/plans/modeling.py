@@ -2,15 +2,14 @@
 
 The regressor predicts a line's (per-file scaled) points from 19 box-score
 measures, z-scored with parameters fitted over all rows; points is one of
-its own features, as in the draft model it rebuilds. Training is
-data-parallel (`operators.mlp`); the prepared rows are written once to the
+its own features, as in the draft model it rebuilds. A fixed number of tasks
+trains it together (`operators.mlp`); the prepared rows are written once to the
 shared folder, so each epoch re-reads a table instead of recomputing the
 cleaning, and a lost executor only re-reads its files.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,6 @@ from courtline.sources import tables
 
 IDENTITY = CONTENT + PLACE
 TARGET = "pts"
-ROWS_PER_SHARD = 20_000
 TEAM_FEATURES = [
     "home_seasonal_win_percentage", "visitor_seasonal_win_percentage", "home_in_playoff_hunt",
     "visitor_in_playoff_hunt", "is_playoff", "late_season_weight", "late_playoff_weight",
@@ -73,13 +71,9 @@ class TrainedModel:
     prepared_path: str
 
 
-def _shards(n: int, rows_per_shard: int) -> int:
-    return max(1, math.ceil(n / rows_per_shard))
-
-
 def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], standardize: list[str] | None = None,
                   seed: int = 42, epochs: int = 10, hidden: int = 64, batch: int = 64, lr: float = 1e-3,
-                  rows_per_shard: int = ROWS_PER_SHARD, fit_scaler_on_train: bool = False) -> TrainedModel:
+                  workers: int = mlp.WORKERS, fit_scaler_on_train: bool = False) -> TrainedModel:
     """Write the rows once, z-score `standardize`, split 80/20, train, score and summarize.
 
     The scaler is fitted over all rows by default, as the draft model did;
@@ -100,10 +94,9 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     prepared = scaled.select(F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
                              "target", "key", "id", "source_file", *IDENTITY, side.alias("side"))
     n_train, n_test = cut.n - cut.n_test, cut.n_test
-    prepared.filter(F.col("side") == "train").drop("side") \
-        .repartition(_shards(n_train, rows_per_shard), "key").write.parquet(f"{path}/train")
+    prepared.filter(F.col("side") == "train").drop("side").write.parquet(f"{path}/train")
     prepared.filter(F.col("side") == "test").drop("side").write.parquet(f"{path}/test")
-    state, losses = mlp.train(spark, f"{path}/train", len(features), hidden, epochs, batch, lr, seed)
+    state, losses = mlp.train(spark, f"{path}/train", len(features), hidden, epochs, batch, lr, seed, workers)
     train_mean = spark.read.parquet(f"{path}/train").agg(F.avg("target")).first()[0]
     scored = spark.read.parquet(f"{path}/test").withColumn("prediction", mlp.predict_column(state)("features"))
     errors = scored.agg(

@@ -105,6 +105,42 @@ def test_training_lowers_loss(spark, scratch):
     assert np.allclose(mlp.predict(restored, x), pred)
 
 
+def test_training_does_not_depend_on_files_and_comes_close_to_one_worker(spark, scratch):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(4000, 3))
+    y = np.maximum(x[:, 0], 0) - 0.5 * x[:, 1] + rng.normal(scale=0.1, size=len(x))
+    rows = [([float(v) for v in x[i]], float(y[i]), i) for i in range(3000)]
+    table = spark.createDataFrame(rows, "features array<double>, target double, key bigint")
+    errors, models = {}, {}
+    for name, files, workers in (("few", 1, 4), ("many", 23, 4), ("one", 1, 1)):
+        table.repartition(files).write.parquet(f"{scratch}/{name}")
+        state, _ = mlp.train(spark, f"{scratch}/{name}", 3, hidden=16, epochs=6, batch=16, lr=0.01, workers=workers,
+                              sync_every=30 if workers > 1 else 1000)
+        models[name], errors[name] = state, np.mean((mlp.predict(state, x[3000:]) - y[3000:]) ** 2)
+    assert np.array_equal(models["few"].w, models["many"].w)
+    assert errors["few"] < 1.2 * errors["one"] < 0.03
+
+
+def test_one_worker_takes_the_steps_of_a_plain_loop(spark, scratch):
+    rng = np.random.default_rng(3)
+    rows = [([float(v) for v in rng.normal(size=2)], float(rng.normal()), i) for i in range(101)]
+    table = spark.createDataFrame(rows, "features array<double>, target double, key bigint")
+    table.write.parquet(f"{scratch}/rows")
+    plain = mlp.MLPState.init(2, 4, 42)
+    ordered = table.orderBy(F.xxhash64("key", F.lit(42), F.lit(0))).collect()
+    for start in range(0, 101, 8):
+        part = ordered[start:start + 8]
+        mlp.adam_step(plain, np.array([r.features for r in part]), np.array([r.target for r in part]), 1e-3)
+    state, _ = mlp.train(spark, f"{scratch}/rows", 2, hidden=4, epochs=1, batch=8, workers=1)
+    assert state.step == plain.step == 13 and np.allclose(state.w, plain.w)
+
+
+def test_training_without_rows(spark, scratch):
+    spark.createDataFrame([], "features array<double>, target double, key bigint").write.parquet(f"{scratch}/none")
+    state, losses = mlp.train(spark, f"{scratch}/none", 2, hidden=4, epochs=2)
+    assert losses == [] and np.array_equal(state.w, mlp.MLPState.init(2, 4, 42).w)
+
+
 def test_running_sums_keep_rows_without_key_or_date(spark):
     rows = [(1, "2020-01-05", 2), (1, "2020-02-01", 3), (1, None, 5), (None, "2020-01-05", 7), (1, "2020-02-03", None)]
     df = spark.createDataFrame(rows, "team long, day string, n long").withColumn("day", F.col("day").cast("timestamp"))
