@@ -1,23 +1,27 @@
 """Streaming jobs over landed page fetches.
 
-Each `start_*` function starts a streaming query reading fetch files from a
-landing folder and maintaining tables under `out_dir`; the matching
-`*_table` function reads the current table. All state lives in the query's
-checkpoint (`<out_dir>/_checkpoints/...`) and in the change tables, so a
-query stopped at any point and started again with the same folders resumes
-where it stopped.
-
-* box-score pages by page: the latest usable fetch of each (crawl_id, page),
-  compared per micro-batch against a small page index;
-* box-score records by id: the latest version of each record, with the team
-  points per game and the pre-game player averages that depend on them;
-* game records by id, with season standings that drop a game's older record
-  when a newer one arrives;
+Each `start_*` function starts a streaming query that reads fetch files from
+a landing folder and keeps the latest version of every page, record or game
+as its state. The matching `*_table` functions read the state of the last
+committed batch and compute their table from it.
+
+The state is in Spark's RocksDB store: on the executors' disks while a query
+runs, with every commit saved under `<out_dir>/_checkpoints/<name>`. A query
+stopped at any point, or one that lost an executor, resumes from there, and a
+batch that is repeated counts once. Reading costs as much as there are keys,
+however many batches have run. Keys never expire, since any page may be
+fetched again.
+
+* box-score pages by (crawl_id, page): the latest usable fetch of each;
+* box-score records by id, with team points per game and pre-game averages;
+* game records by id, with season standings;
 * page coverage of every crawl of the three endpoints.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,42 +33,17 @@ from courtline.plans.games import season_standings
 from courtline.plans.history import prior_averages
 from courtline.plans.ingest import coverage_from_page_stats, flat_game_records, page_stats
 from courtline.sources.pages import explode_records, parse_fetches
-from courtline.streaming.changes import DEFAULT_BUCKETS, ChangeTable, SnapshotTable
 
 FETCH_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()), T.StructField("crawl_id", T.LongType()),
     T.StructField("page", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
     T.StructField("http_status", T.IntegerType()), T.StructField("body", T.StringType()),
 ])
-
-L, D, S, TS = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType()
-
-
-def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields])
-
-
-PAGE_ROWS = _schema(("crawl_id", L), ("page", L), ("pos", T.IntegerType()), ("fetch_id", L), ("id", L),
-                    ("game_id", L), ("player_id", L), ("pts", D), ("min", S))
-PAGE_MARKS = _schema(("crawl_id", L), ("page", L), ("fetch_id", L))
-PAGE_INDEX = _schema(("crawl_id", L), ("page", L), ("fetched_at", TS), ("fetch_id", L))
-RECORDS = _schema(("id", L), ("fetch_id", L), ("game_id", L), ("player_id", L), ("team_id", L), ("pts", D),
-                  ("min", S), ("versions", L), ("game_date", TS), ("reb", D), ("ast", D))
-TEAM_POINTS = _schema(("game_id", L), ("team_id", L), ("lines", L), ("points", D), ("players", L))
-PRIOR = _schema(("player_id", L), ("game_id", L), ("prior_rows", L), ("avg_pts", D), ("avg_reb", D),
-                ("avg_ast", D), ("avg_min", D))
-GAMES = _schema(("id", L), ("date", TS), ("season", L), ("status", S), ("home_team_id", L),
-                ("visitor_team_id", L), ("home_team_score", L), ("visitor_team_score", L),
-                ("postseason", T.BooleanType()), ("records", L))
-STANDINGS = _schema(("season", L), ("team_id", L), ("games", L), ("wins", L), ("losses", L),
-                    ("points_for", L), ("points_against", L))
-GAMES_BY_SEASON = T.StructType(GAMES.fields + [T.StructField("deleted", T.BooleanType())])
-PAGE_STATS = _schema(("endpoint", S), ("crawl_id", L), ("page", L), ("fetches", L), ("failed", L),
-                     ("present", T.IntegerType()), ("page_total", L))
-
-
-# Every this many micro-batches, the keyed change tables are compacted into snapshots.
-COMPACT_EVERY = 20
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+GAME_COLUMNS = ["date", "season", "status", "home_team_id", "visitor_team_id", "home_team_score", "visitor_team_score", "postseason"]
 
 
 def fetch_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,138 +53,62 @@ def fetch_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.parquet(landing_dir)
 
 
-def _start(df: DataFrame, name: str, out_dir: str, handler, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").foreachBatch(handler) \
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _start(grouped: DataFrame, name: str, out_dir: str, available_now: bool) -> StreamingQuery:
+    """Run an aggregation for its state alone; the rows of each batch need no sink."""
+    for key, value in STATE_STORE.items():
+        grouped.sparkSession.conf.set(key, value)
+    writer = grouped.writeStream.format("noop").outputMode("update").option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
+def _state(spark: SparkSession, name: str, out_dir: str, columns: list[str]) -> DataFrame:
+    """Keys, then aggregates in the order the query states them, as of the last committed batch."""
+    return spark.read.format("statestore").load(f"{out_dir}/_checkpoints/{name}").select("key.*", "value.*").toDF(*columns)
 
 
 # ---------------------------------------------------------------- box-score pages by page
 
 def start_box_score_pages(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
-    """Keep, per (crawl_id, page), the records of its latest usable fetch (latest fetched_at, then fetch_id).
-
-    The stream itself keeps no state: each micro-batch picks its best fetch per
-    page and compares it with the page index (one small row per page: the
-    winning fetch), reading only the index buckets of the pages it touched.
-    Only pages whose new fetch is newer are written, so the records are stored
-    once, in the output table, never in the state store.
-    """
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep, per (crawl_id, page), the records of its latest usable fetch (latest fetched_at, then fetch_id)."""
     usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "stats").filter("usable")
-    rows = ChangeTable(f"{out_dir}/page_rows", PAGE_ROWS)
-    index = ChangeTable(f"{out_dir}/page_index", PAGE_INDEX, bucket_key="page", buckets=buckets,
-                        keys=["crawl_id", "page"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        best = batch.groupBy("crawl_id", "page").agg(
-            F.max_by(F.struct("fetched_at", "fetch_id", "data"), F.struct("fetched_at", "fetch_id")).alias("w")) \
-            .select("crawl_id", "page", "w.*").persist()
-        touched = best.select("crawl_id", "page")
-        current = index.latest_rows(spark, ["crawl_id", "page"], buckets=index.touched_buckets(best.select("page")),
-                                    before_batch=batch_id).join(touched, ["crawl_id", "page"], "left_semi")
-        cur = current.select("crawl_id", "page", F.struct(F.col("fetched_at"), F.col("fetch_id")).alias("_cur"))
-        newer = best.join(cur, ["crawl_id", "page"], "left") \
-            .filter(F.col("_cur").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_cur"))).drop("_cur")
-        newer = newer.persist()
-        index.append(newer.select(*PAGE_INDEX.fieldNames()), batch_id)
-        exploded = explode_records(newer, keep=["crawl_id", "page", "fetch_id"]).select(
-            "crawl_id", "page", "pos", "fetch_id", F.col("record.id").alias("id"),
-            F.col("record.game.id").alias("game_id"), F.col("record.player.id").alias("player_id"),
-            F.col("record.pts").alias("pts"), F.col("record.min").alias("min"))
-        rows.append(exploded, batch_id)
-        newer.unpersist()
-        best.unpersist()
-
-    writer = usable.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out_dir}/_checkpoints/box_score_pages")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    records = F.transform("data", lambda r: F.struct(
+        r["id"].alias("id"), r["game"]["id"].alias("game_id"), r["player"]["id"].alias("player_id"),
+        r["pts"].alias("pts"), r["min"].alias("min")))
+    latest = usable.groupBy("crawl_id", "page").agg(F.max(F.struct("fetched_at", "fetch_id", records.alias("data"))))
+    return _start(latest, "box_score_pages", out_dir, available_now)
 
 
 def box_score_pages_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows of the latest written version of every page."""
-    marks = ChangeTable(f"{out_dir}/page_index", PAGE_INDEX, bucket_key="page").read(spark)
-    last = marks.groupBy("crawl_id", "page").agg(F.max("batch").alias("batch"))
-    rows = ChangeTable(f"{out_dir}/page_rows", PAGE_ROWS).read(spark)
-    return rows.join(last, ["crawl_id", "page", "batch"], "left_semi").drop("batch")
+    """One row per record of the latest usable fetch of every page."""
+    pages = _state(spark, "box_score_pages", out_dir, ["crawl_id", "page", "latest"]).select("crawl_id", "page", "latest.*")
+    return explode_records(pages, keep=["crawl_id", "page", "fetch_id"]).select("crawl_id", "page", "pos", "fetch_id", "record.*")
 
 
 # ---------------------------------------------------------------- box-score records by id
 
-LINE_COLUMNS = ["id", "game_id", "player_id", "team_id", "game_date", "pts", "reb", "ast", "min"]
-LINES = _schema(("id", L), ("game_id", L), ("player_id", L), ("team_id", L), ("game_date", TS), ("pts", D),
-                ("reb", D), ("ast", D), ("min", S), ("deleted", T.BooleanType()))
-
-
-def _versions_and_tombstones(changed: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """New versions of the changed lines, plus a tombstone under the old `key` for lines whose key moved."""
-    fresh = changed.select(*LINE_COLUMNS, F.lit(False).alias("deleted"))
-    moved = before.join(changed.select("id", F.col(key).alias("_new")), "id") \
-        .filter(F.col(key).isNotNull() & ~F.col(key).eqNullSafe(F.col("_new")))
-    tombstones = moved.select(*[F.col(c) if c in ("id", key) else F.lit(None).cast(LINES[c].dataType).alias(c)
-                                for c in LINE_COLUMNS], F.lit(True).alias("deleted"))
-    return fresh.unionByName(tombstones)
-
+def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
+                            available_now: bool = True) -> StreamingQuery:
+    """Keep the latest version of every box-score record (latest fetch, then later place in it) and count its versions."""
+    usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "stats").filter("usable")
+    records = explode_records(usable, keep=["fetch_id", "fetched_at"])
+    version = F.struct(
+        "fetched_at", "fetch_id", "pos", F.col("record.game.id").alias("game_id"), F.col("record.player.id").alias("player_id"),
+        F.col("record.team.id").alias("team_id"), parse_utc(F.col("record.game.date")).alias("game_date"),
+        *[f"record.{c}" for c in ("pts", "reb", "ast", "min")])
+    latest = records.groupBy(F.col("record.id").alias("id")).agg(F.max(version), F.count(F.lit(1)))
+    return _start(latest, "box_score_records", out_dir, available_now)
 
-def _current_lines(spark: SparkSession, table: ChangeTable, key: str, groups: DataFrame) -> DataFrame:
-    """Current (not deleted) lines of the given key values, reading only their buckets."""
-    buckets = table.touched_buckets(groups)
-    latest = table.latest_rows(spark, ["id", key], buckets=buckets)
-    return latest.filter(~F.col("deleted")).join(groups, key, "left_semi")
 
+def current_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest version of every record, with the columns that the derived tables use."""
+    return _state(spark, "box_score_records", out_dir, ["id", "latest", "versions"]) \
+        .select("id", "latest.*", "versions").drop("fetched_at", "pos")
 
-def start_box_score_records(spark: SparkSession, landing_dir: str, out_dir: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True,
-                            buckets: int = DEFAULT_BUCKETS, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Keep the latest version of every box-score record, and the tables derived from it.
 
-    After each micro-batch, team points are recomputed for the games the batch
-    touched and pre-game averages for the players it touched (their lines
-    from every date, so an early line arriving late updates later games).
-    Lines are also kept bucketed by game and by player, so these
-    recomputations read only the buckets of the touched games and players.
-    """
-    usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "stats").filter("usable")
-    records = explode_records(usable, keep=["fetch_id", "fetched_at"]).select(
-        F.col("record.id").alias("id"), "fetch_id", "fetched_at", "pos",
-        F.struct(
-            F.col("fetch_id"), F.col("record.game.id").alias("game_id"), F.col("record.player.id").alias("player_id"),
-            F.col("record.team.id").alias("team_id"), F.col("record.pts").alias("pts"),
-            F.col("record.min").alias("min"), parse_utc(F.col("record.game.date")).alias("game_date"),
-            F.col("record.reb").alias("reb"), F.col("record.ast").alias("ast"),
-        ).alias("v"),
-    )
-    latest = records.groupBy("id").agg(
-        F.max_by("v", F.struct("fetched_at", "fetch_id", "pos")).alias("v"), F.count(F.lit(1)).alias("versions"))
-    table = ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id", buckets=buckets, keys=["id"])
-    by_game = ChangeTable(f"{out_dir}/lines_by_game", LINES, bucket_key="game_id", buckets=buckets,
-                          keys=["id", "game_id"])
-    by_player = ChangeTable(f"{out_dir}/lines_by_player", LINES, bucket_key="player_id", buckets=buckets,
-                            keys=["id", "player_id"])
-    points = SnapshotTable(f"{out_dir}/team_points", TEAM_POINTS, "game_id")
-    prior = SnapshotTable(f"{out_dir}/prior_averages", PRIOR, "player_id")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("id", "v.*", "versions").persist()
-        ids = changed.select("id")
-        before = table.latest_rows(spark, ["id"], buckets=table.touched_buckets(ids), before_batch=batch_id) \
-            .join(ids, "id", "left_semi").persist()
-        table.append(changed, batch_id)
-        by_game.append(_versions_and_tombstones(changed, before, "game_id"), batch_id)
-        by_player.append(_versions_and_tombstones(changed, before, "player_id"), batch_id)
-        games = changed.select("game_id").unionByName(before.select("game_id")).filter(F.col("game_id").isNotNull()).distinct()
-        people = changed.select("player_id").unionByName(before.select("player_id")) \
-            .filter(F.col("player_id").isNotNull()).distinct()
-        points.append(team_points(_current_lines(spark, by_game, "game_id", games)), games, batch_id)
-        prior.append(stream_prior_averages(_current_lines(spark, by_player, "player_id", people)), people, batch_id)
-        changed.unpersist()
-        before.unpersist()
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            for t in (table, by_game, by_player):
-                t.compact(spark, batch_id - 1)
-
-    return _start(latest, "box_score_records", out_dir, merge, available_now)
+def box_score_records_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return current_lines_table(spark, out_dir).select(
+        "id", "fetch_id", "game_id", "player_id", "team_id", "pts", "min", "versions")
 
 
 def team_points(lines: DataFrame) -> DataFrame:
@@ -213,84 +116,43 @@ def team_points(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("pts").alias("points"), F.countDistinct("player_id").alias("players"))
 
 
+def team_points_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Points per game and team; a record that was fetched again counts with its latest values alone."""
+    return team_points(current_lines_table(spark, out_dir))
+
+
 def stream_prior_averages(lines: DataFrame) -> DataFrame:
     values = lines.select("game_id", "player_id", "game_date",
                           nan_to_null("pts").alias("pts"), nan_to_null("reb").alias("reb"),
                           nan_to_null("ast").alias("ast"), lenient_number("min").alias("min"))
-    return prior_averages(values, ["pts", "reb", "ast", "min"])
-
-
-def box_score_records_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id").latest_rows(spark, ["id"]).select(
-        "id", "fetch_id", "game_id", "player_id", "team_id", "pts", "min", "versions")
-
-
-def current_lines_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest version of every record, with the columns the derived tables use."""
-    return ChangeTable(f"{out_dir}/records", RECORDS, bucket_key="id").latest_rows(spark, ["id"])
-
-
-def team_points_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return SnapshotTable(f"{out_dir}/team_points", TEAM_POINTS, "game_id").read(spark)
+    return prior_averages(values, ["pts", "reb", "ast", "min"]).select(
+        "game_id", "player_id", "prior_rows", "avg_pts", "avg_reb", "avg_ast", "avg_min")
 
 
 def prior_averages_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return SnapshotTable(f"{out_dir}/prior_averages", PRIOR, "player_id").read(spark).select(
-        "game_id", "player_id", "prior_rows", "avg_pts", "avg_reb", "avg_ast", "avg_min")
+    """Pre-game averages; a line that arrived late counts for every later game of its player."""
+    return stream_prior_averages(current_lines_table(spark, out_dir))
 
 
 # ---------------------------------------------------------------- games and standings
 
 def start_game_records(spark: SparkSession, landing_dir: str, out_dir: str, max_files_per_trigger: int | None = None,
-                       available_now: bool = True, buckets: int = DEFAULT_BUCKETS,
-                       compact_every: int = COMPACT_EVERY) -> StreamingQuery:
-    """Keep the current record of every game, and the standings of the seasons each batch touched.
-
-    Games are also kept bucketed by season (with a tombstone when a game's
-    season changes), so a batch re-reads only the seasons it touched.
-    """
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep the current record of every game (latest fetch, then later place in it) and count its records."""
     usable = parse_fetches(fetch_stream(spark, landing_dir, max_files_per_trigger), "games").filter("usable")
     flat = flat_game_records(explode_records(usable, keep=["crawl_id", "page", "fetch_id", "fetched_at"]))
-    fields = [c for c in GAMES.fieldNames() if c not in ("id", "records")]
-    latest = flat.groupBy("id").agg(
-        F.max_by(F.struct(*fields), F.struct("fetched_at", "fetch_id", "pos")).alias("g"),
-        F.count(F.lit(1)).alias("records"))
-    games = ChangeTable(f"{out_dir}/games", GAMES, bucket_key="id", buckets=buckets, keys=["id"])
-    by_season = ChangeTable(f"{out_dir}/games_by_season", GAMES_BY_SEASON, bucket_key="season", buckets=buckets,
-                            keys=["id", "season"])
-    standings = SnapshotTable(f"{out_dir}/standings", STANDINGS, "season")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("id", "g.*", "records").persist()
-        ids = changed.select("id")
-        before = games.latest_rows(spark, ["id"], buckets=games.touched_buckets(ids), before_batch=batch_id) \
-            .join(ids, "id", "left_semi").persist()
-        games.append(changed, batch_id)
-        moved = before.join(changed.select("id", F.col("season").alias("_new")), "id") \
-            .filter(F.col("season").isNotNull() & ~F.col("season").eqNullSafe(F.col("_new")))
-        tombstones = moved.select(*[F.col(c) if c in ("id", "season") else F.lit(None).cast(GAMES[c].dataType).alias(c)
-                                    for c in GAMES.fieldNames()], F.lit(True).alias("deleted"))
-        by_season.append(changed.withColumn("deleted", F.lit(False)).unionByName(tombstones), batch_id)
-        seasons = changed.select("season").unionByName(before.select("season")).filter(F.col("season").isNotNull()).distinct()
-        current = by_season.latest_rows(spark, ["id", "season"], buckets=by_season.touched_buckets(seasons)) \
-            .filter(~F.col("deleted")).join(seasons, "season", "left_semi")
-        finals = current.filter(F.col("status") == "Final")
-        standings.append(season_standings(finals).select(*STANDINGS.fieldNames()), seasons, batch_id)
-        changed.unpersist()
-        before.unpersist()
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            for t in (games, by_season):
-                t.compact(spark, batch_id - 1)
-
-    return _start(latest, "game_records", out_dir, merge, available_now)
+    latest = flat.groupBy("id").agg(F.max(F.struct("fetched_at", "fetch_id", "pos", *GAME_COLUMNS)), F.count(F.lit(1)))
+    return _start(latest, "game_records", out_dir, available_now)
 
 
 def current_games_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return ChangeTable(f"{out_dir}/games", GAMES, bucket_key="id").latest_rows(spark, ["id"])
+    return _state(spark, "game_records", out_dir, ["id", "latest", "records"]) \
+        .select("id", *[f"latest.{c}" for c in GAME_COLUMNS], "records")
 
 
 def standings_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return SnapshotTable(f"{out_dir}/standings", STANDINGS, "season").read(spark).select(
+    """Season standings over the games whose current record is final."""
+    return season_standings(current_games_table(spark, out_dir).filter(F.col("status") == "Final")).select(
         "team_id", "season", "games", "wins", "losses", "points_for", "points_against")
 
 
@@ -300,20 +162,11 @@ def start_page_audit(spark: SparkSession, landing_dirs: dict[str, str], out_dir:
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep per-page fetch statistics of every crawl of the endpoints given ({endpoint: landing folder})."""
     cols = ["endpoint", "crawl_id", "page", "fetch_id", "fetched_at", "usable", "total_pages"]
-    parts = [parse_fetches(fetch_stream(spark, path, max_files_per_trigger), ep).withColumn("endpoint", F.lit(ep))
-             .select(*cols) for ep, path in landing_dirs.items()]
-    stream = parts[0]
-    for part in parts[1:]:
-        stream = stream.unionByName(part)
-    per_page = page_stats(stream)
-    table = ChangeTable(f"{out_dir}/page_stats", PAGE_STATS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
-
-    return _start(per_page, "page_audit", out_dir, merge, available_now)
+    parts = [parse_fetches(fetch_stream(spark, path, max_files_per_trigger), endpoint)
+             .withColumn("endpoint", F.lit(endpoint)).select(*cols) for endpoint, path in landing_dirs.items()]
+    return _start(page_stats(reduce(DataFrame.unionByName, parts)), "page_audit", out_dir, available_now)
 
 
 def page_audit_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    per_page = ChangeTable(f"{out_dir}/page_stats", PAGE_STATS).latest_rows(spark, ["endpoint", "crawl_id", "page"])
-    return coverage_from_page_stats(per_page)
+    columns = ["endpoint", "crawl_id", "page", "fetches", "failed", "present", "page_total", "page_total_from"]
+    return coverage_from_page_stats(_state(spark, "page_audit", out_dir, columns))

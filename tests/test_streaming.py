@@ -1,11 +1,15 @@
 """Streaming jobs: after any number of landings with restarts, tables equal the batch jobs over all rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from courtline.functions.calendar import parse_utc
 from courtline.plans import games, ingest
 from courtline.sources import tables
+from courtline.sources.pages import explode_records, usable_fetches
 from courtline.streaming import jobs
 
 from .builders import body, fetches, game
@@ -35,17 +39,21 @@ def test_box_score_streams_match_batch(spark, odd, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     for _ in _land_in_slices(spark, odd, "stat_pages", landing, 3):
         jobs.start_box_score_pages(spark, landing, out, max_files_per_trigger=1).awaitTermination()
-        jobs.start_box_score_records(spark, landing, out, max_files_per_trigger=1, compact_every=2).awaitTermination()
+        jobs.start_box_score_records(spark, landing, out, max_files_per_trigger=1).awaitTermination()
     batch = ingest.box_score_ingest(tables.page_fetches(spark, odd, "stats")).select(
         "crawl_id", "page", "pos", "id", "game_id", "player_id", "pts", "min")
     _same(jobs.box_score_pages_table(spark, out).drop("fetch_id"), batch)
-    records = jobs.box_score_records_table(spark, out)
-    assert records.count() == records.select("id").distinct().count()
-    lines = jobs.current_lines_table(spark, out)
+    landed = explode_records(usable_fetches(tables.page_fetches(spark, odd, "stats"), "stats"), keep=["fetched_at", "fetch_id"])
+    newest = Window.partitionBy("record.id").orderBy(F.desc("fetched_at"), F.desc("fetch_id"), F.desc("pos"))
+    latest = landed.withColumn("_n", F.row_number().over(newest)) \
+        .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("record.id"))).filter("_n = 1")
+    lines = latest.select(
+        "record.id", "fetch_id", F.col("record.game.id").alias("game_id"), F.col("record.player.id").alias("player_id"),
+        F.col("record.team.id").alias("team_id"), "record.pts", "record.min", "versions", "record.reb", "record.ast",
+        parse_utc(F.col("record.game.date")).alias("game_date"))
+    _same(jobs.box_score_records_table(spark, out), lines.drop("reb", "ast", "game_date"))
     _same(jobs.team_points_table(spark, out), jobs.team_points(lines))
-    _same(jobs.prior_averages_table(spark, out),
-          jobs.stream_prior_averages(lines).select("game_id", "player_id", "prior_rows", "avg_pts", "avg_reb",
-                                                   "avg_ast", "avg_min"))
+    _same(jobs.prior_averages_table(spark, out), jobs.stream_prior_averages(lines))
 
 
 def test_game_and_audit_streams_match_batch(spark, odd, scratch):
@@ -55,7 +63,7 @@ def test_game_and_audit_streams_match_batch(spark, odd, scratch):
     for _ in range(2):
         for it in landed.values():
             next(it)
-        jobs.start_game_records(spark, landings["games"], out, max_files_per_trigger=1, compact_every=1).awaitTermination()
+        jobs.start_game_records(spark, landings["games"], out, max_files_per_trigger=1).awaitTermination()
         jobs.start_page_audit(spark, landings, out, max_files_per_trigger=1).awaitTermination()
     finals = games.final_games(tables.page_fetches(spark, odd, "games"))
     want = games.season_standings(finals).select("team_id", "season", "games", "wins", "losses", "points_for",
@@ -78,42 +86,28 @@ def test_late_older_fetch_changes_nothing(spark, scratch):
     assert standing == {1: 1, 2: 0}
 
 
-def test_replayed_batch_keeps_tombstones(spark, scratch):
-    """A batch run twice (as after a failure before its commit) gives the same tables as one run."""
-    out = f"{scratch}/out"
-    table = jobs.ChangeTable(f"{out}/t", jobs.GAMES, bucket_key="id", buckets=4, keys=["id"])
-    one = spark.createDataFrame([(1, None, 2020, "Final", 1, 2, 3, 4, False, 1)], jobs.GAMES)
-    two = spark.createDataFrame([(1, None, 2021, "Final", 1, 2, 5, 4, False, 2)], jobs.GAMES)
-    table.append(one, 0)
-    table.append(two, 1)
-    before_first = table.latest_rows(spark, ["id"], before_batch=1).collect()
-    table.append(two, 1)
-    before_replay = table.latest_rows(spark, ["id"], before_batch=1).collect()
-    assert before_first == before_replay and before_first[0]["season"] == 2020
-    table.compact(spark, 0)
-    assert table.latest_rows(spark, ["id"], before_batch=1).collect()[0]["season"] == 2020
-    assert table.latest_rows(spark, ["id"]).collect()[0]["season"] == 2021
-
-
-def test_committed_batch_is_not_written_twice(spark, scratch):
-    table = jobs.ChangeTable(f"{scratch}/t", jobs.PAGE_MARKS)
-    rows = spark.createDataFrame([(1, 0, 7)], jobs.PAGE_MARKS)
-    table.append(rows, 0)
-    table.append(rows, 0)
-    assert table.read(spark).count() == 1
-
-
-def test_half_committed_batch_counts_once(spark, scratch):
-    """The files of an attempt that failed before its commit are in place; the replay writes them again."""
-    table = jobs.ChangeTable(f"{scratch}/t", jobs.PAGE_INDEX, bucket_key="page", keys=["crawl_id", "page"])
-    rows = spark.createDataFrame([(1, 0, None, 7), (1, 1, None, 8)], jobs.PAGE_INDEX)
-    rows.withColumn("bucket", table.bucket_of(F.col("page"))).write.partitionBy("bucket").parquet(f"{scratch}/t/batch=0/attempt=try-1")
-    assert table.read(spark).count() == 0
-    table.append(rows, 0)
-    assert table.read(spark).count() == 2
-    table.append(rows, 1)
-    table.compact(spark, 0)
-    assert sorted(r["batch"] for r in table.read(spark).collect()) == [0, 0, 1, 1]
+def test_batch_repeated_after_a_lost_commit_counts_once(spark, scratch):
+    """The last batch's entry in the commit log is missing, as after a crash; the restart runs that batch again."""
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for fetch, score in ((1, 90), (2, 101)):
+        page = body([game(9, "2024-01-02", 1, 2, score, 99)], 1)
+        fetches(spark, [(fetch, 1, 0, 10 * fetch, 200, page)]).write.mode("append").parquet(landing)
+        jobs.start_game_records(spark, landing, out).awaitTermination()
+    commits = Path(out, "_checkpoints/game_records/commits")
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    before = jobs.current_games_table(spark, out).collect()
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+    jobs.start_game_records(spark, landing, out).awaitTermination()
+    assert jobs.current_games_table(spark, out).collect() == before
+    assert [(r["home_team_score"], r["records"]) for r in before] == [(101, 2)]
+
+
+def test_streams_over_tables_without_rows(spark, scratch):
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    spark.createDataFrame([], jobs.FETCH_SCHEMA).write.parquet(landing)
+    jobs.start_game_records(spark, landing, out).awaitTermination()
+    assert jobs.standings_table(spark, out).count() == 0
 
 
 def test_older_page_fetch_arriving_late_is_ignored(spark, scratch):
