@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.operators.materialize import checkpointed
 from courtline.plans.box_scores import clean_lines
 from courtline.plans.games import current_games
 from courtline.sources import tables
@@ -15,11 +16,12 @@ def score_reconciliation(finals: DataFrame, lines: DataFrame) -> DataFrame:
     """Final games whose reported scores differ from the points summed over their clean lines.
 
     Lines are summed per game first (one row per game), so the join with the
-    final games is between two per-game tables.
+    final games is between two per-game tables. The games are written once, as
+    both the sums and the report read them.
     """
-    games = finals.select(F.col("id").alias("game_id"), "home_team_id", "visitor_team_id",
-                          F.col("home_team_score").alias("reported_home"),
-                          F.col("visitor_team_score").alias("reported_visitor"))
+    games = checkpointed(finals.select(F.col("id").alias("game_id"), "home_team_id", "visitor_team_id",
+                                       F.col("home_team_score").alias("reported_home"),
+                                       F.col("visitor_team_score").alias("reported_visitor")))
     per_team = lines.groupBy("game_id", "team_id").agg(
         F.sum("pts").alias("points"), F.count(F.lit(1)).alias("n"),
         F.sum(F.col("pts").isNull().cast("int")).alias("no_pts"))

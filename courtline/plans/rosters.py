@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.operators.materialize import checkpointed
 from courtline.sources import tables
-from courtline.sources.pages import explode_records, usable_fetches
+from courtline.sources.pages import usable_fetches
 
 HISTORY_COLUMNS = ["player_id", "team_id", "valid_from", "valid_to", "is_current"]
 
@@ -22,13 +23,13 @@ def team_observations(player_fetches: DataFrame) -> DataFrame:
     A crawl's time is the earliest fetched_at of its usable fetches (one small
     row per crawl; adaptive execution broadcasts it when its measured size
     allows). A player listed twice in a crawl counts by the record on the
-    highest page, then the last place in it, then the latest fetch.
+    highest page, then the last place in it, then the latest fetch. The narrow
+    records are written once, so that pages are parsed once.
     """
     usable = usable_fetches(player_fetches, "players")
-    crawl_times = usable.groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_time"))
-    records = explode_records(usable, keep=["crawl_id", "page", "fetched_at"]).select(
-        "crawl_id", "page", "pos", "fetched_at", F.col("record.id").alias("player_id"),
-        F.col("record.team.id").alias("team_id"))
+    records = checkpointed(usable.select("crawl_id", "page", "fetched_at", F.posexplode_outer("data").alias("pos", "record")).select(
+        "crawl_id", "page", "pos", "fetched_at", F.col("record.id").alias("player_id"), F.col("record.team.id").alias("team_id")))
+    crawl_times = records.groupBy("crawl_id").agg(F.min("fetched_at").alias("crawl_time"))
     per_crawl = records.filter(F.col("player_id").isNotNull()).groupBy("player_id", "crawl_id").agg(
         F.max_by("team_id", F.struct("page", "pos", "fetched_at")).alias("team_id"))
     return per_crawl.join(crawl_times, "crawl_id").select("player_id", "crawl_time", "team_id")
