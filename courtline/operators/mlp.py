@@ -1,23 +1,26 @@
 """A one-hidden-layer regressor trained by a fixed number of Spark tasks.
 
 Model: Linear(d, hidden) -> ReLU -> Linear(hidden, 1), mean squared error,
-Adam (Kingma and Ba, 2015). Each epoch is one barrier stage: its tasks run
-side by side, stream their rows in mini-batches in a new seeded order, and
-average weights and Adam moments every `sync_every` mini-batches and at the
-end of the epoch (local SGD, Stich, 2019). The number of workers is a
-parameter; it does not follow the number of rows or files. Workers hold one
-Arrow batch of rows at a time, and only parameter vectors travel between
-them. Spark takes about a second for each exchange within a stage, so the
-default leaves some 64,000 rows a worker between two.
+Adam (Kingma and Ba, 2015). Rows are dealt to the workers once, in a seeded
+order, and kept on the executors' disks in blocks of `BLOCK` rows. Each epoch is
+one barrier stage: its tasks run side by side, take the rows of each block in a
+new order, and average weights and Adam moments (local SGD, Stich, 2019) at the
+end of the epoch and at most `EXCHANGES` times within it. The number of workers
+is a parameter; it does not follow the number of files, nor that of the rows,
+except that a small table has fewer, so that each takes `LEAST_STEPS` an epoch.
+Workers hold a few blocks at a time, and only parameter vectors travel between
+them. Spark takes about a second for each exchange within a stage, which is why
+their number is bounded.
 
 A barrier stage needs `workers` free task slots at once, and Spark does not
-run it with dynamic allocation. When an executor is lost, Spark repeats the
-epoch's stage from the weights before it.
+run it with dynamic allocation. When an executor is lost, Spark deals its rows
+again and repeats the epoch's stage from the weights before it.
 """
 
 from __future__ import annotations
 
 import base64
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -26,7 +29,7 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import BarrierTaskContext, cloudpickle
+from pyspark import BarrierTaskContext, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +40,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
 WORKERS = 4
 SYNC_EVERY = 1000
+EXCHANGES = 4
+LEAST_STEPS = 30
+BLOCK = 1 << 16
 
 
 @dataclass
@@ -82,45 +88,82 @@ def predict(state: MLPState, x: np.ndarray) -> np.ndarray:
 
 def _grad(state: MLPState, w: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
     w1, b1, w2, b2 = state.unpack(w)
-    z = x @ w1 + b1
-    a = np.maximum(z, 0.0)
-    out = a @ w2 + b2
-    err = out - y
-    loss = float(np.mean(err * err))
-    g_out = 2.0 * err / len(y)
-    g_w2 = a.T @ g_out
-    g_b2 = np.sum(g_out)
-    g_a = np.outer(g_out, w2) * (z > 0)
-    g_w1 = x.T @ g_a
-    g_b1 = g_a.sum(axis=0)
-    return loss, np.concatenate([g_w1.ravel(), g_b1, g_w2, [g_b2]])
+    a = x @ w1
+    a += b1
+    active = (a > 0).astype(w.dtype)
+    a *= active
+    err = a @ w2
+    err += b2 - y
+    g_out = err * (2.0 / len(y))
+    g = np.empty_like(w)
+    g_w1, g_b1, g_w2, _ = state.unpack(g)
+    np.dot(g_out, a, out=g_w2)
+    g[-1] = g_out.sum()
+    np.dot((x * g_out[:, None]).T, active, out=g_w1)
+    g_w1 *= w2
+    np.dot(g_out, active, out=g_b1)
+    g_b1 *= w2
+    return float(err @ err) / len(y), g
 
 
 def adam_step(state: MLPState, x: np.ndarray, y: np.ndarray, lr: float) -> float:
-    """Update the state by one mini-batch; returns its loss before the update."""
+    """Update the state in place by one mini-batch; returns its loss before the update."""
     loss, g = _grad(state, state.w, x, y)
     state.step += 1
-    state.m = BETA1 * state.m + (1 - BETA1) * g
-    state.v = BETA2 * state.v + (1 - BETA2) * g * g
-    m_hat = state.m / (1 - BETA1 ** state.step)
-    v_hat = state.v / (1 - BETA2 ** state.step)
-    state.w = state.w - lr * m_hat / (np.sqrt(v_hat) + EPS)
+    state.m *= BETA1
+    state.m += (1 - BETA1) * g
+    state.v *= BETA2
+    g *= g
+    g *= 1 - BETA2
+    state.v += g
+    scale = np.sqrt(state.v, out=g)
+    scale *= 1 / math.sqrt(1 - BETA2 ** state.step)
+    scale += EPS
+    np.divide(state.m, scale, out=scale)
+    scale *= lr / (1 - BETA1 ** state.step)
+    state.w -= scale
     return loss
 
 
-def mini_batches(batches: Iterable[pa.RecordBatch], d: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(features, target) arrays of `size` rows each, across Arrow batches; the last one may be shorter."""
-    x, y = np.empty((0, d)), np.empty(0)
+def _blocks(batches: Iterable[pa.RecordBatch], d: int) -> Iterator[pa.RecordBatch]:
+    """The rows as float blocks of `BLOCK` rows each, the target after the features."""
+    held, count = [], 0
     for batch in batches:
-        new_x = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), d)
-        x = np.concatenate([x, new_x])
-        y = np.concatenate([y, batch.column("target").to_numpy(zero_copy_only=False)])
-        whole = len(y) - len(y) % size
-        for start in range(0, whole, size):
-            yield x[start: start + size], y[start: start + size]
-        x, y = x[whole:], y[whole:]
-    if len(y):
-        yield x, y
+        rows = np.empty((len(batch), d + 1), np.float32)
+        rows[:, :d] = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), d)
+        rows[:, d] = batch.column("target").to_numpy(zero_copy_only=False)
+        held.append(rows)
+        count += len(rows)
+        if count >= BLOCK:
+            rows = np.concatenate(held)
+            whole = count - count % BLOCK
+            for start in range(0, whole, BLOCK):
+                yield pa.RecordBatch.from_pydict({"block": [rows[start: start + BLOCK].tobytes()]})
+            held, count = [rows[whole:]], count - whole
+    if count:
+        yield pa.RecordBatch.from_pydict({"block": [np.concatenate(held).tobytes()]})
+
+
+def mini_batches(batches: Iterable[pa.RecordBatch], d: int, size: int,
+                 rng: np.random.Generator | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(features, target) arrays of `size` rows each, across blocks; the last one may be shorter. `rng` reorders the rows of a block."""
+    rest = np.empty((0, d + 1), np.float32)
+    for batch in batches:
+        for block in batch.column("block"):
+            rows = np.frombuffer(block.as_buffer(), np.float32).reshape(-1, d + 1)
+            rows = np.concatenate([rest, rows if rng is None else rows[rng.permutation(len(rows))]])
+            x, y = np.ascontiguousarray(rows[:, :d]), rows[:, d].copy()
+            whole = len(rows) - len(rows) % size
+            for start in range(0, whole, size):
+                yield x[start: start + size], y[start: start + size]
+            rest = rows[whole:]
+    if len(rest):
+        yield rest[:, :d], rest[:, d]
+
+
+def single(state: MLPState) -> MLPState:
+    """A copy in single precision, in which workers compute."""
+    return MLPState(state.d, state.h, *(a.astype(np.float32) for a in (state.w, state.m, state.v)), state.step)
 
 
 def pack(state: MLPState, steps: int) -> np.ndarray:
@@ -145,12 +188,21 @@ def _exchange(task: BarrierTaskContext, state: MLPState, steps: int) -> MLPState
 WORKER_SCHEMA = "worker int, loss double, batches long, packed array<double>"
 
 
-def _epoch_job(table: DataFrame, state: MLPState, lr: float, batch: int, seed: int, epoch: int, workers: int,
+def _dealt(table: DataFrame, d: int, seed: int, workers: int) -> DataFrame:
+    """The rows in one partition of blocks per worker, in a seeded order that does not depend on the files."""
+    rows = table.select(F.col("features").cast("array<float>").alias("features"), F.col("target").cast("float").alias("target"), "key",
+                        F.xxhash64("key", F.lit(seed), F.lit(0)).alias("_order"))
+    return rows.repartition(workers, "key").sortWithinPartitions("_order", "key").select("features", "target") \
+        .mapInArrow(lambda batches: _blocks(batches, d), "block binary")
+
+
+def _epoch_job(blocks: DataFrame, state: MLPState, lr: float, batch: int, seed: int, epoch: int,
                exchanges: int, sync_every: int) -> DataFrame:
     """One row per worker: its losses and the state it ends the epoch with."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, todo = BarrierTaskContext.get(), mini_batches(batches, state.d, batch)
-        own, loss, count = MLPState(**vars(state)), 0.0, 0
+        task = BarrierTaskContext.get()
+        todo = mini_batches(batches, state.d, batch, np.random.default_rng([seed, epoch, task.partitionId()]) if epoch else None)
+        own, loss, count = single(state), 0.0, 0
         for turn in range(exchanges + 1):
             steps = 0
             for x, y in islice(todo, sync_every if turn < exchanges else None):
@@ -158,14 +210,19 @@ def _epoch_job(table: DataFrame, state: MLPState, lr: float, batch: int, seed: i
                 steps += 1
             count += steps
             if turn < exchanges:
-                own = _exchange(task, own, steps)
+                own = single(_exchange(task, own, steps))
         yield pa.RecordBatch.from_pydict({
             "worker": pa.array([task.partitionId()], pa.int32()), "loss": [loss], "batches": pa.array([count], pa.int64()),
             "packed": pa.array([pack(own, steps)], pa.list_(pa.float64()))})
 
-    order = F.xxhash64("key", F.lit(seed), F.lit(epoch))
-    return table.select("features", "target", "key").repartition(workers, "key").sortWithinPartitions(order, "key") \
-        .mapInArrow(run, WORKER_SCHEMA, barrier=True)
+    return blocks.mapInArrow(run, WORKER_SCHEMA, barrier=True)
+
+
+def schedule(n: int, workers: int, batch: int, sync_every: int) -> tuple[int, int, int]:
+    """Workers for `n` rows, mini-batches between two exchanges, and exchanges within an epoch (`EXCHANGES` at most)."""
+    workers = max(1, min(workers, n // (batch * LEAST_STEPS)))
+    sync_every = max(sync_every, -(-n // (workers * batch * (EXCHANGES + 1))))
+    return workers, sync_every, min(EXCHANGES, n // (workers * batch * sync_every)) if workers > 1 else 0
 
 
 def train(spark: SparkSession, table_path: str, d: int, hidden: int = 64, epochs: int = 10, batch: int = 64,
@@ -173,17 +230,29 @@ def train(spark: SparkSession, table_path: str, d: int, hidden: int = 64, epochs
           sync_every: int = SYNC_EVERY) -> tuple[MLPState, list[float]]:
     """Train on a persisted table with columns features array<double>, target double, key bigint.
 
-    Returns the model and the per-epoch loss (mean of all mini-batch losses of
-    the epoch). A table without rows leaves the first weights and no losses.
+    Workers average every `sync_every` mini-batches, or less often where that
+    would be more than `EXCHANGES` times an epoch. Returns the model and the
+    per-epoch loss (mean of all mini-batch losses of the epoch). A table without
+    rows leaves the first weights and no losses.
     """
-    state, losses, table = MLPState.init(d, hidden, seed), [], spark.read.parquet(table_path)
-    n = table.count()
-    exchanges = n // (workers * batch * sync_every)
-    for epoch in range(epochs if n else 0):
-        job = _epoch_job(table, state, lr, batch, seed, epoch, workers, exchanges, sync_every)
-        rows = sorted(job.collect(), key=lambda r: r["worker"])
-        state = average(state, [np.array(r["packed"]) for r in rows])
-        losses.append(sum(r["loss"] for r in rows) / sum(r["batches"] for r in rows))
+    return train_rows(spark.read.parquet(table_path), d, hidden, epochs, batch, lr, seed, workers, sync_every)
+
+
+def train_rows(table: DataFrame, d: int, hidden: int = 64, epochs: int = 10, batch: int = 64, lr: float = 1e-3, seed: int = 42,
+               workers: int = WORKERS, sync_every: int = SYNC_EVERY) -> tuple[MLPState, list[float]]:
+    """`train` on the rows of a DataFrame, which is read twice: to count the rows and to deal them."""
+    state, losses, n = MLPState.init(d, hidden, seed), [], table.count()
+    if not n:
+        return state, losses
+    workers, sync_every, exchanges = schedule(n, workers, batch, sync_every)
+    blocks = _dealt(table, d, seed, workers).persist(StorageLevel.DISK_ONLY)
+    try:
+        for epoch in range(epochs):
+            rows = sorted(_epoch_job(blocks, state, lr, batch, seed, epoch, exchanges, sync_every).collect(), key=lambda r: r["worker"])
+            state = average(state, [np.array(r["packed"]) for r in rows])
+            losses.append(sum(r["loss"] for r in rows) / sum(r["batches"] for r in rows))
+    finally:
+        blocks.unpersist()
     return state, losses
 
 

@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -135,6 +136,25 @@ def test_one_worker_takes_the_steps_of_a_plain_loop(spark, scratch):
     assert state.step == plain.step == 13 and np.allclose(state.w, plain.w)
 
 
+def test_exchanges_and_workers_do_not_grow_with_the_rows():
+    for n in (10**5, 10**7, 10**9):
+        workers, sync_every, exchanges = mlp.schedule(n, 4, 64, 1000)
+        assert workers == 4 and exchanges <= mlp.EXCHANGES and n / (4 * 64) < sync_every * (exchanges + 1.01)
+    assert mlp.schedule(2000, 4, 64, 1000)[0] == 1
+
+
+def test_blocks_keep_all_rows(monkeypatch):
+    monkeypatch.setattr(mlp, "BLOCK", 10)
+    rows = [pa.RecordBatch.from_pydict({"features": pa.array([[float(i), 0.5] for i in part], pa.list_(pa.float32())), "target": pa.array([float(-i) for i in part], pa.float32())})
+            for part in (range(0, 7), range(7, 33), range(33, 34))]
+    blocks = list(mlp._blocks(rows, 2))
+    for rng in (None, np.random.default_rng(1)):
+        parts = list(mlp.mini_batches(blocks, 2, 4, rng))
+        assert [len(y) for _, y in parts] == [4] * 8 + [2]
+        seen = [(x[0], -t) for xs, ys in parts for x, t in zip(xs, ys)]
+        assert sorted(seen) == [(i, i) for i in range(34)] and (seen == sorted(seen)) == (rng is None)
+
+
 def test_training_without_rows(spark, scratch):
     spark.createDataFrame([], "features array<double>, target double, key bigint").write.parquet(f"{scratch}/none")
     state, losses = mlp.train(spark, f"{scratch}/none", 2, hidden=4, epochs=2)
