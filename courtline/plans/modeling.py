@@ -19,13 +19,13 @@ from pyspark.sql import types as T
 from courtline.functions.names import first_token, name_tokens, second_token
 from courtline.operators import mlp
 from courtline.operators.joins import broadcast_if_small
+from courtline.operators.materialize import written
 from courtline.operators.scaling import apply_standard, fit_standard
 from courtline.operators.split import CONTENT, PLACE, exact_split, find_cut, row_identity, seeded_key, side_column
 from courtline.plans.box_scores import normalize_per_file
 from courtline.plans.games import current_games
 from courtline.plans.team_form import team_form_features
 from courtline.schemas import BOX19
-from courtline.session import new_work_path
 from courtline.sources import tables
 
 IDENTITY = CONTENT + PLACE
@@ -68,7 +68,7 @@ class TrainedModel:
     features: list[str]
     losses: list[float]
     summary: DataFrame
-    prepared_path: str
+    test_rows: DataFrame
 
 
 def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], standardize: list[str] | None = None,
@@ -82,23 +82,22 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     identity columns. Everything after the first write reads the written
     table, so the cleaning that produced `rows` runs once.
     """
-    path = new_work_path(spark, "prepared")
-    rows.select(*features, F.col(TARGET).cast("double").alias("target"), seeded_key(IDENTITY, seed).alias("key"),
-                "id", "source_file", *IDENTITY).write.parquet(f"{path}/rows")
-    table = spark.read.parquet(f"{path}/rows")
+    table = written(rows.select(*features, F.col(TARGET).cast("double").alias("target"), "id", "source_file", *IDENTITY), "prepared")
     cut = find_cut(table, CONTENT, seed, ties=PLACE)
     side = side_column(table, cut, CONTENT, seed, ties=PLACE)
     fit_rows = table.filter(side == "train") if fit_scaler_on_train else table
     scaler = fit_standard(fit_rows, standardize) if standardize else None
-    scaled = apply_standard(table, scaler, standardize) if standardize else table
-    prepared = scaled.select(F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
-                             "target", "key", "id", "source_file", *IDENTITY, side.alias("side"))
+    if scaler is not None:
+        scaler = spark.createDataFrame(scaler.collect(), scaler.schema)
+    sided = table.withColumn("side", side)
+    scaled = (apply_standard(sided, scaler, standardize) if standardize else sided).select(
+        F.array(*[F.col(c).cast("double") for c in features]).alias("features"),
+        "target", seeded_key(IDENTITY, seed).alias("key"), "id", "source_file", *IDENTITY, "side")
+    train, test = [scaled.filter(F.col("side") == name).drop("side") for name in ("train", "test")]
     n_train, n_test = cut.n - cut.n_test, cut.n_test
-    prepared.filter(F.col("side") == "train").drop("side").write.parquet(f"{path}/train")
-    prepared.filter(F.col("side") == "test").drop("side").write.parquet(f"{path}/test")
-    state, losses = mlp.train(spark, f"{path}/train", len(features), hidden, epochs, batch, lr, seed, workers)
-    train_mean = spark.read.parquet(f"{path}/train").agg(F.avg("target")).first()[0]
-    scored = spark.read.parquet(f"{path}/test").withColumn("prediction", mlp.predict_column(state)("features"))
+    state, losses = mlp.train_rows(train, len(features), hidden, epochs, batch, lr, seed, workers)
+    train_mean = train.agg(F.avg("target")).first()[0]
+    scored = test.withColumn("prediction", mlp.predict_column(state)("features"))
     errors = scored.agg(
         F.avg(F.pow(F.col("target") - F.col("prediction"), 2)).alias("test_mse"),
         F.avg(F.pow(F.col("target") - F.lit(train_mean), 2)).alias("baseline_mse"),
@@ -106,7 +105,7 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     summary = spark.createDataFrame(
         [(n_train + n_test, n_train, n_test, losses[-1] if losses else None, errors["test_mse"], errors["baseline_mse"])],
         SUMMARY_SCHEMA)
-    return TrainedModel(state, scaler, features, losses, summary, path)
+    return TrainedModel(state, scaler, features, losses, summary, test)
 
 
 def player_stat_model(spark: SparkSession, box: DataFrame, seed: int = 42, epochs: int = 10,
@@ -129,8 +128,7 @@ def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:
         .write.mode("errorifexists").parquet(f"{out_dir}/model/parameters")
     if model.scaler is not None:
         model.scaler.write.mode("errorifexists").parquet(f"{out_dir}/model/scaler")
-    spark.read.parquet(f"{model.prepared_path}/test") \
-        .withColumn("prediction", mlp.predict_column(model.state)("features")) \
+    model.test_rows.withColumn("prediction", mlp.predict_column(model.state)("features")) \
         .select("id", "source_file", *IDENTITY, "target", "prediction") \
         .write.mode("errorifexists").parquet(f"{out_dir}/scored_test_rows")
 
