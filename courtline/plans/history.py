@@ -5,21 +5,23 @@ the mean of that player's earlier lines (all games, repeated rows counted,
 NULL and NaN skipped). Lines on the game's own date never count, including
 the player's other lines that day.
 
-Rather than join every game to the player's whole history, lines are first
-summed per (player, date); running sums over those daily rows, excluding
-the current date, give the history totals of every date at once. A game
-then looks its totals up by (player, its date). `running_sums` keeps this
-parallel even for a player with a very long record.
+Rather than join every game to the player's whole history, lines are dealt
+once by player and month. Within a month, running sums over the earlier dates
+follow from a window; the sums of a player's earlier months are added to them.
+So even a player with a very long record is spread over tasks, and no
+intermediate table is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.calendar import parse_utc
 from courtline.functions.numeric import clock_minutes, lenient_number, nan_to_null
-from courtline.operators.running import month_bucket, running_sums
+from courtline.operators.joins import broadcast_if_small
+from courtline.operators.materialize import written
+from courtline.operators.running import month_bucket
 from courtline.schemas import AVG25
 from courtline.sources import tables
 
@@ -39,30 +41,38 @@ def averaged_values(box: DataFrame, cols: list[str] = AVG25, clock: bool = False
     return box.select("game_id", "player_id", parse_utc("game_date").alias("game_date"), *values)
 
 
-def prior_totals(values: DataFrame, cols: list[str] = AVG25) -> DataFrame:
-    """Per (player_id, game_date): sums and non-null counts over the player's lines on earlier dates."""
-    daily = values.groupBy("player_id", "game_date").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.sum(c).alias(f"_s_{c}") for c in cols],
-        *[F.count(c).alias(f"_n_{c}") for c in cols],
-    )
-    sums: dict[str, Column] = {"prior_rows": F.col("_rows")}
+def prior_totals(values: DataFrame, cols: list[str] = AVG25, keep: list[str] | None = None) -> DataFrame:
+    """Per (player_id, game_date, *keep): sums and non-null counts over the player's lines on earlier dates."""
+    month = ["player_id", "_month"]
+    dealt = values.filter(F.col("player_id").isNotNull() & F.col("game_date").isNotNull()) \
+        .select("player_id", month_bucket("game_date").alias("_month"), "game_date", *(keep or []), *cols).filter("_month is not null").repartition(*month)
+    sums = {"prior_rows": F.count(F.lit(1))}
     for c in cols:
-        sums[f"s_{c}"] = F.col(f"_s_{c}")
-        sums[f"n_{c}"] = F.col(f"_n_{c}")
-    return running_sums(
-        daily.filter(F.col("game_date").isNotNull()), ["player_id"], ["game_date"], sums,
-        bucket=month_bucket("game_date"), inclusive=False,
-    ).select("player_id", "game_date", *sums)
+        sums |= {f"s_{c}": F.sum(c), f"n_{c}": F.count(c)}
+    own = [total.alias(f"_{name}") for name, total in sums.items()]
+    earlier_months = Window.partitionBy("player_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_dates = Window.partitionBy(*month).orderBy(F.unix_micros("game_date")).rangeBetween(Window.unboundedPreceding, -1)
+    daily = dealt.groupBy(*month, "game_date", *(keep or [])).agg(*own)
+    before = daily.groupBy(*month).agg(*[F.sum(f"_{n}").alias(f"_{n}") for n in sums]).select(
+        *month, *[F.sum(f"_{n}").over(earlier_months).alias(f"_m_{n}") for n in sums])
+    within = daily.select(*month, "game_date", *(keep or []), *[F.sum(f"_{n}").over(earlier_dates).alias(f"_d_{n}") for n in sums])
+    return within.join(before, month).select("player_id", "game_date", *(keep or []), *[
+        (F.coalesce(f"_m_{n}", F.lit(0)) + F.coalesce(f"_d_{n}", F.lit(0))).alias(n) for n in sums])
 
 
 def prior_averages(values: DataFrame, cols: list[str] = AVG25) -> DataFrame:
-    """One row per (game_id, player_id) with earlier history: prior_rows and avg_<col> for each column."""
-    pairs = values.groupBy("game_id", "player_id").agg(F.min("game_date").alias("game_date"))
-    totals = prior_totals(values, cols)
-    joined = pairs.join(totals, ["player_id", "game_date"]).filter(F.col("prior_rows") > 0)
+    """One row per (game_id, player_id) with earlier history: prior_rows and avg_<col> for each column.
+
+    Where a player's lines of one game have several dates, the first one is the game's.
+    """
+    totals = prior_totals(values, cols, keep=["game_id"]).filter(F.col("prior_rows") > 0)
+    moved = values.groupBy("game_id", "player_id").agg(F.min("game_date").alias("_first"), F.max("game_date").alias("_last")) \
+        .filter("_first < _last").select(F.col("game_id").alias("_game"), F.col("player_id").alias("_player"), "_first")
+    moved = broadcast_if_small(written(moved, "moved-games"))
+    later = F.col("game_id").eqNullSafe(F.col("_game")) & (F.col("player_id") == F.col("_player")) & (F.col("game_date") > F.col("_first"))
     avgs = [F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}") / F.col(f"n_{c}")).alias(f"avg_{c}") for c in cols]
-    return joined.select("game_id", "player_id", F.col("prior_rows").cast("bigint").alias("prior_rows"), *avgs)
+    return totals.join(moved, later, "left_anti").select(
+        "game_id", "player_id", F.col("prior_rows").cast("bigint").alias("prior_rows"), *avgs)
 
 
 def game_prior_average_matrix(box: DataFrame) -> DataFrame:
