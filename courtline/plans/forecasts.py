@@ -32,10 +32,11 @@ def _held_out(rows: DataFrame, key: str) -> Column:
     return (F.col("game_date") > day) | ((F.col("game_date") == day) & (F.col(key) >= first))
 
 
-def _earlier_means(lines: DataFrame, measures: list[str]) -> DataFrame:
-    """`player_id, game_date, prior_rows` and the player's means over earlier dates, for each of their dates with earlier lines."""
-    totals = prior_totals(lines.select("player_id", "game_date", *measures), measures).where("prior_rows > 0")
-    return totals.select("player_id", "game_date", F.col("prior_rows").cast("long").alias("prior_rows"),
+def _earlier_means(lines: DataFrame, measures: list[str], keep: list[str] | None = None) -> DataFrame:
+    """`player_id, game_date, *keep, prior_rows` and the player's means over earlier dates, for each of their dates with earlier lines."""
+    keep = keep or []
+    totals = prior_totals(lines.select("player_id", "game_date", *keep, *measures), measures, keep).where("prior_rows > 0")
+    return totals.select("player_id", "game_date", *keep, F.col("prior_rows").cast("long").alias("prior_rows"),
                          *[F.when(F.col(f"n_{c}") > 0, F.col(f"s_{c}") / F.col(f"n_{c}")).alias(f"prior_{c}") for c in measures])
 
 
@@ -66,10 +67,10 @@ def game_features(lines: DataFrame, games: DataFrame) -> DataFrame:
     `lines` are clean lines with `MEASURES`; lines of neither side are ignored.
     """
     measures = [*MEASURES, "minutes"]
-    known = games.select("game_id", F.col("game_date").alias("_date"), "home_team_id", "visitor_team_id", "home_win")
-    players = lines.join(known, "game_id").withColumn("_side", F.when(F.col("team_id") == F.col("home_team_id"), "home").when(F.col("team_id") == F.col("visitor_team_id"), "visitor")) \
-        .where("_side is not null").groupBy("game_id", "_date", "home_win", "_side", "player_id").agg(F.lit(1).alias("_one")).withColumnRenamed("_date", "game_date")
-    means = players.join(_earlier_means(lines, measures), ["player_id", "game_date"])
+    known = games.select("game_id", "game_date", "home_team_id", "visitor_team_id", "home_win")
+    side = F.when(F.col("team_id") == F.col("home_team_id"), "home").when(F.col("team_id") == F.col("visitor_team_id"), "visitor")
+    means = _earlier_means(lines, measures, ["game_id", "team_id"]).withColumnRenamed("game_date", "_date").join(known, "game_id") \
+        .where("_date = game_date").withColumn("_side", side).where("_side is not null")
     side = {s: F.col("_side") == s for s in ("home", "visitor")}
     out = means.groupBy("game_id", "game_date", "home_win").agg(
         *[F.count(F.when(own, 1)).alias(f"_{s}") for s, own in side.items()],

@@ -32,3 +32,10 @@ def test_a_game_with_two_dates_has_the_first(spark):
     rows = box_rows(spark, [{"id": i, "game_id": g, "player_id": 1, "game_date": d, "pts": float(i)}
                             for i, g, d in ((1, 1, "2020-01-01"), (2, 2, "2020-02-01"), (3, 2, "2020-03-01"))])
     assert [(r["game_id"], r["prior_rows"], r["avg_pts"]) for r in history.prior_averages(history.averaged_values(rows)).collect()] == [(2, 1, 1.0)]
+
+
+def test_game_features_need_one_join_with_the_games(box):
+    lines = box_scores.clean_lines(box, forecasts.MEASURES)
+    out = forecasts.game_features(lines, box_scores.game_summary(box))
+    assert plan(out).count("Join ") == 2
+    assert sorted((r["game_id"], r["home_pts"], r["visitor_pts"]) for r in out.collect()) == [(2, 1.0, 1.0), (3, 1.5, 1.5)]
