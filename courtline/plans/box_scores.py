@@ -201,25 +201,21 @@ def run_box_score_normalization_global(spark: SparkSession, base_dir: str) -> Da
 
 def export_overlap_report(box: DataFrame) -> DataFrame:
     """Per export file: rows, distinct ids, exact repeats, ids shared with other files, live rows, seasons."""
-    per_file = box.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.coalesce(F.col("game_status") == "Final", F.lit(False)), 0).otherwise(1)).cast("bigint").alias("live_rows"),
-        F.min("game_season").alias("first_season"),
-        F.max("game_season").alias("last_season"),
-    )
-    # Grouping treats NULL as equal to NULL and NaN as equal to NaN, which is what "exact repeat" means.
-    distinct_rows = box.groupBy(*box.columns).agg(F.lit(1).alias("_one")) \
-        .groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    pairs = box.select("source_file", "id").distinct()
-    files_per_id = Window.partitionBy("id")
-    ids = pairs.withColumn("_files", F.count(F.lit(1)).over(files_per_id)).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("distinct_ids"),
-        F.sum((F.col("_files") > 1).cast("int")).cast("bigint").alias("shared_ids"),
-    )
-    return per_file.join(distinct_rows, "source_file").join(ids, "source_file").select(
-        "source_file", "rows", "distinct_ids", (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-        "shared_ids", "live_rows", "first_season", "last_season",
-    )
+    # A digest of all values stands for a row, with NULLs told apart by place; NaN equals NaN and 0.0 equals -0.0, as in grouping.
+    columns = sorted(box.columns)
+    values = [F.when(F.isnan(c), F.lit("NaN")).when(F.col(c) == 0, F.lit("0")).otherwise(F.col(c).cast("string")) if kind in ("double", "float")
+              else F.col(c).cast("string") for c, kind in ((c, dict(box.dtypes)[c]) for c in columns)]
+    digest = F.unhex(F.sha2(F.to_json(F.array(*values)), 256))
+    live = F.when(F.coalesce(F.col("game_status") == "Final", F.lit(False)), 0).otherwise(1)
+    seasons = [F.min("first_season").alias("first_season"), F.max("last_season").alias("last_season")]
+    different = box.select("id", "source_file", digest.alias("_row"), live.alias("_live"), "game_season").groupBy("id", "source_file", "_row").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("_live").alias("live_rows"), F.min("game_season").alias("first_season"), F.max("game_season").alias("last_season"))
+    per_id = different.groupBy("id", "source_file").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"), F.sum("live_rows").alias("live_rows"), *seasons)
+    shared = F.count(F.lit(1)).over(Window.partitionBy("id")) > 1
+    return per_id.withColumn("_shared", shared.cast("int")).filter("source_file is not null").groupBy("source_file").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_ids"), (F.sum("rows") - F.sum("distinct_rows")).alias("exact_repeats"),
+        F.sum("_shared").cast("bigint").alias("shared_ids"), F.sum("live_rows").alias("live_rows"), *seasons)
 
 
 def run_export_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:

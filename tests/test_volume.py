@@ -39,3 +39,11 @@ def test_game_features_need_one_join_with_the_games(box):
     out = forecasts.game_features(lines, box_scores.game_summary(box))
     assert plan(out).count("Join ") == 2
     assert sorted((r["game_id"], r["home_pts"], r["visitor_pts"]) for r in out.collect()) == [(2, 1.0, 1.0), (3, 1.5, 1.5)]
+
+
+def test_overlap_report_groups_by_no_whole_row(spark):
+    rows = box_rows(spark, [{"id": 1, "pts": float("nan")}, {"id": 1, "pts": float("nan")}, {"id": 1}, {"id": 1, "ast": 0.0}, {"id": 1, "ast": -0.0},
+                            {"id": 1, "source_file": "b", "game_status": "1st Qtr"}, {"id": 2, "source_file": "b", "game_season": 2019}])
+    out = box_scores.export_overlap_report(rows)
+    assert max(len(keys.split(", ")) for keys in re.findall(r"Aggregate \[([^]]*)\]", plan(out))) <= 3
+    assert sorted(map(tuple, out.collect())) == [("b", 2, 2, 0, 1, 1, 2019, 2020), ("file_a.csv", 5, 1, 2, 1, 0, 2020, 2020)]
