@@ -47,3 +47,9 @@ def test_overlap_report_groups_by_no_whole_row(spark):
     out = box_scores.export_overlap_report(rows)
     assert max(len(keys.split(", ")) for keys in re.findall(r"Aggregate \[([^]]*)\]", plan(out))) <= 3
     assert sorted(map(tuple, out.collect())) == [("b", 2, 2, 0, 1, 1, 2019, 2020), ("file_a.csv", 5, 1, 2, 1, 0, 2020, 2020)]
+
+
+def test_exports_written_in_one_pass_keep_their_names(spark, scratch):
+    names = ["a b.csv", "c=1%/2.csv"]
+    write_csv(spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id int, source_file string"), f"{scratch}/all/0", by=["source_file"])
+    assert sorted(map(tuple, read_exports(spark, f"{scratch}/all", ["id"]).collect())) == [("0", names[0]), ("1", names[1])]
