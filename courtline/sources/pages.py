@@ -42,7 +42,7 @@ def parse_fetches(fetches: DataFrame, endpoint: str) -> DataFrame:
     out = fetches.select(*FETCH_COLS, "body", F.explode_outer(F.array(typed)).alias("_typed")).select(
         *FETCH_COLS, "body", F.when(F.size("_typed") == 1, F.get("_typed", F.lit(0))).alias("_typed"))
     out = out.select(*FETCH_COLS, "body", F.explode_outer(F.array(
-        F.when(F.col("_typed.data").isNotNull() | (F.col("http_status") != 200), F.col("_typed")).otherwise(F.get(one_by_one, F.lit(0))))).alias("_env"))
+        F.when(F.col("_typed.data").isNotNull() | (F.col("http_status") != 200), F.col("_typed")).otherwise(F.when(F.size(one_by_one) == 1, F.get(one_by_one, F.lit(0)))))).alias("_env"))
     reason = (
         F.when(F.col("http_status") != 200, F.lit("status"))
         .when(F.col("_env.data").isNotNull(), F.lit(None).cast("string"))
