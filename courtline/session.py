@@ -13,8 +13,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# HotSpot never compiles a method of more than 8000 bytes of bytecode. With this limit, Spark splits the generated code of
+# wide projections and aggregations into smaller methods, which run several times faster than one that is interpreted.
+METHOD_LIMIT = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    **METHOD_LIMIT,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

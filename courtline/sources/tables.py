@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.session import METHOD_LIMIT
+
 PAGE_TABLES = {"players": "player_pages", "games": "game_pages", "stats": "stat_pages"}
 
 
@@ -17,8 +19,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
     Landed times are UTC and calendar features (season year, playoff month,
     day counts) are defined in UTC, so the session time zone is pinned to UTC.
+    Box scores are wide, so the code generated for them is kept in methods that
+    the JVM compiles, whichever way the session was made.
     """
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in {"spark.sql.session.timeZone": "UTC", **METHOD_LIMIT}.items():
+        spark.conf.set(key, value)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 

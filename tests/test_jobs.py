@@ -7,6 +7,7 @@ import pytest
 
 from courtline.plans import box_scores, efficiency, games, history, ingest, merged, modeling, players, team_form
 from courtline.plans.games import current_games
+from courtline.sources import tables
 from courtline.sources.pages import parse_fetches
 
 from .builders import body, box_rows, fetches, game
@@ -77,6 +78,14 @@ def test_page_bodies_are_read_strictly(spark):
     assert [got[i] for i in range(len(bodies))] == list(bodies.values())
 
 
+def test_code_for_wide_tables_stays_compilable(spark, scratch):
+    box_rows(spark, [{"id": 1}]).write.parquet(f"{scratch}/box_scores.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    tables.box_scores(session, scratch)
+    assert int(session.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_games_row_index_and_csv(spark, scratch):
     recs = [game(i, "2024-01-01", 1, 2, 100, 90) for i in range(3)]
     pages = fetches(spark, [(1, 2, 1, 0, 200, body(recs[:1], 2)), (2, 2, 0, 1, 200, body(recs[1:], 2)),
