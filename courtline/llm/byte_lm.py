@@ -24,19 +24,24 @@ byte has the same probability.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import distinct_words, fold, materialized, read_documents, slices, text_bytes
+from courtline.llm.text import fold, materialized, read_documents, slices, text_bytes
 
 CONTEXT = 6
 GROUP = 3
 MAX_PAIRS = 2_000_000
 MAX_HEAD = 150_000
+#: Bytes of text whose contexts are held at once; they take some fifty times as much memory.
+CONTEXT_BYTES = 4 << 20
 _SPACE, _END = 0x20, 0x0A
 _PLAIN = bytes(_SPACE if chr(b) in "\t\n\v\f\r" else b for b in bytes(range(256)).lower())
 
@@ -174,8 +179,8 @@ class PairTable:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        words, places, _ = distinct_words(text_bytes(batch))
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(np.bincount(places, minlength=len(words)))], ["word", "n"])
+        words = Counter(chain.from_iterable(t.lower().split() for t in text_bytes(batch)))
+        yield pa.RecordBatch.from_arrays([pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())], ["word", "n"])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -184,26 +189,31 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
+    order = np.argsort(keys, kind="stable")  # fast where keys are sorted runs
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[first], np.add.reduceat(times[order], first)
 
 
 def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(known >> 1), pa.array(np.where(known & 1, times, 0)), pa.array(times)], ["key", "n", "times"])
+    def counted(known: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(known), 1 << 17):
+            key, number = known[start:start + (1 << 17)], times[start:start + (1 << 17)]
+            yield pa.RecordBatch.from_arrays([pa.array(key >> 1), pa.array(np.where(key & 1, number, 0)), pa.array(number)], ["key", "n", "times"])
 
-    known = times = np.zeros(0, np.int64)
-    for batch in slices(batches):
+    held, fresh = [], 0
+    for batch in slices(batches, limit=CONTEXT_BYTES):
         keys, sizes = byte_contexts(text_bytes(batch))
-        own, number = np.unique(keys << 1 | np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes), return_counts=True)
-        known, times = _summed(np.append(known, own), np.append(times, number))
-        if len(known) > MAX_PAIRS:
-            yield counted()
-            known = times = np.zeros(0, np.int64)
-    if len(known):
-        yield counted()
+        keys <<= 1
+        keys |= np.repeat(batch.column("learned").to_numpy(zero_copy_only=False), sizes)
+        held.append(np.unique(keys, return_counts=True))
+        fresh += len(held[-1][0])
+        if fresh > MAX_PAIRS // 4:
+            held, fresh = [_summed(*map(np.concatenate, zip(*held)))], 0
+            if len(held[0][0]) > MAX_PAIRS:
+                yield from counted(*held.pop())
+    if held:
+        yield from counted(*_summed(*map(np.concatenate, zip(*held))))
 
 
 def count_contexts(docs: DataFrame, training: Column) -> DataFrame:
@@ -306,32 +316,35 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
 
 def _score(model, head, total: int, vocabulary: int, documents: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = model.value, dict(zip(*(c.to_pylist() for c in head.value.columns)))
+        pairs, (frequent, counts) = model.value, (c.combine_chunks() for c in head.value.columns)
+        worth = np.log10((counts.to_numpy() + 1) / (total + vocabulary + 1))
         end_base = np.log10((documents + 1) / (total + vocabulary + 1))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=CONTEXT_BYTES):
             texts = text_bytes(batch)
             keys, sizes = byte_contexts(texts)
             found = pairs.find(keys)
             unknown = np.flatnonzero(np.isnan(found))
             found[unknown] = 0
             scores = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.float64)
-            words, places, lengths = distinct_words(texts)
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            times = np.array([counts.get(w, 0) for w in words], np.float64)
-            known = times > 0
-            sums = lambda x: np.bincount(owner, x[places], len(lengths))
-            base = np.where(known, np.log10((times + 1) / (total + vocabulary + 1)), 0)
+            split = [t.lower().split() for t in texts]
+            lengths = np.array([len(w) for w in split], np.int64)
+            words, owner = pa.array(list(chain.from_iterable(split)), pa.binary()), np.repeat(np.arange(len(split)), lengths)
+            at = pc.index_in(words, frequent)
+            rare = at.is_null().to_numpy(zero_copy_only=False)
+            known = np.bincount(owner[~rare], minlength=len(split))
+            base = np.bincount(owner[~rare], worth[at.drop_null().to_numpy()], len(split))
             none = lambda size, *types: [pa.nulls(size, t) for t in types]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("row"), pa.array(lengths + 1), pa.array(sums(known * 1.0).astype(np.int64) + (documents > 0)),
-                pa.array(sums(base) + end_base), pa.array(scores), *none(len(lengths), pa.binary(), pa.int64(), pa.int64()),
+                batch.column("doc_id"), batch.column("row"), pa.array(lengths + 1), pa.array(known + (documents > 0)),
+                pa.array(base + end_base), pa.array(scores), *none(len(lengths), pa.binary(), pa.int64(), pa.int64()),
             ], _COLUMNS)
             empty = lambda size: none(size, pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            rare = ~known[places]
-            pairs_of, number = np.unique(owner[rare] * len(words) + places[rare], return_counts=True)
-            rows, which = batch.column("row").take(pa.array(pairs_of // max(1, len(words)))), pairs_of % max(1, len(words))
+            words = words.filter(pa.array(rare)).dictionary_encode()
+            size = max(1, len(words.dictionary))
+            pairs_of, number = np.unique(owner[rare] * size + words.indices.to_numpy(), return_counts=True)
+            rows, which = batch.column("row").take(pa.array(pairs_of // size)), pairs_of % size
             yield pa.RecordBatch.from_arrays([
-                *none(len(rows), pa.int64()), rows, *empty(len(rows)), pa.array(words, pa.binary()).take(pa.array(which)), *none(len(rows), pa.int64()), pa.array(number),
+                *none(len(rows), pa.int64()), rows, *empty(len(rows)), words.dictionary.take(pa.array(which)), *none(len(rows), pa.int64()), pa.array(number),
             ], _COLUMNS)
             rows = batch.column("row").take(pa.array(np.searchsorted(np.cumsum(sizes), unknown, "right")))
             yield pa.RecordBatch.from_arrays([

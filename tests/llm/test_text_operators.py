@@ -6,10 +6,12 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -316,3 +318,19 @@ def test_quality_scores_keep_the_share_of_good_texts(spark):
     for max_rows in (200, 4000):
         model = quality_model.fit_quality_model(texts, texts, F.lit(True), max_rows)
         assert quality_model.score_quality(texts.limit(1), model).first().score == pytest.approx(0.9, abs=0.07)
+
+
+def test_contexts_are_counted_in_bounded_memory():
+    # Random letters made up for the test: hardly any context occurs twice.
+    letters = np.random.default_rng(0).integers(97, 123, 1 << 23, np.uint8).tobytes().decode()
+    texts = [letters[i:i + (1 << 16)] for i in range(0, len(letters), 1 << 16)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "learned": [i % 2 == 0 for i in range(len(texts))]})
+    learned = times = 0
+    tracemalloc.start()
+    for counts in byte_lm._count_contexts([batch]):
+        learned += pc.sum(counts["n"]).as_py()
+        times += pc.sum(counts["times"]).as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (learned, times) == ((len(letters) + len(texts)) // 2, len(letters) + len(texts))
+    assert peak < 300 << 20
