@@ -41,7 +41,7 @@ GROUP = 3
 MAX_PAIRS = 2_000_000
 MAX_HEAD = 150_000
 #: Bytes of text whose contexts are held at once; they take some fifty times as much memory.
-CONTEXT_BYTES = 4 << 20
+CONTEXT_BYTES = 2 << 20
 _SPACE, _END = 0x20, 0x0A
 _PLAIN = bytes(_SPACE if chr(b) in "\t\n\v\f\r" else b for b in bytes(range(256)).lower())
 
