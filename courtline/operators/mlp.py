@@ -1,35 +1,32 @@
 """A one-hidden-layer regressor trained by a fixed number of Spark tasks.
 
 Model: Linear(d, hidden) -> ReLU -> Linear(hidden, 1), mean squared error,
-Adam (Kingma and Ba, 2015). Rows are dealt to the workers once, in a seeded
-order, and kept on the executors' disks in blocks of `BLOCK` rows. Each epoch is
-one barrier stage: its tasks run side by side, take the rows of each block in a
-new order, and average weights and Adam moments (local SGD, Stich, 2019) at the
-end of the epoch and at most `EXCHANGES` times within it. The number of workers
-is a parameter; it does not follow the number of files, nor that of the rows,
-except that a small table has fewer, so that each takes `LEAST_STEPS` an epoch.
-Workers hold a few blocks at a time, and only parameter vectors travel between
-them. Spark takes about a second for each exchange within a stage, which is why
-their number is bounded.
-
-A barrier stage needs `workers` free task slots at once, and Spark does not
-run it with dynamic allocation. When an executor is lost, Spark deals its rows
-again and repeats the epoch's stage from the weights before it.
+Adam (Kingma and Ba, 2015). Rows are dealt once, in a seeded order, to the
+workers and to the turns of an epoch, and kept on the executors' disks in blocks
+of `BLOCK` rows. In each turn every worker takes its rows of that turn, each block
+in a new order; then weights and Adam moments are averaged (local SGD, Stich,
+2019), which is at the end of the epoch and at most `EXCHANGES` times within it.
+The number of workers is a parameter; it does not follow the number of files, nor
+that of the rows, except that a small table has fewer, so that each takes
+`LEAST_STEPS` an epoch. Workers hold a few blocks at a time, and only parameter
+vectors travel between them and the driver.
+
+A turn is a Spark job of one task per worker, so no worker waits inside a task
+for the others. When an executor is lost, Spark deals its rows again and repeats
+its tasks from the weights before the turn.
 """
 
 from __future__ import annotations
 
-import base64
 import math
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import BarrierTaskContext, StorageLevel, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -180,42 +177,25 @@ def average(state: MLPState, packed: list[np.ndarray]) -> MLPState:
     return MLPState(state.d, state.h, w, m, v, int(everyone[:, 1].max()))
 
 
-def _exchange(task: BarrierTaskContext, state: MLPState, steps: int) -> MLPState:
-    texts = task.allGather(base64.b64encode(pack(state, steps).tobytes()).decode())
-    return average(state, [np.frombuffer(base64.b64decode(text)) for text in texts])
-
+def _dealt(table: DataFrame, d: int, seed: int, parts: int) -> RDD[bytes]:
+    """The rows in `parts` partitions of blocks, in a seeded order that does not depend on the files."""
+    rows = table.select(F.col("features").cast("array<float>").alias("features"), F.col("target").cast("float").alias("target"), "key",
+                        F.xxhash64("key", F.lit(seed), F.lit(0)).alias("_order"))
+    return rows.repartition(parts, "key").sortWithinPartitions("_order", "key").select("features", "target") \
+        .mapInArrow(lambda batches: _blocks(batches, d), "block binary").rdd.map(lambda row: bytes(row.block))
 
-WORKER_SCHEMA = "worker int, loss double, batches long, packed array<double>"
 
+def _turn(blocks: RDD[bytes], parts: range, state: MLPState, lr: float, batch: int, seed: int, epoch: int) -> list[tuple[float, int, np.ndarray]]:
+    """For each of `parts`: the sum of its losses, its mini-batches and the packed state after them."""
+    def run(part: int, held: Iterator[bytes]) -> Iterator[tuple[float, int, np.ndarray]]:
+        rng = np.random.default_rng([seed, epoch, part]) if epoch else None
+        own, loss, steps = single(state), 0.0, 0
+        for x, y in mini_batches((pa.RecordBatch.from_pydict({"block": [b]}) for b in held), state.d, batch, rng):
+            loss += adam_step(own, x, y, lr)
+            steps += 1
+        yield loss, steps, pack(own, steps)
 
-def _dealt(table: DataFrame, d: int, seed: int, workers: int) -> DataFrame:
-    """The rows in one partition of blocks per worker, in a seeded order that does not depend on the files."""
-    rows = table.select(F.col("features").cast("array<float>").alias("features"), F.col("target").cast("float").alias("target"), "key",
-                        F.xxhash64("key", F.lit(seed), F.lit(0)).alias("_order"))
-    return rows.repartition(workers, "key").sortWithinPartitions("_order", "key").select("features", "target") \
-        .mapInArrow(lambda batches: _blocks(batches, d), "block binary")
-
-
-def _epoch_job(blocks: DataFrame, state: MLPState, lr: float, batch: int, seed: int, epoch: int,
-               exchanges: int, sync_every: int) -> DataFrame:
-    """One row per worker: its losses and the state it ends the epoch with."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = BarrierTaskContext.get()
-        todo = mini_batches(batches, state.d, batch, np.random.default_rng([seed, epoch, task.partitionId()]) if epoch else None)
-        own, loss, count = single(state), 0.0, 0
-        for turn in range(exchanges + 1):
-            steps = 0
-            for x, y in islice(todo, sync_every if turn < exchanges else None):
-                loss += adam_step(own, x, y, lr)
-                steps += 1
-            count += steps
-            if turn < exchanges:
-                own = single(_exchange(task, own, steps))
-        yield pa.RecordBatch.from_pydict({
-            "worker": pa.array([task.partitionId()], pa.int32()), "loss": [loss], "batches": pa.array([count], pa.int64()),
-            "packed": pa.array([pack(own, steps)], pa.list_(pa.float64()))})
-
-    return blocks.mapInArrow(run, WORKER_SCHEMA, barrier=True)
+    return blocks.context.runJob(blocks.mapPartitionsWithIndex(run), list, list(parts))
 
 
 def schedule(n: int, workers: int, batch: int, sync_every: int) -> tuple[int, int, int]:
@@ -244,13 +224,16 @@ def train_rows(table: DataFrame, d: int, hidden: int = 64, epochs: int = 10, bat
     state, losses, n = MLPState.init(d, hidden, seed), [], table.count()
     if not n:
         return state, losses
-    workers, sync_every, exchanges = schedule(n, workers, batch, sync_every)
-    blocks = _dealt(table, d, seed, workers).persist(StorageLevel.DISK_ONLY)
+    workers, _, exchanges = schedule(n, workers, batch, sync_every)
+    blocks = _dealt(table, d, seed, workers * (exchanges + 1)).persist(StorageLevel.DISK_ONLY)
     try:
         for epoch in range(epochs):
-            rows = sorted(_epoch_job(blocks, state, lr, batch, seed, epoch, exchanges, sync_every).collect(), key=lambda r: r["worker"])
-            state = average(state, [np.array(r["packed"]) for r in rows])
-            losses.append(sum(r["loss"] for r in rows) / sum(r["batches"] for r in rows))
+            done = []
+            for turn in range(exchanges + 1):
+                results = _turn(blocks, range(turn * workers, (turn + 1) * workers), state, lr, batch, seed, epoch)
+                state = average(state, [packed for _, _, packed in results])
+                done += results
+            losses.append(sum(loss for loss, _, _ in done) / sum(steps for _, steps, _ in done))
     finally:
         blocks.unpersist()
     return state, losses

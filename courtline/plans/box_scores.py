@@ -8,6 +8,8 @@ those clean lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -154,11 +156,15 @@ def cleaned_measures(box: DataFrame, keep: list[str] | None = None, clock: bool
     return box.select("id", "source_file", "game_id", "player_id", *measures, *(keep or []))
 
 
-def normalize_per_file(box: DataFrame, keep: list[str] | None = None, clock: bool = False) -> DataFrame:
-    """Min-max scale the 24 measures (and `min_clock`) within each export file; every landed row is kept."""
+def normalize_per_file(box: DataFrame, keep: list[str] | None = None, clock: bool = False,
+                       only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Min-max scale the 24 measures (and `min_clock`) within each export file; every landed row is kept.
+
+    `only` picks the landed rows to return; the bounds are always those of all rows of a file.
+    """
     clean, measures = cleaned_measures(box, keep, clock), NORM24 + ["min_clock"] * clock
     bounds = checkpointed(fit_min_max(clean, measures, by=["source_file"]))
-    return apply_min_max(clean, bounds, measures, by=["source_file"])
+    return apply_min_max(cleaned_measures(only(box), keep, clock) if only else clean, bounds, measures, by=["source_file"])
 
 
 def normalize_exports(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ cleaning, and a lost executor only re-reads its files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,10 +42,10 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def normalized_rows(box: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def normalized_rows(box: DataFrame, keep: list[str] | None = None, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per-file normalized rows with their identity (content, export file name, row index) and non-null points."""
     extra = IDENTITY + (keep or [])
-    return normalize_per_file(row_identity(box), keep=extra).filter(F.col(TARGET).isNotNull())
+    return normalize_per_file(row_identity(box), keep=extra, only=only).filter(F.col(TARGET).isNotNull())
 
 
 # ---------------------------------------------------------------- standardization and split
@@ -97,7 +98,7 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     n_train, n_test = cut.n - cut.n_test, cut.n_test
     state, losses = mlp.train_rows(train, len(features), hidden, epochs, batch, lr, seed, workers)
     train_mean = train.agg(F.avg("target")).first()[0]
-    scored = test.withColumn("prediction", mlp.predict_column(state)("features"))
+    scored = written(test.select("id", "source_file", *IDENTITY, "target", mlp.predict_column(state)("features").alias("prediction")), "scored")
     errors = scored.agg(
         F.avg(F.pow(F.col("target") - F.col("prediction"), 2)).alias("test_mse"),
         F.avg(F.pow(F.col("target") - F.lit(train_mean), 2)).alias("baseline_mse"),
@@ -105,7 +106,7 @@ def fit_regressor(spark: SparkSession, rows: DataFrame, features: list[str], sta
     summary = spark.createDataFrame(
         [(n_train + n_test, n_train, n_test, losses[-1] if losses else None, errors["test_mse"], errors["baseline_mse"])],
         SUMMARY_SCHEMA)
-    return TrainedModel(state, scaler, features, losses, summary, test)
+    return TrainedModel(state, scaler, features, losses, summary, scored)
 
 
 def player_stat_model(spark: SparkSession, box: DataFrame, seed: int = 42, epochs: int = 10,
@@ -128,9 +129,7 @@ def save_model(spark: SparkSession, model: TrainedModel, out_dir: str) -> None:
         .write.mode("errorifexists").parquet(f"{out_dir}/model/parameters")
     if model.scaler is not None:
         model.scaler.write.mode("errorifexists").parquet(f"{out_dir}/model/scaler")
-    model.test_rows.withColumn("prediction", mlp.predict_column(model.state)("features")) \
-        .select("id", "source_file", *IDENTITY, "target", "prediction") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/scored_test_rows")
+    model.test_rows.write.mode("errorifexists").parquet(f"{out_dir}/scored_test_rows")
 
 
 def load_model(spark: SparkSession, out_dir: str) -> tuple[mlp.MLPState, DataFrame]:
@@ -148,6 +147,13 @@ def requested_names(requests: DataFrame) -> DataFrame:
     return tokens.filter(F.col("first_token").isNotNull() & F.col("last_token").isNotNull())
 
 
+def requested_lines(requests: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the landed lines of the players asked for, so that only these are scaled."""
+    names = broadcast_if_small(requested_names(requests).select(
+        F.col("first_token").alias("player_first_name"), F.col("last_token").alias("player_last_name")).distinct())
+    return lambda lines: lines.join(names, ["player_first_name", "player_last_name"], "left_semi")
+
+
 def line_predictions(requests: DataFrame, normalized: DataFrame, state: mlp.MLPState, scaler: DataFrame,
                      features: list[str] = BOX19) -> DataFrame:
     """Predict for every line of each requested player; `pts` is the line's own scaled points.
@@ -234,14 +240,16 @@ def run_player_stat_regression(spark: SparkSession, base_dir: str, out_dir: str
 
 def run_player_prediction_by_name(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
     state, scaler = load_model(spark, model_dir)
-    normalized = normalized_rows(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"])
-    return prediction_by_name(tables.name_requests(spark, base_dir), normalized, state, scaler)
+    requests = tables.name_requests(spark, base_dir)
+    normalized = normalized_rows(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"], only=requested_lines(requests))
+    return prediction_by_name(requests, normalized, state, scaler)
 
 
 def run_player_line_predictions(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
     state, scaler = load_model(spark, model_dir)
-    normalized = normalize_per_file(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"])
-    return line_predictions(tables.name_requests(spark, base_dir), normalized, state, scaler)
+    requests = tables.name_requests(spark, base_dir)
+    normalized = normalize_per_file(tables.box_scores(spark, base_dir), keep=["player_first_name", "player_last_name"], only=requested_lines(requests))
+    return line_predictions(requests, normalized, state, scaler)
 
 
 def run_team_joined_stat_regression(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -64,3 +64,5 @@ def test_predictions_from_fixed_weights(spark, scratch):
     first = modeling.prediction_by_name(requests, modeling.normalized_rows(box, keep=list(names)), state, scaler).collect()
     assert sorted((r["request_id"], r["matched_rows"], r["first_line_id"]) for r in first) == [(1, 3, 3), (2, 3, 3)]
     assert [r["prediction"] for r in first] == pytest.approx([2.0, 2.0])
+    some = modeling.normalized_rows(box, keep=list(names), only=modeling.requested_lines(requests)).collect()
+    assert sorted((r["id"], r["pts"]) for r in some) == [(3, 0.5), (3, 0.5), (4, 1.0)]  # scaled by the bounds of all lines

@@ -168,3 +168,11 @@ def test_running_sums_keep_rows_without_key_or_date(spark):
     assert sorted((str(r.day)[:10], r.team or 0, r.total) for r in out.collect() if r.total is not None) == [
         ("2020-01-05", 1, 2), ("2020-02-01", 1, 5), ("2020-02-03", 1, 5)]
     assert out.count() == 5
+
+
+def test_training_needs_no_slot_per_worker(spark, scratch):
+    workers = 2 * spark.sparkContext.defaultParallelism
+    n = workers * mlp.LEAST_STEPS * 2
+    spark.range(n).selectExpr("array(id / 100D) features", "id / 50D target", "id key").write.parquet(f"{scratch}/many")
+    state, losses = mlp.train(spark, f"{scratch}/many", 1, hidden=4, epochs=2, batch=2, workers=workers, sync_every=10)
+    assert len(losses) == 2 and losses[1] < losses[0] and state.step > 0
