@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from courtline.operators import materialize, solver
 from courtline.operators.linked import linked_groups
 from courtline.operators.solver import solve_symmetric
 from courtline.plans import box_scores, ratings
@@ -66,3 +67,20 @@ def test_impact_ratings_match_dense_ridge(spark):
     found = {r.player_id: r for r in ratings.player_impact_ratings(box_scores.clean_lines(box, []), box_scores.game_summary(box)).collect()}
     assert {p: r.rating for p, r in found.items()} == pytest.approx(dict(enumerate(expected[:12])), abs=1e-6)
     assert found[11].rating == pytest.approx(0, abs=1e-9) and {round(r.home_edge, 6) for r in found.values()} == {round(expected[12], 6)}
+
+
+def test_impact_ratings_never_pair_players(spark, monkeypatch):
+    sizes, draw = [], random.Random(5)
+
+    def counted(df, name):
+        table = materialize.written(df, name)
+        sizes.append(table.count())
+        return table
+
+    for module in (ratings, solver):
+        monkeypatch.setattr(module, "written", counted)
+    lines = [{"id": 40 * g + k, "game_id": g, "game_date": "2020-01-01", "player_id": p, "min": "24", "team_id": 1 + k % 2, "game_home_team_id": 1,
+              "game_visitor_team_id": 2, "game_home_team_score": 100 + g, "game_visitor_team_score": 100} for g in range(8) for k, p in enumerate(draw.sample(range(60), 40))]
+    box = box_rows(spark, lines)
+    ratings.player_impact_ratings(box_scores.clean_lines(box, []), box_scores.game_summary(box), penalty=1e6)
+    assert max(sizes) <= len(lines)  # the pairs of players are ten times as many
