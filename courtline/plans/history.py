@@ -26,6 +26,8 @@ from courtline.schemas import AVG25
 from courtline.sources import tables
 
 DEFAULT_GAME = 1050
+# Lines of a task while sums are formed. They take some 50 columns there, so tasks as large as Spark makes them would sort on disk.
+LINES_PER_TASK = 100_000
 
 
 def averaged_values(box: DataFrame, cols: list[str] = AVG25, clock: bool = False) -> DataFrame:
@@ -45,7 +47,8 @@ def prior_totals(values: DataFrame, cols: list[str] = AVG25, keep: list[str] | N
     """Per (player_id, game_date, *keep): sums and non-null counts over the player's lines on earlier dates."""
     month = ["player_id", "_month"]
     dealt = values.filter(F.col("player_id").isNotNull() & F.col("game_date").isNotNull()) \
-        .select("player_id", month_bucket("game_date").alias("_month"), "game_date", *(keep or []), *cols).filter("_month is not null").repartition(*month)
+        .select("player_id", month_bucket("game_date").alias("_month"), "game_date", *(keep or []), *cols).filter("_month is not null") \
+        .repartition(1 + values.count() // LINES_PER_TASK, *month)
     sums = {"prior_rows": F.count(F.lit(1))}
     for c in cols:
         sums |= {f"s_{c}": F.sum(c), f"n_{c}": F.count(c)}

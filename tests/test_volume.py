@@ -28,6 +28,11 @@ def test_prior_averages_write_no_copy_of_the_sums(box):
     assert sorted((r["game_id"], r["player_id"], r["prior_rows"], r["avg_pts"]) for r in out.collect()) == [(2, 1, 1, 1.0), (2, 2, 1, 1.0), (3, 1, 2, 1.5), (3, 2, 2, 1.5)]
 
 
+def test_tasks_of_the_sums_follow_the_lines(box, monkeypatch):
+    monkeypatch.setattr(history, "LINES_PER_TASK", 2)
+    assert re.search(r"RepartitionByExpression \[player_id#\d+L?, _month#\d+\], 4", plan(history.prior_averages(history.averaged_values(box))))
+
+
 def test_a_game_with_two_dates_has_the_first(spark):
     rows = box_rows(spark, [{"id": i, "game_id": g, "player_id": 1, "game_date": d, "pts": float(i)}
                             for i, g, d in ((1, 1, "2020-01-01"), (2, 2, "2020-02-01"), (3, 2, "2020-03-01"))])
